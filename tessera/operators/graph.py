@@ -64,15 +64,22 @@ def degrees(edges: DataFrame, side: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------- PageRank
 
 def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
-             max_rounds: int = 10_000, checkpoint_interval: int = 10) -> DataFrame:
+             max_rounds: int = 10_000, rounds_per_check: int = 1,
+             checkpoint_interval: int = 10) -> DataFrame:
     """Tolerance-driven PageRank; ranks are scaled to sum to the vertex count.
 
     Every vertex starts with rank = delta = ``reset``.  Each round, vertices
     whose delta exceeds ``tol`` send ``delta / out_degree`` along each out-edge
     (duplicate edges and loops count); a receiver's new delta is
     ``(1 - reset) * sum`` and is added to its rank, and non-receivers go quiet.
-    Rounds stop when nothing is sent.  Only the shrinking set of active deltas
-    moves per round; ranks are the per-vertex sum of all rounds' deltas.
+    Rounds stop when nothing is sent.
+
+    Only the shrinking set of deltas moves per round, joined to the weighted
+    edges stored once partitioned by ``src``; ranks are the per-vertex sum of
+    all rounds' deltas.  ``rounds_per_check`` rounds are planned per action:
+    rounds after convergence are empty, so checking less often only saves
+    scheduling.  Every ``checkpoint_interval`` rounds the frontier is written
+    to the checkpoint folder, bounding recomputation after a lost executor.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -89,24 +96,27 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
     first = vertices.select("id", F.lit(float(reset)).alias("delta"))
     rounds = [first]
     frontier = first
-    for round_no in range(1, max_rounds + 1):
-        active = frontier.where(F.col("delta") > tol)
-        delta = (weighted.join(active.withColumnRenamed("id", "src"), "src")
-                 .groupBy("dst")
-                 .agg(((1.0 - reset) * F.sum(F.col("weight") * F.col("delta"))).alias("delta"))
-                 .withColumnRenamed("dst", "id"))
-        if round_no % checkpoint_interval == 0:
-            delta = delta.checkpoint(eager=True)
-        else:
-            delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
-        still_active = delta.where(F.col("delta") > tol).count()
-        rounds.append(delta)
-        frontier = delta
-        if still_active == 0:
-            log.info("pagerank converged after %d rounds", round_no)
+    round_no = 0
+    while True:
+        for _ in range(rounds_per_check):
+            round_no += 1
+            active = frontier.where(F.col("delta") > tol)
+            delta = (weighted.join(active.withColumnRenamed("id", "src"), "src")
+                     .groupBy("dst")
+                     .agg(((1.0 - reset) * F.sum(F.col("weight") * F.col("delta"))).alias("delta"))
+                     .withColumnRenamed("dst", "id"))
+            if round_no % checkpoint_interval == 0:
+                delta = delta.checkpoint(eager=True)
+            else:
+                delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
+            rounds.append(delta)
+            frontier = delta
+        # A full count materialises the cached frontier; a limit would not.
+        if frontier.where(F.col("delta") > tol).count() == 0:
+            log.info("pagerank converged within %d rounds", round_no)
             break
-    else:
-        raise RuntimeError(f"pagerank did not converge within {max_rounds} rounds")
+        if round_no >= max_rounds:
+            raise RuntimeError(f"pagerank did not converge within {max_rounds} rounds")
 
     ranks = (reduce(DataFrame.unionByName, rounds)
              .groupBy("id").agg(F.sum("delta").alias("rank"))

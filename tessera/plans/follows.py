@@ -8,6 +8,8 @@ graph and run PageRank, connected components and triangle counts.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -239,6 +241,35 @@ def component_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
             .orderBy(F.col("vertices").desc(), F.col("component")))
 
 
+# ------------------------------------------------------------------ side effects
+
+def log_user_group(row) -> None:
+    """Default per-group side effect: one log line on the executor."""
+    logging.getLogger("tessera.notify").info("user %s: %s", row["id"], row["usernames"])
+
+
+def user_lines_foreach_notify(spark: SparkSession, data_dir: str, notify=log_user_group) -> DataFrame:
+    """Group user lines by id and run ``notify`` once per group on the executors.
+
+    Groups are as large as an id's repeated or renamed lines.  The side effect
+    runs in no set order; an accumulator counts the calls.  Returns the groups
+    that were notified.
+    """
+    groups = (user_names(spark, data_dir).groupBy("id")
+              .agg(F.sort_array(F.collect_list("username")).alias("usernames"),
+                   F.count(F.lit(1)).alias("lines")))
+    calls = spark.sparkContext.accumulator(0)
+
+    def run(rows) -> None:
+        for row in rows:
+            notify(row)
+            calls.add(1)
+
+    groups.foreachPartition(run)
+    logging.getLogger(__name__).info("notified %d user groups", calls.value)
+    return groups
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 # Typed edges and user names, shared by the statements below.

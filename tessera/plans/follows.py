@@ -131,6 +131,20 @@ def approx_in_degree_quantiles(spark: SparkSession, data_dir: str,
         F.when(F.col("q.p") >= 1.0, F.col("top")).otherwise(F.col("q.value")).cast("bigint").alias("value"))
 
 
+def edge_parquet_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the typed edges as Parquet (replacing earlier output) and read them back.
+
+    The stored schema is the typed one, so later readers get column pruning and
+    pushed-down filters on src and dst.  Without ``output`` a new folder below
+    the session's checkpoint folder is used.
+    """
+    from tessera.session import scratch_path
+    from tessera.sources.tables import write_parquet
+    path = output or scratch_path(spark, "edges-parquet")
+    write_parquet(edges(spark, data_dir), path, mode="overwrite")
+    return spark.read.parquet(path)
+
+
 # ------------------------------------------------------------------ property graph
 
 def _vertices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

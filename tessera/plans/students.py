@@ -72,3 +72,4 @@ STUDENT_ID_CONFLICTS_SQL = f"""WITH r AS ({STUDENT_APPEND_SQL})
 SELECT id, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT (coalesce(name, '<null>'), coalesce(gender, '<null>'), coalesce(CAST(age AS VARCHAR), '<null>'))) AS BIGINT) AS variants
 FROM r WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
+STUDENTS_BY_GENDER_SQL = "SELECT gender, CAST(count(*) AS BIGINT) AS students FROM students GROUP BY gender"

@@ -37,3 +37,23 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as Parquet, replacing earlier output by default."""
     df.write.mode(mode).parquet(path)
+
+
+def from_rows(spark: SparkSession, rows, schema: str) -> DataFrame:
+    """A distributed table from local rows under a DDL schema (small inputs only)."""
+    return spark.createDataFrame(rows, schema)
+
+
+def generate_records(spark: SparkSession, n: int) -> DataFrame:
+    """Rows ``(key, value)`` = ``(i, 'val_i')`` for i from 1 to n, generated on the executors."""
+    from pyspark.sql import functions as F
+    return spark.range(1, n + 1).select(F.col("id").cast("int").alias("key"),
+                                        F.concat(F.lit("val_"), F.col("id").cast("string")).alias("value"))
+
+
+def read_json_files(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """JSON Lines files; pass ``schema`` to skip the inference scan."""
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.json(path)

@@ -38,3 +38,13 @@ def publish(messages: DataFrame, brokers: str, topic: str) -> None:
      .option("kafka.bootstrap.servers", brokers)
      .option("topic", topic)
      .save())
+
+
+def read_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines from a text socket as a stream of ``(line, received_at)``.
+
+    The socket source reads on the driver and cannot replay after a failure;
+    use it for demonstrations, and a topic or a watched folder in production.
+    """
+    raw = spark.readStream.format("socket").option("host", host).option("port", port).load()
+    return raw.select(F.col("value").alias("line"), F.current_timestamp().alias("received_at"))

@@ -49,3 +49,11 @@ def run_to_end(stream: DataFrame, checkpoint: str, **kwargs) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def console_preview(stream: DataFrame, rows: int = 10, output_mode: str = "update",
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Print up to ``rows`` rows of every micro-batch to the console, unordered."""
+    writer = stream.writeStream.outputMode(output_mode).format("console").option("numRows", rows).option(
+        "truncate", "false")
+    return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()

@@ -39,3 +39,33 @@ def test_matches_reference_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", ORACLE_CASES[:14], ids=[j.__name__ for j, _ in ORACLE_CASES[:14]])
 def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), duck(odd), sql)
+
+
+def test_parquet_round_trip_and_pushdown(spark, sf001, tmp_path):
+    back = follows.edge_parquet_round_trip(spark, sf001, str(tmp_path / "edges"))
+    assert_same_rows(back, duck(sf001), follows.EDGE_LIST_SQL)
+    assert dict(back.dtypes) == {"src": "bigint", "dst": "bigint"}
+    plan = back.where("src = 5").select("dst")._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(src), EqualTo(src,5)]" in plan
+    assert "ReadSchema: struct<src:bigint,dst:bigint>" in plan
+
+
+def test_top_k_is_planned_without_full_sort(spark, sf001):
+    plan = follows.first_edges(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" in plan
+
+
+def test_no_python_udfs_or_cartesian_products(spark, sf001):
+    for job in (follows.two_hop_counts, follows.follow_triplets, follows.dangling_follow_endpoints):
+        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_odd_edge_lines_fail_loudly(spark):
+    from pyspark.errors import PySparkException
+    from tessera.sources.lines import edge_list
+    for bad in [" 1 2", "1", "1 x", "1\t"]:
+        with pytest.raises(PySparkException):
+            edge_list(spark.createDataFrame([(bad,)], "line string")).collect()
+    ok = edge_list(spark.createDataFrame([("# c",), ("",), ("1\t2 x\r",), ("3   3",)], "line string")).collect()
+    assert sorted(tuple(r) for r in ok) == [(1, 2), (3, 3)]

@@ -9,6 +9,7 @@ work since the last checkpoint.
 from __future__ import annotations
 
 import logging
+import time
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -64,65 +65,70 @@ def degrees(edges: DataFrame, side: str, name: str) -> DataFrame:
 # ---------------------------------------------------------------- PageRank
 
 def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
-             max_rounds: int = 10_000, rounds_per_check: int = 1,
-             checkpoint_interval: int = 10) -> DataFrame:
+             max_rounds: int = 10_000) -> DataFrame:
     """Tolerance-driven PageRank; ranks are scaled to sum to the vertex count.
 
     Every vertex starts with rank = delta = ``reset``.  Each round, vertices
     whose delta exceeds ``tol`` send ``delta / out_degree`` along each out-edge
     (duplicate edges and loops count); a receiver's new delta is
     ``(1 - reset) * sum`` and is added to its rank, and non-receivers go quiet.
-    Rounds stop when nothing is sent.
-
-    Only the shrinking set of deltas moves per round, joined to the weighted
-    edges stored once partitioned by ``src``; ranks are the per-vertex sum of
-    all rounds' deltas.  ``rounds_per_check`` rounds are planned per action:
-    rounds after convergence are empty, so checking less often only saves
-    scheduling.  Every ``checkpoint_interval`` rounds the frontier is written
-    to the checkpoint folder, bounding recomputation after a lost executor.
+    Rounds stop when nothing is sent.  Ranks are the per-vertex sum of all
+    rounds' deltas.
+
+    Plan per round: the weighted edges are cached once, hash-partitioned by
+    ``src``, so the join only moves the deltas (one row per vertex) into that
+    partitioning; messages are combined per destination inside each task
+    before they are shuffled.  Nothing is broadcast, so the plan holds however
+    many vertices there are.  Each round's deltas are checkpointed: the plan
+    never grows with the round count and a lost executor costs at most one
+    round.  Adaptive execution is paused while the loop runs (and restored
+    afterwards) because coalescing partitions would break the co-partitioning
+    with the cached edges.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    out_degree = degrees(edges, "src", "out_degree")
-    # Parallel edges collapse into one weighted edge; stored once, keyed by src.
-    weighted = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-                .join(out_degree, "src")
-                .select("src", "dst", (F.col("n") / F.col("out_degree")).alias("weight"))
-                .repartition("src")
-                .checkpoint(eager=True))
-    vertices = endpoint_ids(edges).checkpoint(eager=True)
-    vertex_count = vertices.count()
-
-    first = vertices.select("id", F.lit(float(reset)).alias("delta"))
-    rounds = [first]
-    frontier = first
-    round_no = 0
-    while True:
-        for _ in range(rounds_per_check):
-            round_no += 1
-            active = frontier.where(F.col("delta") > tol)
-            delta = (weighted.join(active.withColumnRenamed("id", "src"), "src")
-                     .groupBy("dst")
-                     .agg(((1.0 - reset) * F.sum(F.col("weight") * F.col("delta"))).alias("delta"))
-                     .withColumnRenamed("dst", "id"))
-            if round_no % checkpoint_interval == 0:
-                delta = delta.checkpoint(eager=True)
-            else:
-                delta = delta.persist(StorageLevel.MEMORY_AND_DISK)
-            rounds.append(delta)
-            frontier = delta
-        # A full count materialises the cached frontier; a limit would not.
-        if frontier.where(F.col("delta") > tol).count() == 0:
-            log.info("pagerank converged within %d rounds", round_no)
-            break
-        if round_no >= max_rounds:
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    weighted = None
+    try:
+        out_degree = degrees(edges, "src", "out_degree")
+        # Parallel edges collapse into one weighted edge; stored once, keyed by src.
+        weighted = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+                    .join(out_degree, "src")
+                    .select("src", "dst", (F.col("n") / F.col("out_degree")).alias("weight"))
+                    .repartition(parts, "src")
+                    .persist(StorageLevel.MEMORY_AND_DISK))
+        vertices = endpoint_ids(edges).checkpoint(eager=True)
+        vertex_count = vertices.count()
+
+        first = vertices.select("id", F.lit(float(reset)).alias("delta"))
+        rounds = [first]
+        frontier = first
+        for round_no in range(1, max_rounds + 1):
+            started = time.perf_counter()
+            active = frontier.where(F.col("delta") > tol).withColumnRenamed("id", "src")
+            frontier = (weighted.join(active.hint("shuffle_hash"), "src")
+                        .groupBy("dst")
+                        .agg(((1.0 - reset) * F.sum(F.col("weight") * F.col("delta"))).alias("delta"))
+                        .withColumnRenamed("dst", "id")
+                        .checkpoint(eager=True))
+            rounds.append(frontier)
+            still_active = frontier.where(F.col("delta") > tol).count()
+            log.debug("pagerank round %d: %d active, %.3fs", round_no, still_active, time.perf_counter() - started)
+            if still_active == 0:
+                log.info("pagerank converged after %d rounds", round_no)
+                break
+        else:
             raise RuntimeError(f"pagerank did not converge within {max_rounds} rounds")
 
-    ranks = (reduce(DataFrame.unionByName, rounds)
-             .groupBy("id").agg(F.sum("delta").alias("rank"))
-             .checkpoint(eager=True))
-    for df in rounds[1:]:
-        df.unpersist()
+        ranks = (reduce(DataFrame.unionByName, rounds)
+                 .groupBy("id").agg(F.sum("delta").alias("rank"))
+                 .checkpoint(eager=True))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        if weighted is not None:
+            weighted.unpersist()
     total = ranks.agg(F.sum("rank")).first()[0]
     scale = vertex_count / total if total else 1.0
     return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))

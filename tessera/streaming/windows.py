@@ -65,10 +65,9 @@ def run_window_job(messages: DataFrame, aggregate, output: str, checkpoint: str,
 
 
 def latest(spark: SparkSession, output: str, key: list[str], value_columns: list[str]) -> DataFrame:
-    """The most recent row per key across all written micro-batches."""
+    """The most recent value per key across all written micro-batches (a hash aggregate)."""
     rows = spark.read.parquet(output)
-    ranked = rows.withColumn("_n", F.row_number().over(Window.partitionBy(*key).orderBy(F.col("batch_id").desc())))
-    return ranked.where(F.col("_n") == 1).select(*key, *value_columns)
+    return rows.groupBy(*key).agg(*[F.max_by(c, "batch_id").alias(c) for c in value_columns])
 
 
 def read_window_counts(spark: SparkSession, output: str) -> DataFrame:

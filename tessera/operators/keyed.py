@@ -35,10 +35,14 @@ def count_by_key(df: DataFrame, key: str | Sequence[str], name: str = "count") -
 def group_by_key(pairs: DataFrame, key: str, value: str, name: str = "values") -> DataFrame:
     """All values per key, duplicates kept, sorted ascending to fix the order.
 
-    Each key's list is one output value, so it is as large as the key's group;
-    use ``reduce_by_key`` when only an aggregate of the list is wanted.
+    Repeated (key, value) pairs are counted before the shuffle, so copies
+    travel as one row.  Each key's list is one output value and is as large as
+    the key's group; use ``reduce_by_key`` when only an aggregate is wanted.
     """
-    return pairs.groupBy(key).agg(F.sort_array(F.collect_list(value)).alias(name))
+    counted = pairs.groupBy(key, value).agg(F.count(F.lit(1)).alias("_n"))
+    grouped = counted.groupBy(key).agg(F.sort_array(F.collect_list(F.struct(value, "_n"))).alias("_v"))
+    return grouped.select(key, F.flatten(F.transform("_v", lambda x: F.array_repeat(x[value], x["_n"].cast("int"))))
+                          .alias(name))
 
 
 def join_by_key(left: DataFrame, right: DataFrame, key: str, null_safe: bool = False) -> DataFrame:
@@ -79,15 +83,17 @@ def first_rows(df: DataFrame, order: Sequence[Column], n: int, position: str | N
     return top.withColumn(position, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def sorted_with_sequence(df: DataFrame, order: Sequence[Column], name: str = "seq") -> DataFrame:
+def sorted_with_sequence(df: DataFrame, order: Sequence[Column], name: str = "seq", seed: int = 7) -> DataFrame:
     """Globally sort ``df`` and number rows 1..N without a single-task window.
 
     The sort is range-partitioned and checkpointed so that every later pass
     sees the same partitions; rows are then numbered by the count of rows in
     earlier partitions plus their place within their own partition.  Only one
-    row per partition reaches the offset computation.
+    row per partition reaches the offset computation.  Rows equal in ``order``
+    are interchangeable, so a seeded random tie-breaker lets the range
+    partitioner split a heavily repeated key over several tasks.
     """
-    sorted_df = df.orderBy(*order).checkpoint(eager=True)
+    sorted_df = df.orderBy(*order, F.rand(seed)).checkpoint(eager=True)
     tagged = sorted_df.select("*", F.spark_partition_id().alias("_part"),
                               F.monotonically_increasing_id().alias("_mid"))
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))

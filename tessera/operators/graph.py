@@ -64,6 +64,18 @@ def degrees(edges: DataFrame, side: str, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- PageRank
 
+def _hot_sources(pairs: DataFrame, parts: int) -> list[int]:
+    """Sources holding more than 1 / (2 * parts) of all distinct edges.
+
+    There are at most ``2 * parts`` of them, so the list is small by
+    construction and can travel to the driver.
+    """
+    per_src = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
+    total = per_src.agg(F.sum("k")).first()[0] or 0
+    limit = total / (2.0 * parts)
+    return [r.src for r in per_src.where(F.col("k") > limit).select("src").collect()]
+
+
 def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
              max_rounds: int = 10_000) -> DataFrame:
     """Tolerance-driven PageRank; ranks are scaled to sum to the vertex count.
@@ -84,6 +96,10 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
     round.  Adaptive execution is paused while the loop runs (and restored
     afterwards) because coalescing partitions would break the co-partitioning
     with the cached edges.
+
+    A source with a large share of all edges would make one task stream them
+    every round, so the edges of such hot sources are spread over ``parts``
+    buckets by destination and their delta row is copied to each bucket.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -93,12 +109,18 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
     weighted = None
     try:
         out_degree = degrees(edges, "src", "out_degree")
-        # Parallel edges collapse into one weighted edge; stored once, keyed by src.
-        weighted = (edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
-                    .join(out_degree, "src")
-                    .select("src", "dst", (F.col("n") / F.col("out_degree")).alias("weight"))
-                    .repartition(parts, "src")
+        # Parallel edges collapse into one weighted edge; stored once, keyed by
+        # (src, bucket), where only hot sources use more than bucket 0.
+        pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+        hot = _hot_sources(pairs, parts)
+        is_hot = F.col("src").isin(hot) if hot else F.lit(False)
+        bucket = F.when(is_hot, F.pmod(F.xxhash64("dst"), F.lit(parts))).otherwise(F.lit(0)).cast("int")
+        weighted = (pairs.join(out_degree, "src")
+                    .select("src", bucket.alias("bucket"), "dst",
+                            (F.col("n") / F.col("out_degree")).alias("weight"))
+                    .repartition(parts, "src", "bucket")
                     .persist(StorageLevel.MEMORY_AND_DISK))
+        buckets = F.when(is_hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
         vertices = endpoint_ids(edges).checkpoint(eager=True)
         vertex_count = vertices.count()
 
@@ -107,8 +129,9 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
         frontier = first
         for round_no in range(1, max_rounds + 1):
             started = time.perf_counter()
-            active = frontier.where(F.col("delta") > tol).withColumnRenamed("id", "src")
-            frontier = (weighted.join(active.hint("shuffle_hash"), "src")
+            active = (frontier.where(F.col("delta") > tol).withColumnRenamed("id", "src")
+                      .select("src", F.explode(buckets).alias("bucket"), "delta"))
+            frontier = (weighted.join(active.hint("shuffle_hash"), ["src", "bucket"])
                         .groupBy("dst")
                         .agg(((1.0 - reset) * F.sum(F.col("weight") * F.col("delta"))).alias("delta"))
                         .withColumnRenamed("dst", "id")

@@ -152,3 +152,13 @@ def test_in_degree_quantiles_within_bounds(spark, sf001):
 
 def test_data_dir_env_is_used():
     assert os.environ["TEST_DATA_DIR"]
+
+
+def test_pagerank_with_a_hot_source(spark):
+    """One account makes a third of all follows; ranks still match brute force."""
+    pairs = [(1, d) for d in range(2, 302)] + [(d, (d * 7) % 300 + 2) for d in range(2, 302)] + \
+        [(d, 1) for d in range(2, 302, 3)] + [(1, 5), (1, 5)]
+    want = _brute_pagerank(pairs)
+    got = {r.id: r.rank for r in graph.pagerank(_edges(spark, pairs)).collect()}
+    assert got.keys() == want.keys()
+    assert max(abs(got[k] - want[k]) for k in want) < 1e-9

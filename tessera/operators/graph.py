@@ -24,8 +24,18 @@ log = logging.getLogger(__name__)
 # ---------------------------------------------------------------- structure
 
 def endpoint_ids(edges: DataFrame) -> DataFrame:
-    """Distinct vertex ids used by any edge, loops included."""
-    return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    """Distinct vertex ids used by any edge, loops included (one pass over the edges)."""
+    return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
+
+
+def materialize_edges(edges: DataFrame) -> DataFrame:
+    """Write ``(src, dst)`` once to the checkpoint folder before an algorithm reads it many times.
+
+    Parsing or deriving the edges again for every reference costs more than
+    one write of the typed pairs, and the written copy also cuts the lineage.
+    """
+    checkpoint_root(edges.sparkSession)
+    return edges.select("src", "dst").checkpoint(eager=True)
 
 
 def property_graph_vertices(vertices: DataFrame, edges: DataFrame, defaults: dict) -> DataFrame:
@@ -108,6 +118,7 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     weighted = None
     try:
+        edges = materialize_edges(edges)
         out_degree = degrees(edges, "src", "out_degree")
         # Parallel edges collapse into one weighted edge; stored once, keyed by
         # (src, bucket), where only hot sources use more than bucket 0.
@@ -193,8 +204,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     undirected edge is held once as ``(u, v)`` with ``u > v``; the loop ends
     when the edges form stars centred on each component's minimum.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    edges = materialize_edges(edges)
     vertices = endpoint_ids(edges)
     pairs = (edges.where(F.col("src") != F.col("dst"))
              .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
@@ -229,10 +239,9 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     point at it rather than from it (Suri and Vassilvitskii, WWW 2011).  Each
     triangle is then found exactly once as a path p -> q -> r closed by p -> r.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    simple = simple_undirected(edges)
-    degree = (simple.select(F.col("a").alias("id")).union(simple.select(F.col("b").alias("id")))
+    edges = materialize_edges(edges)
+    simple = simple_undirected(edges).checkpoint(eager=True)
+    degree = (simple.select(F.explode(F.array("a", "b")).alias("id"))
               .groupBy("id").agg(F.count(F.lit(1)).alias("d")))
     da = degree.select(F.col("id").alias("a"), F.col("d").alias("da"))
     db = degree.select(F.col("id").alias("b"), F.col("d").alias("db"))

@@ -163,8 +163,9 @@ def follow_property_graph(spark: SparkSession, data_dir: str) -> DataFrame:
 def dangling_follow_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Endpoint ids with no user line and how often they occur as src and dst."""
     e = edges(spark, data_dir)
-    uses = (e.select(F.col("src").alias("id"), F.lit(1).alias("s"), F.lit(0).alias("d"))
-            .union(e.select(F.col("dst").alias("id"), F.lit(0).alias("s"), F.lit(1).alias("d")))
+    ends = F.explode(F.array(F.struct(F.col("src").alias("id"), F.lit(1).alias("s"), F.lit(0).alias("d")),
+                             F.struct(F.col("dst").alias("id"), F.lit(0).alias("s"), F.lit(1).alias("d"))))
+    uses = (e.select(ends.alias("u")).select("u.*")
             .groupBy("id").agg(F.sum("s").cast("bigint").alias("as_src"), F.sum("d").cast("bigint").alias("as_dst")))
     return uses.join(user_names(spark, data_dir).select("id"), "id", "left_anti")
 

@@ -34,6 +34,24 @@ def append_and_read(spark: SparkSession, table: str, new_rows: DataFrame) -> Dat
     return stored.select(*STUDENT_COLUMNS)
 
 
+def read_table_in_slices(spark: SparkSession, table: str, slices: int = 4,
+                         lower: int | None = None, upper: int | None = None) -> DataFrame:
+    """Read catalog table ``table`` in ``slices`` parallel id ranges.
+
+    Without bounds, the id range of the table is used (one small aggregate).
+    Rows with null or out-of-bound ids are still read, each exactly once.
+    """
+    from tessera.sources.tables import read_in_slices
+    stored = spark.table(table).select(*STUDENT_COLUMNS)
+    if lower is None or upper is None:
+        lo, hi = stored.agg(F.min("id"), F.max("id")).first()
+        lower = lo if lower is None else lower
+        upper = hi if upper is None else upper
+    if lower is None or upper is None:
+        return stored
+    return read_in_slices(stored, "id", int(lower), int(upper), slices)
+
+
 def id_conflicts(rows: DataFrame) -> DataFrame:
     """Non-null ids on two or more rows, with the number of distinct records among them."""
     return (rows.where(F.col("id").isNotNull())
@@ -73,3 +91,4 @@ SELECT id, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(DISTINCT (coalesce(name, '<null>'), coalesce(gender, '<null>'), coalesce(CAST(age AS VARCHAR), '<null>'))) AS BIGINT) AS variants
 FROM r WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
 STUDENTS_BY_GENDER_SQL = "SELECT gender, CAST(count(*) AS BIGINT) AS students FROM students GROUP BY gender"
+STUDENTS_SQL = "SELECT id, name, gender, age FROM students"

@@ -57,3 +57,36 @@ def read_json_files(spark: SparkSession, path: str, schema=None) -> DataFrame:
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
+
+
+def slice_bounds(lower: int, upper: int, slices: int) -> list[tuple[int | None, int | None]]:
+    """Half-open id ranges covering everything: the first is open below, the last above."""
+    slices = max(1, slices)
+    step = max(1, (upper - lower) // slices) if upper > lower else 1
+    cuts = [lower + step * i for i in range(1, slices)]
+    cuts = sorted({c for c in cuts if lower < c <= upper})
+    edges = [None, *cuts, None]
+    return list(zip(edges[:-1], edges[1:]))
+
+
+def read_in_slices(df: DataFrame, column: str, lower: int, upper: int, slices: int) -> DataFrame:
+    """Read ``df`` as one range-filtered scan per slice of ``column``, unioned.
+
+    Each slice's predicate reaches the scan, so slices read disjoint parts in
+    parallel.  Nulls go to the first slice; values outside the bounds go to the
+    first or last, so every row is read exactly once whatever the bounds.
+    """
+    from pyspark.sql import functions as F
+    from functools import reduce
+    c = F.col(column)
+    parts = []
+    for i, (lo, hi) in enumerate(slice_bounds(lower, upper, slices)):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (c >= lo)
+        if hi is not None:
+            cond = cond & (c < hi)
+        if i == 0:
+            cond = cond | c.isNull()
+        parts.append(df.where(cond))
+    return reduce(DataFrame.unionByName, parts)

@@ -96,3 +96,18 @@ def test_append_matches_reference_sql(spark, sf001):
 def test_missing_table_fails(spark):
     with pytest.raises(AnalysisException):
         spark.table("no_such_students_table").count()
+
+
+@pytest.mark.parametrize("slices,lower,upper", [(4, None, None), (3, 0, 10), (5, 10**13, 10**13 + 5), (1, 5, 5)])
+def test_slices_read_every_row_once(spark, odd, slices, lower, upper):
+    table = f"students_{uuid.uuid4().hex}"
+    spark.read.parquet(f"{odd}/students.parquet").write.saveAsTable(table)
+    rows = students.read_table_in_slices(spark, table, slices, lower, upper)
+    assert_same_rows(rows, duck(odd), students.STUDENTS_SQL)
+
+
+def test_slice_predicates_reach_the_scan(spark, sf001):
+    from tessera.sources.tables import read_in_slices
+    df = read_in_slices(spark.read.parquet(f"{sf001}/students.parquet"), "id", 0, 100, 2)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(id," in plan and "LessThan(id," in plan

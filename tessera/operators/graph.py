@@ -211,10 +211,10 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
              .distinct()
              .checkpoint(eager=True))
     for round_no in range(1, max_rounds + 1):
+        pairs = _small_star(_large_star(pairs)).checkpoint(eager=True)
         if _is_star_forest(pairs):
-            log.info("components converged after %d rounds", round_no - 1)
+            log.info("components converged after %d rounds", round_no)
             break
-        pairs = _small_star(_large_star(pairs)).checkpoint(eager=True)
     else:
         raise RuntimeError(f"components did not converge within {max_rounds} rounds")
     leaves = pairs.select(F.col("u").alias("id"), F.col("v").alias("component"))

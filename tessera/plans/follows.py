@@ -147,10 +147,15 @@ def edge_parquet_round_trip(spark: SparkSession, data_dir: str, output: str | No
 
 # ------------------------------------------------------------------ property graph
 
-def _vertices(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _vertices(spark: SparkSession, data_dir: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Property-graph vertices and the edges; optionally both written once for reuse."""
     e = edges(spark, data_dir)
+    if materialize:
+        e = graph.materialize_edges(e)
     known = user_names(spark, data_dir).withColumn("position", F.lit(KNOWN))
     vertices = graph.property_graph_vertices(known, e, {"username": DEFAULT_NAME, "position": MISSING})
+    if materialize:
+        vertices = vertices.checkpoint(eager=True)
     return vertices, e
 
 
@@ -172,7 +177,7 @@ def dangling_follow_endpoints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_triplets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every edge with username and position of both endpoints."""
-    vertices, e = _vertices(spark, data_dir)
+    vertices, e = _vertices(spark, data_dir, materialize=True)
     return graph.triplets(vertices, e).select(
         "src", "src_username", "src_position", "dst", "dst_username", "dst_position")
 

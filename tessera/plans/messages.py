@@ -37,8 +37,8 @@ def kafka_message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def kafka_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over 2-minute windows sliding every 10 seconds, by message time."""
     output, checkpoint = _run_folders(spark, "window-counts")
-    windows.run_window_job(stream_table(spark, data_dir, "word_messages"), windows.window_counts, output, checkpoint)
-    return windows.read_window_counts(spark, output)
+    windows.run_window_job(stream_table(spark, data_dir, "word_messages"), windows.pane_counts, output, checkpoint)
+    return windows.read_pane_windows(spark, output)
 
 
 def window_top_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,15 @@ dropped by streaming deduplication.  Windows are ``[s, s + length)`` for every
 ``s`` that is a multiple of ``slide`` since the epoch, so with a 2-minute
 length and a 10-second slide each token counts in 12 windows.
 
-The window aggregation runs in update mode: each micro-batch emits the
-current count of the windows it touched and writes them to its own
-``batch_id`` folder; the reader keeps the latest value per window and word.
+Counting is done per pane: the slide-sized tumbling interval ``[p, p +
+slide)``.  A token falls in exactly one pane, so the stream keeps one state
+row per pane and word instead of one per each of the 12 overlapping windows,
+and tokens are not copied 12 times before aggregating.  A window's count is
+the sum of its 12 panes, taken when the result is read (Li et al., "No pane,
+no gain", SIGMOD Record 2005).  The aggregation runs in update mode: each
+micro-batch emits the current count of the panes it touched and writes them
+to its own ``batch_id`` folder; the reader keeps the latest value per pane and
+word.
 Offsets, the deduplication keys and the window state live in the checkpoint,
 so a restarted job continues exactly where it stopped.
 
@@ -48,6 +54,31 @@ def window_counts(tokens: DataFrame, length: str = "2 minutes", slide: str = "10
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "word", "count"))
 
 
+def pane_counts(tokens: DataFrame, slide: str = "10 seconds") -> DataFrame:
+    """Counts per slide-sized pane and word (works on static and streaming tokens)."""
+    pane = F.window("ts", slide)
+    return (tokens.groupBy(pane.alias("p"), "word").agg(F.count(F.lit(1)).alias("count"))
+            .select(F.col("p.start").alias("pane_start"), "word", "count"))
+
+
+def windows_from_panes(panes: DataFrame, length_seconds: int = 120, slide_seconds: int = 10) -> DataFrame:
+    """Sliding-window counts as sums of the panes each window covers.
+
+    Each pane row is copied to the ``length / slide`` windows containing it --
+    after aggregation, so the copies are of pane counts, not of tokens.
+    """
+    if length_seconds % slide_seconds:
+        raise ValueError("window length must be a multiple of the slide")
+    per_window = length_seconds // slide_seconds
+    shifted = panes.select(F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("k"), "pane_start",
+                           "word", "count")
+    start_micros = F.unix_micros("pane_start") - F.col("k") * F.lit(slide_seconds * 1_000_000)
+    counted = (shifted.groupBy(F.timestamp_micros(start_micros).alias("window_start"), "word")
+               .agg(F.sum("count").cast("bigint").alias("count")))
+    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_seconds * 1_000_000))
+    return counted.select("window_start", end.alias("window_end"), "word", "count")
+
+
 def window_distinct(tokens: DataFrame, length: str = "2 minutes", slide: str = "10 seconds",
                     relative_error: float = 0.01) -> DataFrame:
     """HyperLogLog estimate of distinct words per sliding window (fixed-size state per window)."""
@@ -75,6 +106,13 @@ def read_window_counts(spark: SparkSession, output: str) -> DataFrame:
     return got.select("window_start", "window_end", "word", F.col("count").cast("bigint").alias("count"))
 
 
+def read_pane_windows(spark: SparkSession, output: str, length_seconds: int = 120,
+                      slide_seconds: int = 10) -> DataFrame:
+    """Final sliding-window counts from the latest pane counts written by a stream."""
+    panes = latest(spark, output, ["pane_start", "word"], ["count"])
+    return windows_from_panes(panes, length_seconds, slide_seconds)
+
+
 def read_window_distinct(spark: SparkSession, output: str) -> DataFrame:
     got = latest(spark, output, ["window_start"], ["window_end", "distinct_words"])
     return got.select("window_start", "window_end", F.col("distinct_words").cast("bigint").alias("distinct_words"))

@@ -88,3 +88,26 @@ def test_window_counts_survive_restart(spark, sf001):
     batches_written = spark.read.parquet(out + "/counts").select("batch_id").distinct().count()
     assert batches_written >= 2
     assert_same_rows(windows.read_window_counts(spark, out + "/counts"), duck(sf001), messages.WINDOW_COUNTS_SQL)
+
+
+def test_pane_sums_equal_direct_windows(spark, sf001, odd):
+    from tessera.sources.tables import read_table
+    for folder in (sf001, odd):
+        tokens = windows.message_tokens(read_table(spark, folder, "word_messages"))
+        direct = windows.window_counts(tokens)
+        panes = windows.windows_from_panes(windows.pane_counts(tokens))
+        assert direct.exceptAll(panes).count() == 0 and panes.exceptAll(direct).count() == 0
+
+
+def test_pane_windows_survive_restart(spark, sf001):
+    src = tempfile.mkdtemp(prefix="tessera-topic-")
+    out = tempfile.mkdtemp(prefix="tessera-pane-")
+    table = spark.read.parquet(f"{sf001}/word_messages.parquet")
+    cut = table.approxQuantile("msg_offset", [0.3], 0.0)[0]
+    table.where(F.col("msg_offset") < cut).write.parquet(src + "/part=1")
+    stream = spark.readStream.schema(table.schema).parquet(src + "/*")
+    windows.run_window_job(stream, windows.pane_counts, out + "/counts", out + "/ckpt")
+    table.where(F.col("msg_offset") >= cut).write.parquet(src + "/part=2")
+    stream = spark.readStream.schema(table.schema).parquet(src + "/*")
+    windows.run_window_job(stream, windows.pane_counts, out + "/counts", out + "/ckpt")
+    assert_same_rows(windows.read_pane_windows(spark, out + "/counts"), duck(sf001), messages.WINDOW_COUNTS_SQL)

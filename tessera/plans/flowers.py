@@ -86,16 +86,27 @@ def flower_class_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("label", "label_index", "rows", "decoded")
 
 
-def flower_vector_index(spark: SparkSession, data_dir: str, max_categories: int = MAX_CATEGORIES) -> DataFrame:
-    """Slots with few distinct values re-coded as categories; others unchanged."""
-    rows = with_vector(flower_rows(spark, data_dir))
+def index_vector_slots(df: DataFrame, max_categories: int = MAX_CATEGORIES, column: str = "features") -> DataFrame:
+    """Re-code slots with at most ``max_categories`` distinct values as category positions.
+
+    A categorical slot's value becomes its position among the slot's distinct
+    values, 0.0 first when present and the rest ascending; other slots keep
+    their values.  Adds ``indexed`` and ``categorical_slots``.
+    """
+    rows = with_vector(df, column)
     model = VectorIndexer(inputCol="vec", outputCol="idx", maxCategories=max_categories).fit(rows)
     slots = sorted(model.categoryMaps.keys())
     slot_array = F.array(*[F.lit(s) for s in slots]).cast("array<int>")
-    return model.transform(rows).select("features", as_array("idx").alias("indexed"),
+    return model.transform(rows).select(*df.columns, as_array("idx").alias("indexed"),
                                         slot_array.alias("categorical_slots"))
 
 
+def flower_vector_index(spark: SparkSession, data_dir: str, max_categories: int = MAX_CATEGORIES) -> DataFrame:
+    """Slots with few distinct values re-coded as categories; others unchanged."""
+    rows = flower_rows(spark, data_dir).select("features")
+    return index_vector_slots(rows, max_categories)
+
+
 def flower_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Rows tagged train or test, about 70/30, by a seeded hash."""
     return split_rows(flower_rows(spark, data_dir), seed).select("features", "label", "part_name")

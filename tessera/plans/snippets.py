@@ -48,17 +48,23 @@ def snippet_tf_idf(spark: SparkSession, data_dir: str, buckets: int = BUCKETS) -
     return model.transform(hashed).select("snippet_id", as_array("tf_idf").alias("tf_idf"))
 
 
-def snippet_word2vec(spark: SparkSession, data_dir: str, size: int = 3, partitions: int | None = None) -> DataFrame:
-    """Three-dimensional word vectors; each snippet is the mean of its words' vectors.
+def fit_word2vec(rows: DataFrame, size: int = 3, partitions: int | None = None):
+    """Fit word vectors on ``tokens``; returns the model and each row's mean vector.
 
     Training runs in ``partitions`` tasks (the session's default parallelism
     unless given) rather than in a single task.
     """
-    rows = snippet_token_rows(spark, data_dir).where(F.col("tokens").isNotNull())
+    spark = rows.sparkSession
     parts = partitions or max(1, spark.sparkContext.defaultParallelism)
     model = Word2Vec(vectorSize=size, minCount=0, seed=SEED, inputCol="tokens", outputCol="vector",
                      numPartitions=parts).fit(rows)
-    return model.transform(rows).select("snippet_id", as_array("vector").alias("vector"))
+    return model, model.transform(rows).select("snippet_id", as_array("vector").alias("vector"))
+
+
+def snippet_word2vec(spark: SparkSession, data_dir: str, size: int = 3, partitions: int | None = None) -> DataFrame:
+    """Three-dimensional word vectors; each snippet is the mean of its words' vectors."""
+    rows = snippet_token_rows(spark, data_dir).where(F.col("tokens").isNotNull())
+    return fit_word2vec(rows, size, partitions)[1]
 
 
 def snippet_term_counts(spark: SparkSession, data_dir: str, vocab_size: int = 3, min_df: int = 2) -> DataFrame:

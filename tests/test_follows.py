@@ -69,3 +69,18 @@ def test_odd_edge_lines_fail_loudly(spark):
             edge_list(spark.createDataFrame([(bad,)], "line string")).collect()
     ok = edge_list(spark.createDataFrame([("# c",), ("",), ("1\t2 x\r",), ("3   3",)], "line string")).collect()
     assert sorted(tuple(r) for r in ok) == [(1, 2), (3, 3)]
+
+
+def test_notify_runs_once_per_group(spark, odd, tmp_path):
+    import os
+    import uuid as _uuid
+    folder = str(tmp_path)
+
+    def notify(row):
+        with open(os.path.join(folder, _uuid.uuid4().hex), "w") as f:
+            f.write(str(row["id"]))
+
+    groups = follows.user_lines_foreach_notify(spark, odd, notify)
+    ids = sorted(open(os.path.join(folder, n)).read() for n in os.listdir(folder))
+    assert ids == sorted(str(r.id) for r in groups.collect())
+    assert len(ids) == len(set(ids))

@@ -134,3 +134,36 @@ def test_classifier_accuracy(spark, sf001):
     assert snippets.held_out_accuracy(labelled) >= 0.85
     scored = snippets.snippet_classifier(spark, sf001)
     assert scored.count() == rows.where("label IS NULL").count()
+
+
+def test_word_vectors_are_means_of_word_vectors(spark, sf001):
+    rows = snippets.snippet_token_rows(spark, sf001).where("tokens IS NOT NULL")
+    model, vectors = snippets.fit_word2vec(rows)
+    words = {r.word: list(r.vector) for r in model.getVectors().collect()}
+    tokens = {r.snippet_id: r.tokens for r in rows.limit(40).collect()}
+    for r in vectors.where(vectors.snippet_id.isin(list(tokens))).collect():
+        toks = tokens[r.snippet_id]
+        mean = [sum(words[t][i] for t in toks) / len(toks) for i in range(3)]
+        assert r.vector == pytest.approx(mean, abs=1e-6)
+
+
+def test_selected_slot_has_lowest_p_value(spark, sf001):
+    from pyspark.ml.stat import ChiSquareTest
+    from tessera.operators.features import label_indexer, with_vector
+    rows = with_vector(flowers.flower_rows(spark, sf001))
+    indexed = label_indexer(rows).transform(rows)
+    p_values = list(ChiSquareTest.test(indexed, "vec", "label_index").first().pValues)
+    slot = flowers.flower_feature_select(spark, sf001).first().slot
+    assert p_values[slot] == min(p_values)
+
+
+def test_slot_indexing_on_built_rows(spark):
+    rows = spark.createDataFrame(
+        [([0.0, 5.5, 2.0],), ([3.0, 6.1, 2.0],), ([1.0, 7.7, 9.0],), ([3.0, 8.2, 2.0],), ([0.0, 9.9, 9.0],)],
+        "features array<double>")
+    out = flowers.index_vector_slots(rows, 3).collect()
+    assert out[0].categorical_slots == [0, 2]
+    by_input = {tuple(r.features): r.indexed for r in out}
+    assert by_input[(0.0, 5.5, 2.0)] == [0.0, 5.5, 0.0]
+    assert by_input[(1.0, 7.7, 9.0)] == [1.0, 7.7, 1.0]
+    assert by_input[(3.0, 6.1, 2.0)] == [2.0, 6.1, 0.0]

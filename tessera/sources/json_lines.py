@@ -25,8 +25,17 @@ def _as_reader_types(ddl: str) -> str:
     return re.sub(r"\bVARIANT\b", "STRING", ddl)
 
 
-def infer_schema(lines: DataFrame, column: str = "line") -> StructType:
-    """The union of all fields seen, sorted by name, as the JSON reader infers it."""
+def infer_schema(lines: DataFrame, column: str = "line", sample_fraction: float | None = None,
+                 seed: int = 17) -> StructType:
+    """The union of all fields seen, sorted by name, as the JSON reader infers it.
+
+    By default every line is seen.  On very large inputs ``sample_fraction``
+    infers from a seeded sample instead; a field present only in unsampled
+    lines is then missing from the schema (its values are dropped, not lost
+    from ``_corrupt_record``), so pass a known schema where that matters.
+    """
+    if sample_fraction is not None and 0 < sample_fraction < 1:
+        lines = lines.sample(fraction=sample_fraction, seed=seed)
     ddl = lines.select(F.schema_of_variant_agg(F.try_parse_json(column))).first()[0]
     if not ddl or not ddl.startswith("OBJECT<") or ddl == "OBJECT<>":
         return StructType([])

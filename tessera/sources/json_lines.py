@@ -31,8 +31,8 @@ def infer_schema(lines: DataFrame, column: str = "line", sample_fraction: float
 
     By default every line is seen.  On very large inputs ``sample_fraction``
     infers from a seeded sample instead; a field present only in unsampled
-    lines is then missing from the schema (its values are dropped, not lost
-    from ``_corrupt_record``), so pass a known schema where that matters.
+    lines is then missing from the schema and its values are not returned, so
+    pass a known schema where that matters.
     """
     if sample_fraction is not None and 0 < sample_fraction < 1:
         lines = lines.sample(fraction=sample_fraction, seed=seed)

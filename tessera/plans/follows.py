@@ -145,6 +145,23 @@ def edge_parquet_round_trip(spark: SparkSession, data_dir: str, output: str | No
     return spark.read.parquet(path)
 
 
+def follow_reciprocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: distinct accounts it follows, how many follow it back, and the share.
+
+    Loops are ignored and repeated edges count once.  Pairs are matched with
+    their reverses by a join on both ends, so no hub concentrates the work.
+    """
+    pairs = (edges(spark, data_dir).where(F.col("src") != F.col("dst"))
+             .select("src", "dst").distinct())
+    reverse = pairs.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    mutual = pairs.join(reverse, ["src", "dst"], "left_semi").withColumn("m", F.lit(1))
+    flagged = pairs.join(mutual, ["src", "dst"], "left")
+    return (flagged.groupBy("src")
+            .agg(F.count(F.lit(1)).alias("follows"), F.count("m").alias("followed_back"))
+            .select("src", "follows", "followed_back",
+                    (F.col("followed_back") / F.col("follows")).alias("share")))
+
+
 # ------------------------------------------------------------------ property graph
 
 def _vertices(spark: SparkSession, data_dir: str, materialize: bool = False) -> tuple[DataFrame, DataFrame]:
@@ -352,3 +369,8 @@ v AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges)
 SELECT v.id, CAST(count(c.id) AS BIGINT) AS triangles FROM v LEFT JOIN c ON v.id = c.id GROUP BY v.id"""
 USER_TRIANGLES_SQL = f"""WITH {USERS_CTE}, tri AS ({TRIANGLES_SQL})
 SELECT u.id, u.username, tri.triangles FROM users u JOIN tri ON u.id = tri.id"""
+RECIPROCITY_SQL = f"""WITH {EDGES_CTE},
+p AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst)
+SELECT a.src, CAST(count(*) AS BIGINT) AS follows, CAST(count(b.src) AS BIGINT) AS followed_back,
+       count(b.src) / count(*) AS share
+FROM p a LEFT JOIN p b ON a.src = b.dst AND a.dst = b.src GROUP BY a.src"""

@@ -26,6 +26,7 @@ ORACLE_CASES = [
     (follows.follow_triplets, follows.TRIPLETS_SQL),
     (follows.describe_follows, follows.DESCRIBE_SQL),
     (follows.follow_subgraph, follows.SUBGRAPH_SQL),
+    (follows.follow_reciprocity, follows.RECIPROCITY_SQL),
     (follows.vertex_triangles, follows.TRIANGLES_SQL),
     (follows.user_triangles, follows.USER_TRIANGLES_SQL),
 ]

@@ -13,7 +13,7 @@ import time
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tessera.session import checkpoint_root
@@ -142,13 +142,17 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
             started = time.perf_counter()
             active = (frontier.where(F.col("delta") > tol).withColumnRenamed("id", "src")
                       .select("src", F.explode(buckets).alias("bucket"), "delta"))
+            # The number of still-active vertices is observed while the round is
+            # written, so convergence costs no extra job.
+            watch = Observation(f"pagerank-{round_no}")
             frontier = (weighted.join(active.hint("shuffle_hash"), ["src", "bucket"])
                         .groupBy("dst")
                         .agg(((1.0 - reset) * F.sum(F.col("weight") * F.col("delta"))).alias("delta"))
                         .withColumnRenamed("dst", "id")
+                        .observe(watch, F.count(F.when(F.col("delta") > tol, 1)).alias("active"))
                         .checkpoint(eager=True))
             rounds.append(frontier)
-            still_active = frontier.where(F.col("delta") > tol).count()
+            still_active = watch.get["active"]
             log.debug("pagerank round %d: %d active, %.3fs", round_no, still_active, time.perf_counter() - started)
             if still_active == 0:
                 log.info("pagerank converged after %d rounds", round_no)

@@ -128,11 +128,14 @@ def flower_feature_select(spark: SparkSession, data_dir: str, k: int = 1) -> Dat
 # ------------------------------------------------------------------ models
 
 def _classifier_pipeline(train: DataFrame, learner) -> tuple[Pipeline, object]:
+    """Label index, slot index, ``learner``, label decoding.
+
+    Both indexers are fitted once on the training rows and enter the pipeline
+    as fitted stages, so a parameter search refits only the learner.
+    """
     indexer = label_indexer(train)
-    stages = [indexer,
-              VectorIndexer(inputCol="vec", outputCol="indexed", maxCategories=MAX_CATEGORIES),
-              learner,
-              label_decoder(indexer, "prediction", "predicted_label")]
+    slots = VectorIndexer(inputCol="vec", outputCol="indexed", maxCategories=MAX_CATEGORIES).fit(train)
+    stages = [indexer, slots, learner, label_decoder(indexer, "prediction", "predicted_label")]
     return Pipeline(stages=stages), indexer
 
 

@@ -13,7 +13,7 @@ import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, _parse_datatype_string
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
 
@@ -39,7 +39,7 @@ def infer_schema(lines: DataFrame, column: str = "line", sample_fraction: float
     ddl = lines.select(F.schema_of_variant_agg(F.try_parse_json(column))).first()[0]
     if not ddl or not ddl.startswith("OBJECT<") or ddl == "OBJECT<>":
         return StructType([])
-    parsed = _parse_datatype_string(_as_reader_types(ddl))
+    parsed = DataType.fromDDL(_as_reader_types(ddl))
     return StructType(sorted(parsed.fields, key=lambda f: f.name))
 
 

@@ -90,3 +90,13 @@ def assert_same_rows(df, con, sql: str, digits: int = 6) -> None:
     want = rows_of_duck(con, sql, digits)
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     assert got == want
+
+
+def plan_text(df, mode: str = "extended") -> str:
+    """The text ``df.explain(mode)`` prints."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain(mode)
+    return buf.getvalue()

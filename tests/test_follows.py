@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tessera.plans import follows
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, duck, plan_text
 
 ORACLE_CASES = [
     (follows.edge_list_load, follows.EDGE_LIST_SQL),
@@ -46,19 +46,19 @@ def test_parquet_round_trip_and_pushdown(spark, sf001, tmp_path):
     back = follows.edge_parquet_round_trip(spark, sf001, str(tmp_path / "edges"))
     assert_same_rows(back, duck(sf001), follows.EDGE_LIST_SQL)
     assert dict(back.dtypes) == {"src": "bigint", "dst": "bigint"}
-    plan = back.where("src = 5").select("dst")._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(back.where("src = 5").select("dst"))
     assert "PushedFilters: [IsNotNull(src), EqualTo(src,5)]" in plan
     assert "ReadSchema: struct<src:bigint,dst:bigint>" in plan
 
 
 def test_top_k_is_planned_without_full_sort(spark, sf001):
-    plan = follows.first_edges(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(follows.first_edges(spark, sf001))
     assert "TakeOrderedAndProject" in plan
 
 
 def test_no_python_udfs_or_cartesian_products(spark, sf001):
     for job in (follows.two_hop_counts, follows.follow_triplets, follows.dangling_follow_endpoints):
-        plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        plan = plan_text(job(spark, sf001))
         assert "BatchEvalPython" not in plan and "CartesianProduct" not in plan
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.utils import AnalysisException
 from tessera.plans import people, students
 from tessera.sources.json_lines import parse_json_lines
 from tessera.sources.lines import name_age, student_rows
-from tests.conftest import assert_same_rows, duck
+from tests.conftest import assert_same_rows, duck, plan_text
 
 CASES = [
     (people.profile_json_ingest, people.PROFILES_SQL),
@@ -109,5 +109,5 @@ def test_slices_read_every_row_once(spark, odd, slices, lower, upper):
 def test_slice_predicates_reach_the_scan(spark, sf001):
     from tessera.sources.tables import read_in_slices
     df = read_in_slices(spark.read.parquet(f"{sf001}/students.parquet"), "id", 0, 100, 2)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_text(df)
     assert "GreaterThanOrEqual(id," in plan and "LessThan(id," in plan

@@ -25,14 +25,33 @@ RECOMMENDED_CONF = {
 }
 
 
+# Additional settings for large clusters.  The RocksDB state store keeps
+# streaming state (deduplication keys, pane counts) off the JVM heap; advisory
+# partition sizes let the adaptive executor size shuffle partitions from the
+# data instead of a fixed count; Kryo shrinks shuffled and cached rows.
+CLUSTER_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tessera",
                   shuffle_partitions: int | None = None,
-                  extra: dict[str, str] | None = None) -> SparkSession:
-    """Create or reuse a session with the library's recommended settings."""
+                  extra: dict[str, str] | None = None, cluster: bool = False) -> SparkSession:
+    """Create or reuse a session with the library's recommended settings.
+
+    ``cluster=True`` adds ``CLUSTER_CONF``; ``extra`` overrides both.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
+    if cluster:
+        conf.update(CLUSTER_CONF)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})

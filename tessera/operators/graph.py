@@ -87,7 +87,7 @@ def _hot_sources(pairs: DataFrame, parts: int) -> list[int]:
 
 
 def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
-             max_rounds: int = 10_000) -> DataFrame:
+             max_rounds: int = 10_000, edges_per_partition: int = 10_000_000) -> DataFrame:
     """Tolerance-driven PageRank; ranks are scaled to sum to the vertex count.
 
     Every vertex starts with rank = delta = ``reset``.  Each round, vertices
@@ -110,12 +110,14 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
     A source with a large share of all edges would make one task stream them
     every round, so the edges of such hot sources are spread over ``parts``
     buckets by destination and their delta row is copied to each bucket.
+
+    The partition count follows the data: about ``edges_per_partition``
+    weighted edges per partition, and at least the default parallelism.  It is
+    used for the edge cache and the message shuffle while the loop runs.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    adaptive = spark.conf.get("spark.sql.adaptive.enabled", "true")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    saved = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
     weighted = None
     try:
         edges = materialize_edges(edges)
@@ -123,6 +125,10 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
         # Parallel edges collapse into one weighted edge; stored once, keyed by
         # (src, bucket), where only hot sources use more than bucket 0.
         pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
+        pair_count = pairs.count()
+        parts = max(spark.sparkContext.defaultParallelism, -(-pair_count // edges_per_partition), 1)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
         hot = _hot_sources(pairs, parts)
         is_hot = F.col("src").isin(hot) if hot else F.lit(False)
         bucket = F.when(is_hot, F.pmod(F.xxhash64("dst"), F.lit(parts))).otherwise(F.lit(0)).cast("int")
@@ -164,7 +170,8 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
                  .groupBy("id").agg(F.sum("delta").alias("rank"))
                  .checkpoint(eager=True))
     finally:
-        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+        for key, value in saved.items():
+            spark.conf.set(key, value)
         if weighted is not None:
             weighted.unpersist()
     total = ranks.agg(F.sum("rank")).first()[0]

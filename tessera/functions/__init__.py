@@ -10,3 +10,14 @@ from tessera.functions.text import (
     strict_long,
     token_at,
 )
+
+__all__ = [
+    "JVM_BLANKS",
+    "jvm_split",
+    "jvm_trim",
+    "numeric_tokens",
+    "strict_double",
+    "strict_int",
+    "strict_long",
+    "token_at",
+]

@@ -111,3 +111,12 @@ def test_pane_windows_survive_restart(spark, sf001):
     stream = spark.readStream.schema(table.schema).parquet(src + "/*")
     windows.run_window_job(stream, windows.pane_counts, out + "/counts", out + "/ckpt")
     assert_same_rows(windows.read_pane_windows(spark, out + "/counts"), duck(sf001), messages.WINDOW_COUNTS_SQL)
+
+
+def test_window_counts_with_a_lateness_bound(spark, sf001):
+    """With watermarks on (one hour), nothing in the recorded topic is late enough to drop."""
+    from tessera.sources.tables import stream_table
+    out = tempfile.mkdtemp(prefix="tessera-late-")
+    stream = stream_table(spark, sf001, "word_messages")
+    windows.run_window_job(stream, windows.pane_counts, out + "/counts", out + "/ckpt", lateness="1 hour")
+    assert_same_rows(windows.read_pane_windows(spark, out + "/counts"), duck(sf001), messages.WINDOW_COUNTS_SQL)

@@ -248,7 +248,9 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     Edges are oriented from the lower to the higher (degree, id) end, so every
     vertex has at most sqrt(2m) out-neighbours and a hub's many neighbours
     point at it rather than from it (Suri and Vassilvitskii, WWW 2011).  Each
-    triangle is then found exactly once as a path p -> q -> r closed by p -> r.
+    oriented edge p -> q then meets the out-neighbour lists of both ends; their
+    intersection holds exactly the triangles whose two lowest corners are p and
+    q, so every triangle is found once and no candidate pairs are generated.
     """
     edges = materialize_edges(edges)
     simple = simple_undirected(edges).checkpoint(eager=True)
@@ -258,14 +260,21 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     db = degree.select(F.col("id").alias("b"), F.col("d").alias("db"))
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
     oriented = (simple.join(da, "a").join(db, "b")
-                .select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("lo"),
-                        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("hi"))
+                .select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("p"),
+                        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("q"))
                 .checkpoint(eager=True))
-    first = oriented.select(F.col("lo").alias("p"), F.col("hi").alias("q"))
-    second = oriented.select(F.col("lo").alias("q"), F.col("hi").alias("r"))
-    closing = oriented.select(F.col("lo").alias("p"), F.col("hi").alias("r"))
-    found = first.join(second, "q").join(closing, ["p", "r"])
-    corners = found.select(F.explode(F.array("p", "q", "r")).alias("id"))
-    per_vertex = corners.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    # Out-neighbour lists: at most sqrt(2m) ids each because of the orientation.
+    out_lists = oriented.groupBy("p").agg(F.collect_list("q").alias("out"))
+    no_ids = F.array().cast("array<bigint>")
+    closed = (oriented
+              .join(out_lists.select("p", F.col("out").alias("out_p")), "p")
+              .join(out_lists.select(F.col("p").alias("q"), F.col("out").alias("out_q")), "q", "left")
+              .select("p", "q", F.array_intersect("out_p", F.coalesce("out_q", no_ids)).alias("r"))
+              .where(F.size("r") > 0))
+    ends = closed.select(F.explode(F.array(
+        F.struct(F.col("p").alias("id"), F.size("r").cast("bigint").alias("n")),
+        F.struct(F.col("q").alias("id"), F.size("r").cast("bigint").alias("n")))).alias("c")).select("c.*")
+    thirds = closed.select(F.explode("r").alias("id"), F.lit(1).cast("bigint").alias("n"))
+    per_vertex = ends.unionByName(thirds).groupBy("id").agg(F.sum("n").alias("triangles"))
     return (endpoint_ids(edges).join(per_vertex, "id", "left")
             .select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))

@@ -62,6 +62,7 @@ def test_graph_with_no_edges(spark):
     empty = _edges(spark, [])
     assert graph.connected_components(empty).count() == 0
     assert graph.triangle_counts(empty).count() == 0
+    assert graph.pagerank(empty).count() == 0
 
 
 def _brute_edges(data_dir):

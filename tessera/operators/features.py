@@ -7,6 +7,8 @@ function, so no Python runs per row.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer, StringIndexerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -70,3 +72,64 @@ def hashed_counts(df: DataFrame, tokens: str, output: str, buckets: int) -> Data
     safe = df.withColumn("_tokens", F.coalesce(F.col(tokens), F.array().cast("array<string>")))
     hashed = HashingTF(inputCol="_tokens", outputCol=output, numFeatures=buckets).transform(safe)
     return hashed.drop("_tokens")
+
+
+def chi_square_by_slot(df: DataFrame, features: str = "features", label: str = "label") -> DataFrame:
+    """Chi-square independence statistic of every slot's values against the label.
+
+    Each distinct slot value is a category.  With O a non-empty (value, label)
+    cell count and E = value total x label total / N, the statistic is
+    sum(O^2 / E) - N: cells that never occur add nothing, so the contingency
+    table is never built and no slot is gathered into one task.  Returns one
+    row per slot: slot, statistic, dof = (values - 1) x (labels - 1).
+    """
+    cells = (df.select(F.posexplode(features).alias("slot", "value"), F.col(label).alias("y"))
+             .groupBy("slot", "value", "y").agg(F.count(F.lit(1)).alias("o")))
+    by_value = cells.groupBy("slot", "value").agg(F.sum("o").alias("rv"))
+    by_label = cells.groupBy("slot", "y").agg(F.sum("o").alias("cl"))
+    sizes = cells.groupBy("slot").agg(F.sum("o").alias("n"), F.countDistinct("value").alias("values"),
+                                      F.countDistinct("y").alias("labels"))
+    terms = (cells.join(by_value, ["slot", "value"]).join(by_label, ["slot", "y"]).join(sizes, "slot")
+             .select("slot", (F.col("o") * F.col("o") * F.col("n") / (F.col("rv") * F.col("cl"))).alias("t")))
+    stats = terms.groupBy("slot").agg(F.sum("t").alias("s"))
+    return stats.join(sizes, "slot").select(
+        "slot", (F.col("s") - F.col("n")).alias("statistic"),
+        ((F.col("values") - 1) * (F.col("labels") - 1)).alias("dof"))
+
+
+def chi_square_p_value(statistic: float, dof: int) -> float:
+    """Upper tail of the chi-square distribution: Q(dof / 2, statistic / 2)."""
+    if dof <= 0:
+        return 1.0
+    a, x = dof / 2.0, max(statistic, 0.0) / 2.0
+    if x == 0.0:
+        return 1.0
+    log_front = a * math.log(x) - x - math.lgamma(a)
+    if x < a + 1.0:
+        # Series for the lower tail P(a, x), then Q = 1 - P.
+        term = total = 1.0 / a
+        k = a
+        while abs(term) > abs(total) * 1e-16:
+            k += 1.0
+            term *= x / k
+            total += term
+        return max(0.0, 1.0 - math.exp(log_front) * total)
+    # Continued fraction for the upper tail Q(a, x) (modified Lentz).
+    tiny = 1e-300
+    b = x + 1.0 - a
+    c = 1.0 / tiny
+    d = 1.0 / b
+    h = d
+    for i in range(1, 10_000):
+        an = -i * (i - a)
+        b += 2.0
+        d = an * d + b
+        d = tiny if abs(d) < tiny else d
+        c = b + an / c
+        c = tiny if abs(c) < tiny else c
+        d = 1.0 / d
+        step = d * c
+        h *= step
+        if abs(step - 1.0) < 1e-16:
+            break
+    return math.exp(log_front) * h

@@ -15,7 +15,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import UnivariateFeatureSelector, VectorIndexer
+from pyspark.ml.feature import VectorIndexer
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,6 +25,8 @@ from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 from tessera.functions.text import jvm_split, numeric_tokens
 from tessera.operators.features import (
     TEST,
+    chi_square_by_slot,
+    chi_square_p_value,
     TRAIN,
     as_array,
     keyed_split,
@@ -112,17 +114,24 @@ def flower_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFr
     return split_rows(flower_rows(spark, data_dir), seed).select("features", "label", "part_name")
 
 
+def select_slots_by_chi_square(rows: DataFrame, k: int = 1) -> tuple[list[int], list[tuple]]:
+    """The ``k`` slots with the lowest chi-square p-value against the label.
+
+    Statistics are computed by distributed aggregation; only one row per slot
+    reaches the driver, where the p-values are evaluated.  Ties go to the
+    lower slot.
+    """
+    stats = chi_square_by_slot(rows, "features", "label").collect()
+    scored = sorted((chi_square_p_value(r.statistic, r.dof), r.slot, r.statistic, r.dof) for r in stats)
+    return sorted(slot for _, slot, _, _ in scored[:k]), scored
+
+
 def flower_feature_select(spark: SparkSession, data_dir: str, k: int = 1) -> DataFrame:
     """The ``k`` slots most dependent on the class by chi-square test."""
-    rows = with_vector(flower_rows(spark, data_dir))
-    indexed = label_indexer(rows).transform(rows)
-    selector = UnivariateFeatureSelector(featuresCol="vec", outputCol="picked", labelCol="label_index",
-                                         selectionMode="numTopFeatures")
-    selector.setFeatureType("categorical").setLabelType("categorical").setSelectionThreshold(k)
-    model = selector.fit(indexed)
-    slot = sorted(model.selectedFeatures)[0]
-    return model.transform(indexed).select("label", F.lit(slot).cast("int").alias("slot"),
-                                           as_array("picked").alias("selected"))
+    rows = flower_rows(spark, data_dir)
+    slots, _ = select_slots_by_chi_square(rows, k)
+    picked = F.array(*[F.col("features")[s] for s in slots])
+    return rows.select("label", F.lit(slots[0]).cast("int").alias("slot"), picked.alias("selected"))
 
 
 # ------------------------------------------------------------------ models

@@ -167,3 +167,36 @@ def test_slot_indexing_on_built_rows(spark):
     assert by_input[(0.0, 5.5, 2.0)] == [0.0, 5.5, 0.0]
     assert by_input[(1.0, 7.7, 9.0)] == [1.0, 7.7, 1.0]
     assert by_input[(3.0, 6.1, 2.0)] == [2.0, 6.1, 0.0]
+
+
+def test_chi_square_matches_spark(spark, sf001):
+    from pyspark.ml.stat import ChiSquareTest
+    from tessera.operators.features import label_indexer, with_vector
+    rows = flowers.flower_rows(spark, sf001)
+    _, scored = flowers.select_slots_by_chi_square(rows, 4)
+    indexed = label_indexer(with_vector(rows)).transform(with_vector(rows))
+    want = ChiSquareTest.test(indexed, "vec", "label_index").first()
+    for p_value, slot, statistic, dof in scored:
+        assert statistic == pytest.approx(want.statistics[slot], rel=1e-9)
+        assert dof == want.degreesOfFreedom[slot]
+        assert p_value == pytest.approx(want.pValues[slot], rel=1e-6, abs=1e-12)
+
+
+def _tail_closed_form(stat, dof):
+    """Independent forms: erfc for one degree of freedom, a Poisson sum for even ones."""
+    import math
+    x = stat / 2.0
+    if dof == 1:
+        return math.erfc(math.sqrt(x))
+    term, total = 1.0, 1.0
+    for i in range(1, dof // 2):
+        term *= x / i
+        total += term
+    return math.exp(-x) * total
+
+
+@pytest.mark.parametrize("stat,dof", [(3.0, 1), (0.75, 1), (10.0, 4), (250.0, 200), (150.0, 200), (40.0, 2),
+                                      (0.5, 6), (900.0, 1000)])
+def test_chi_square_tail(stat, dof):
+    from tessera.operators.features import chi_square_p_value
+    assert chi_square_p_value(stat, dof) == pytest.approx(_tail_closed_form(stat, dof), rel=1e-9, abs=1e-300)

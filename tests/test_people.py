@@ -111,3 +111,13 @@ def test_slice_predicates_reach_the_scan(spark, sf001):
     df = read_in_slices(spark.read.parquet(f"{sf001}/students.parquet"), "id", 0, 100, 2)
     plan = plan_text(df)
     assert "GreaterThanOrEqual(id," in plan and "LessThan(id," in plan
+
+
+@pytest.mark.parametrize("lower,upper,slices", [(0, 100, 4), (5, 5, 3), (0, 2, 8), (-50, 50, 1), (10, 0, 3)])
+def test_slice_bounds_cover_everything(lower, upper, slices):
+    from tessera.sources.tables import slice_bounds
+    bounds = slice_bounds(lower, upper, slices)
+    assert bounds[0][0] is None and bounds[-1][1] is None
+    assert 1 <= len(bounds) <= max(1, slices)
+    for (_, hi), (lo, _) in zip(bounds, bounds[1:]):
+        assert hi == lo

@@ -26,38 +26,43 @@ def _run_folders(spark: SparkSession, kind: str) -> tuple[str, str]:
 
 # ------------------------------------------------------------------ word topic
 
-def kafka_message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_message_tokens(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
     """Tokens of each unique message of the word topic, landed by a stream."""
     output, checkpoint = _run_folders(spark, "message-tokens")
-    tokens = windows.message_tokens(stream_table(spark, data_dir, "word_messages"))
+    tokens = windows.message_tokens(stream_table(spark, data_dir, "word_messages"), lateness)
     run_to_end(tokens, checkpoint, path=output)
     return spark.read.parquet(output).select("kafka_partition", "msg_offset", "ts", "word")
 
 
-def kafka_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word counts over 2-minute windows sliding every 10 seconds, by message time."""
+def kafka_window_counts(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
+    """Word counts over 2-minute windows sliding every 10 seconds, by message time.
+
+    Without ``lateness`` every message counts however late it arrives; with it,
+    state older than the latest message time minus ``lateness`` is evicted.
+    """
     output, checkpoint = _run_folders(spark, "window-counts")
-    windows.run_window_job(stream_table(spark, data_dir, "word_messages"), windows.pane_counts, output, checkpoint)
+    windows.run_window_job(stream_table(spark, data_dir, "word_messages"), windows.pane_counts, output, checkpoint,
+                           lateness)
     return windows.read_pane_windows(spark, output)
 
 
-def window_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_top_words(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
     """The three most frequent words of every sliding window."""
-    return windows.top_words(kafka_window_counts(spark, data_dir), 3)
+    return windows.top_words(kafka_window_counts(spark, data_dir, lateness), 3)
 
 
-def window_distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def window_distinct_words_approx(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
     """Estimated distinct words per sliding window from a HyperLogLog sketch."""
     output, checkpoint = _run_folders(spark, "window-distinct")
     windows.run_window_job(stream_table(spark, data_dir, "word_messages"), windows.window_distinct,
-                           output, checkpoint)
+                           output, checkpoint, lateness)
     return windows.read_window_distinct(spark, output)
 
 
-def kafka_ingest_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_ingest_dedup(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
     """The word topic landed once per message, restart-safe."""
     output, checkpoint = _run_folders(spark, "topic-landing")
-    windows.run_landing(stream_table(spark, data_dir, "word_messages"), output, checkpoint)
+    windows.run_landing(stream_table(spark, data_dir, "word_messages"), output, checkpoint, lateness)
     return spark.read.parquet(output).select("topic", "kafka_partition", "msg_offset", "msg_key", "value", "ts")
 
 

@@ -120,3 +120,9 @@ def test_window_counts_with_a_lateness_bound(spark, sf001):
     stream = stream_table(spark, sf001, "word_messages")
     windows.run_window_job(stream, windows.pane_counts, out + "/counts", out + "/ckpt", lateness="1 hour")
     assert_same_rows(windows.read_pane_windows(spark, out + "/counts"), duck(sf001), messages.WINDOW_COUNTS_SQL)
+
+
+def test_landing_with_a_lateness_bound(spark, sf001):
+    """With a one-hour bound, no redelivered copy in the recorded topic slips through."""
+    assert_same_rows(messages.kafka_ingest_dedup(spark, sf001, lateness="1 hour"), duck(sf001),
+                     messages.INGEST_DEDUP_SQL)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_dedup, sharding
+from tessera.llm import byte_bpe, exact_dedup, packing, sharding
+from tessera.llm.common import tokenizer_file
 from tessera.sources.tables import read_table
 
 
@@ -19,3 +20,19 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = sharding.shard_by_size(read_table(spark, data_dir, "documents"), shards=40)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                          F.lit(None).cast("int").alias("grown_shard"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents tokenized and packed into as few 1024-token sequences as best fit finds."""
+    docs = read_table(spark, data_dir, "documents")
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), capacity=1024, end_id=2)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Token counts and digests of every document's ids and of the bytes they decode to."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    tokens = byte_bpe.encode_texts(read_table(spark, data_dir, "documents"), ranks)
+    decimal = F.concat_ws(",", F.col("ids").cast("array<string>"))
+    return byte_bpe.decode_ids(tokens, ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(decimal, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

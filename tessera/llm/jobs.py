@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, exact_dedup, packing, sharding
+from tessera.llm import byte_bpe, exact_dedup, language_id, packing, sharding, simhash
 from tessera.llm.common import tokenizer_file
 from tessera.sources.tables import read_table
 
@@ -36,3 +36,17 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_bpe.decode_ids(tokens, ranks).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(decimal, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document; a third of the documents is never learned from."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(3)) == 1
+    langs, weights = language_id.learn_languages(docs, ~held_out)
+    return language_id.predict_languages(docs, langs, weights).select(
+        "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document and the near-duplicate group it belongs to."""
+    return simhash.near_copies(read_table(spark, data_dir, "documents"), words=3, distance=3)

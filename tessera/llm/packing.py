@@ -10,38 +10,64 @@ names its slot.
 
 from __future__ import annotations
 
+import json
 import os
 from bisect import bisect_left, insort
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
+from tessera.llm.byte_bpe import SPLIT
 from tessera.llm.common import id_and_text, id_out, numbered_in_groups, stored
-from tessera.llm.units import UnitMemo
 
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 FLUSH_BYTES = 8 << 20
 
 
-@lru_cache(maxsize=2)
-def _memo(tokenizer_json: str) -> UnitMemo:
-    """One tokenizer and memo for each worker process."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
-    from tokenizers import Tokenizer
+def byte_ranks(tokenizer: dict) -> dict[bytes, int] | None:
+    """The vocabulary as bytes by rank, if a tokenizer file describes plain byte-level BPE whose
+    merges come in the order of their ids; else None."""
+    split, model = tokenizer["pre_tokenizer"] or {}, tokenizer["model"]
+    plain = (model["type"] == "BPE" and not tokenizer["normalizer"] and split.get("type") == "ByteLevel"
+             and split.get("use_regex") and not split.get("add_prefix_space"))
+    if not plain:
+        return None
+    vocab = model["vocab"]
+    pairs = (m if isinstance(m, list) else m.split(" ") for m in model["merges"])
+    merged = [vocab["".join(pair)] for pair in pairs]
+    if merged != sorted(merged):
+        return None
+    # Visible Latin-1 characters stand for their own byte, those from 256 up for the other bytes in turn.
+    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [b for b in range(256) if b not in visible]
+    byte = {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    special = {t["content"] for t in tokenizer["added_tokens"]}
+    return {bytes(byte[c] for c in token): rank for token, rank in vocab.items() if token not in special}
 
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # the names of special tokens are ordinary text in a document
 
-    def encode(units: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
-                for e in tokenizer.encode_batch_fast(units, add_special_tokens=False)]
+@lru_cache(maxsize=2)
+def text_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """Function from a text to its packed 32-bit ids; built once for each worker process.
 
-    return UnitMemo(encode)
+    The names of special tokens are ordinary text in a document.  Byte-level
+    files run through their ranks, several times faster than and equal to the
+    general tokenizer that serves all other files.
+    """
+    ranks = byte_ranks(json.loads(tokenizer_json))
+    if ranks is not None:
+        encode = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        return lambda text: np.array(encode(text), "<u4").tobytes()
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a task per core
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+    return lambda text: np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_id: int = 2,
@@ -57,11 +83,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 1024, end_i
     end = np.array([end_id], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = _memo(tokenizer_json)
+        encode = text_encoder(tokenizer_json)
         for batch in batches:
             rows, held = [], 0
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = memo.packed_ids(text.as_py().decode("utf-8", "replace")) + end
+                ids = encode(text.as_py().decode("utf-8", "replace")) + end
                 total = len(ids) // 4
                 start, piece = 0, 0
                 stop = total % length or min(length, total)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark.sql import Column, DataFrame, Window
@@ -42,16 +41,17 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def numbered_in_groups(rows: DataFrame, group: str, order: list[str], name: str,
-                       rows_per_cell: int = 100_000) -> DataFrame:
-    """Number the rows of each group from 0 without gaps, whatever the group's size.
+                       rows_per_cell: int = 1_000) -> DataFrame:
+    """Number the rows of each of a few groups from 0 without gaps, whatever a group's size.
 
-    Rows of a group are dealt by a hash of ``order`` over so many cells that a
-    cell of even the largest group stays near ``rows_per_cell``; each cell is
-    numbered by itself and starts where the cells before it end.  ``rows``
-    should be a stored table, because it is read three times.
+    A group's rows are dealt by a hash of ``order`` over cells of about
+    ``rows_per_cell``; each cell is numbered by itself and starts where the
+    cells before it end.  ``rows`` should be a stored table, because it is read
+    three times; the number of groups must not grow with the data.
     """
-    cells = max(1, math.ceil(rows.count() / rows_per_cell))
-    dealt = rows.withColumn("_cell", F.pmod(F.xxhash64(*order), F.lit(cells)))
+    cells = F.ceil(F.count(F.lit(1)) / rows_per_cell).alias("_cells")
+    dealt = (rows.join(F.broadcast(rows.groupBy(group).agg(cells)), group)
+             .withColumn("_cell", F.pmod(F.xxhash64(*order), F.col("_cells"))).drop("_cells"))
     before = Window.partitionBy(group).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     starts = (dealt.groupBy(group, "_cell").agg(F.count(F.lit(1)).alias("_size"))
               .select(group, "_cell", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start")))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, exact_dedup, language_id, packing, sharding, simhash
+from tessera.llm import byte_bpe, exact_dedup, html_text, language_id, packing, sharding, simhash, top_k
 from tessera.llm.common import tokenizer_file
 from tessera.sources.tables import read_table
 
@@ -50,3 +50,14 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of every document and the near-duplicate group it belongs to."""
     return simhash.near_copies(read_table(spark, data_dir, "documents"), words=3, distance=3)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every crawled page, without the furniture around it."""
+    return html_text.extract_text(read_table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest vectors, by exact inner product, of every hundredth embedding."""
+    return top_k.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import byte_bpe, exact_dedup, html_text, language_id, packing, sharding, simhash, top_k
+from tessera.llm import (byte_bpe, exact_dedup, html_text, language_id, packing, sharding, simhash, suffix_model,
+                         top_k)
 from tessera.llm.common import tokenizer_file
 from tessera.sources.tables import read_table
 
@@ -61,3 +62,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest vectors, by exact inner product, of every hundredth embedding."""
     return top_k.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document; a seventh of the documents is never learned from."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    scored = suffix_model.score_texts(read_table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
+                         "score")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (byte_bpe, exact_dedup, html_text, language_id, packing, sharding, simhash, suffix_model,
-                         top_k)
+from tessera.llm import (byte_bpe, exact_dedup, html_text, language_id, packing, sharding, simhash, suffix_dedup,
+                         suffix_model, top_k)
 from tessera.llm.common import tokenizer_file
 from tessera.sources.tables import read_table
 
@@ -70,3 +70,10 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = suffix_model.score_texts(read_table(spark, data_dir, "documents"), ~held_out)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score",
                          "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats passages of earlier ones, and a digest of what is left."""
+    cut = suffix_dedup.cut_repeats(read_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

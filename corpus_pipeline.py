@@ -1,27 +1,61 @@
 """Prepare the documents table for training.
 
 ``STAGES`` lists the stages in order.  Each takes ``(spark, docs, data_dir)``
-and returns the documents it keeps (the last one: packed sequences); between
-stages the table is written to the shared checkpoint folder and read again, so
-a lost executor never reaches back beyond one stage.
+and returns the documents it keeps, with the columns it got; the last returns
+packed sequences.  Between stages the table is written to the shared checkpoint
+folder and read again, so a lost executor never reaches back beyond one stage.
+A document's id identifies it: rows that repeat an id stay or go together.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm import exact_dedup
-from tessera.llm.common import stored
+from tessera.llm import exact_dedup, language_id, packing, simhash, suffix_dedup
+from tessera.llm.common import stored, tokenizer_file
 from tessera.sources.tables import read_table
 
 
+def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents without a recognisable language: those with no text or no letter in it."""
+    langs, weights = language_id.learn_languages(docs, F.lit(True))
+    known = (language_id.predict_languages(docs, langs, weights).where(F.col("lang_pred") != language_id.UNKNOWN)
+             .select(F.col("doc_id").alias("_known_id")))
+    return docs.join(known, docs.doc_id.eqNullSafe(F.col("_known_id")), "left_semi")
+
+
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group that is equal up to white space."""
     return exact_dedup.keep_first_copies(docs)
 
 
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each near-duplicate group."""
+    return simhash.keep_one_of_each(docs, words=3, distance=3)
+
+
+def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut passages out of each text that an earlier document has; a character cut in half goes entirely."""
+    left = suffix_dedup.cut_repeats(docs).select(F.col("doc_id").alias("_cut_id"), "kept").dropDuplicates(["_cut_id"])
+    text = F.col("kept").cast("string")
+    whole = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit("")))
+    joined = docs.drop("text", "n_chars").join(left, docs.doc_id.eqNullSafe(F.col("_cut_id")))
+    return (joined.withColumn("text", whole).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+            .select(docs.columns))
+
+
+def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Tokenize what is left and pack it into 1024-token sequences."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), capacity=1024, end_id=2)
+
+
 STAGES = [
+    ("language ID", keep_known_languages),
     ("exact dedup", drop_copies),
+    ("near dedup", drop_near_copies),
+    ("passage dedup", drop_repeated_passages),
+    ("packing", pack),
 ]
 
 

@@ -31,13 +31,14 @@ from tessera.llm.common import id_and_text, id_out, stored
 SPAN, GRAM = 50, 20
 CHOICES = SPAN - GRAM + 1  # anchor positions in a string, and at most as many strings of one anchor: fits 32 bits
 AROUND = SPAN + CHOICES - 1
-CHUNK_BYTES, OWNER_BYTES = 4 << 20, 8 << 20
+CHUNK_BYTES, OWNER_BYTES = 2 << 20, 8 << 20
+TEXT_LEVEL = 7  # texts are stored once and shuffled twice
 BATCH = 1 << 16
 PLACE_BITS = np.uint64(31)
 
 
-def _pack(values: np.ndarray | bytes) -> bytes:
-    return zstandard.compress(values if isinstance(values, bytes) else np.ascontiguousarray(values).tobytes(), 1)
+def _pack(values: np.ndarray | bytes, level: int = 3) -> bytes:
+    return zstandard.compress(values if isinstance(values, bytes) else np.ascontiguousarray(values).tobytes(), level)
 
 
 def _unpack(packed: bytes, dtype: str = "u1") -> np.ndarray:
@@ -137,7 +138,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def as_batch() -> pa.RecordBatch:
         lengths = np.array([len(t) for t in texts], np.int64)
-        columns = ([number], [np.array(ids, np.int64).tobytes()], [lengths.tobytes()], [_pack(b"".join(texts))])
+        columns = ([number], [np.array(ids, np.int64).tobytes()], [lengths.tobytes()], [_pack(b"".join(texts), TEXT_LEVEL)])
         return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["chunk", "ids", "lengths", "data"])
 
     for batch in batches:
@@ -227,10 +228,10 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                 reps = reps[order]
                 number = np.empty(len(rep), np.int32)
                 number[reps] = np.arange(len(reps))
-                rows = [(chunk, -1, _pack(first.astype("<i4")), _pack(count.astype(np.uint8)),
+                rows = [(chunk, -1, _pack(np.diff(first, prepend=0).astype("<i4")), _pack(count.astype(np.uint8)),
                          _pack(number[rep]), _pack(later))]
                 for owner, own in zip(present.tolist(), np.split(reps, start[1:])):
-                    rows.append((chunk, owner, _pack(docs_of[own]), _pack(hashes[own]), _pack(around[own]), b""))
+                    rows.append((chunk, owner, _pack(docs_of[own]), _pack((hashes[own] >> np.uint64(32)).astype("<u4")), _pack(around[own]), b""))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
                                                  names=["chunk", "owner", "a", "b", "c", "d"])
 
@@ -242,7 +243,7 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         """Which strings of each surrounding begin in an earlier document too, as one bit for each."""
         docs_of = [_unpack(x, "<i8") for x in table["a"].to_pylist()]
         ends, docs_of = np.cumsum([len(x) for x in docs_of])[:-1], np.concatenate(docs_of)
-        hashes = np.concatenate([_unpack(x, "<u8") for x in table["b"].to_pylist()])
+        hashes = np.concatenate([_unpack(x, "<u4") for x in table["b"].to_pylist()])
         around = np.concatenate([_unpack(x, f"S{AROUND + 1}") for x in table["c"].to_pylist()])
         rep, later = _same_around(around, docs_of)
         reps = np.unique(rep)
@@ -273,7 +274,7 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                 own = np.where(_unpack(later, "?"), (1 << CHOICES) - 1, of_rep[_unpack(number, "<i4")])
                 entry, offset = np.nonzero((own[:, None] >> np.arange(CHOICES) & 1).astype(bool)
                                            & (np.arange(CHOICES) < _unpack(count)[:, None]))
-                at = _unpack(first, "<i4")[entry].astype(np.int64) + offset
+                at = np.cumsum(_unpack(first, "<i4"), dtype=np.int64)[entry] + offset
                 step = np.bincount(at, minlength=len(text) + 1) - np.bincount(at + SPAN, minlength=len(text) + 1)
                 gone = np.cumsum(step)[:-1] > 0
                 rows, start = [], 0

@@ -30,6 +30,7 @@ from tessera.llm.common import id_and_text, id_out, stored
 
 WORDS_AT_ONCE = 300_000
 SYMBOLS_AT_ONCE = 1 << 20
+ROWS_AT_ONCE = 50_000
 DISCOUNT = 0.6
 RARE, START, END, FIRST_WORD = 0, 1, 2, 3  # symbols; 16 bits each
 BITS = np.uint64(16)
@@ -161,8 +162,8 @@ def grow_tree(sequences: DataFrame, alphabet: int, depth: int = 3, least_share:
     return tree
 
 
-def score_texts(docs: DataFrame, learned: Column, frequent_share: float = 1e-4, depth: int = 3,
-                id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def score_texts(docs: DataFrame, learned: Column, symbol_share: float = 1e-4, known_share: float = 1e-6,
+                depth: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every whole text; the model learns from the rows for which ``learned`` (on ``doc_id``) holds.
 
     Tokens are runs of characters other than ASCII white space, A-Z in lower
@@ -189,41 +190,46 @@ def score_texts(docs: DataFrame, learned: Column, frequent_share: float = 1e-4,
                   .otherwise(DISCOUNT * (distinct + 1)) / everything)
     end_score = math.log10(max(learned_ends, DISCOUNT) / everything)
 
-    # At most 1 / frequent_share words reach this share, so they fit every task.
-    often = F.col("n") >= max(2.0, frequent_share * all_tokens)
-    rated = words.select("word", "n_learned", own.alias("score"), often.alias("often"))
-    common = rated.where("often").orderBy("word").toArrow().to_pydict()
-    alphabet = {word: i for i, word in enumerate(common["word"], FIRST_WORD)}
-    known = spark.sparkContext.broadcast((alphabet, [0.0] * FIRST_WORD + [math.log10(n + 1) for n in common["n_learned"]],
-                                          [0] * FIRST_WORD + [int(n > 0) for n in common["n_learned"]],
-                                          [0.0] * FIRST_WORD + common["score"]))
+    # At most 1 / known_share words reach that share, so they fit every task; the most frequent come first.
+    often = F.col("n") >= max(2.0, known_share * all_tokens)
+    rated = words.select("word", "n", "n_learned", own.alias("score"), often.alias("often"))
+    common = rated.where("often").orderBy(F.desc("n"), "word").toArrow().to_pydict()
+    alphabet = FIRST_WORD + sum(n >= symbol_share * all_tokens for n in common["n"])
+    seen = np.array([0] * FIRST_WORD + common["n_learned"])
+    known = spark.sparkContext.broadcast(({word: i for i, word in enumerate(common["word"], FIRST_WORD)},
+                                          np.log10(seen + 1.0), seen > 0, np.array([0.0] * FIRST_WORD + common["score"])))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with its symbols and the sums of its common words, and one for each rare word in it."""
-        symbol_of, *values = known.value
-        base_of, known_of, score_of = map(np.array, values)
+        """A row for each text with its symbols and the sums of its known words, and one for each other word in it."""
+        place_of, base_of, known_of, score_of = known.value
+        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.float64(), pa.int64(), pa.float64())
+
+        def as_batch(rows: list) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
+                                              names=["doc_id", "word", "times", "symbols", "base", "known", "score"])
+
+        rows: list[tuple] = []
         for batch in batches:
-            columns: list[list] = [[] for _ in range(7)]
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = text.as_py().lower().split()
-                symbols = np.array([symbol_of.get(w, RARE) for w in found] + [END], np.uint16)
-                for word, n in Counter(w for w, s in zip(found, symbols.tolist()) if not s).items():
-                    for column, value in zip(columns, (doc_id, word, n, None, 0.0, 0, 0.0)):
-                        column.append(value)
-                row = (doc_id, None, len(symbols), symbols.astype("<u2").tobytes(), base_of[symbols].sum(),
-                       known_of[symbols].sum(), score_of[symbols].sum())
-                for column, value in zip(columns, row):
-                    column.append(value)
-            kinds = (pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.float64(), pa.int64(), pa.float64())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)],
-                names=["doc_id", "word", "times", "symbols", "base", "known", "score"])
+                places = [place_of.get(w, RARE) for w in found]
+                rows += [(doc_id, w, n, None, 0.0, 0, 0.0)
+                         for w, n in Counter(w for w, p in zip(found, places) if not p).items()]
+                own = np.array([*places, END])
+                symbols = np.where(own < alphabet, own, RARE).astype("<u2")
+                rows.append((doc_id, None, len(own), symbols.tobytes(), float(base_of[own].sum()),
+                             int(known_of[own].sum()), float(score_of[own].sum())))
+                if len(rows) > ROWS_AT_ONCE:
+                    yield as_batch(rows)
+                    rows = []
+        if rows:
+            yield as_batch(rows)
 
     parts = stored(texts.mapInArrow(spell, "doc_id long, word binary, times long, symbols binary, base double, "
                                            "known long, score double"), "text-symbols")
     sequences = parts.where("word is null")
     tree = spark.sparkContext.broadcast(
-        grow_tree(sequences.where(learned).select("symbols"), len(alphabet) + FIRST_WORD, depth))
+        grow_tree(sequences.where(learned).select("symbols"), alphabet, depth))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -79,14 +79,22 @@ class ByteBpe:
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self.ranks, self.whole, self.split = ranks, PerfectHash(ranks), regex.compile(pattern)
-        self.memo = UnitMemo(lambda units: [np.array(self.encode(u), "<u4").tobytes() for u in units])
+        self.memo = UnitMemo(lambda units: [np.array(self.encode(u), "<u4").tobytes() for u in units], 1_000_000)
+        self.merged: dict[str, list[int]] = {}  # a word comes with and without a comma after it
 
     def encode(self, text: str) -> list[int]:
         ids = []
         for token in self.split.findall(text):
-            piece = token.encode()
-            rank = self.whole.get(piece)
-            ids += self.merge(piece) if rank is None else [rank]
+            known = self.merged.get(token)
+            if known is None:
+                piece = token.encode()
+                rank = self.whole.get(piece)
+                known = self.merge(piece) if rank is None else [rank]
+                if len(self.merged) > 400_000:
+                    self.merged.clear()
+                if len(piece) < 64:
+                    self.merged[token] = known
+            ids += known
         return ids
 
     def merge(self, piece: bytes) -> list[int]:

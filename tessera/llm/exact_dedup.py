@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from tessera.llm.common import id_and_text, id_out, stored
 
 ENTRY = "row long, leader long, doc_id long, key long, copies long, sha binary, text binary"
+ROWS_AT_ONCE = 2_000
 LINK = "leader long, keep_row long, keep_id long, group_size long"
 
 
@@ -35,9 +36,9 @@ def squeeze(text: bytes) -> bytes:
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One entry per row; only the leader of a batch's equal texts carries the text."""
+    """One entry per row; of equal texts among some rows only the leader carries the text."""
     row = TaskContext.get().partitionId() << 33
-    for batch in batches:
+    for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
         ids = batch.column(0).to_pylist()
         texts = [squeeze(x) for x in batch.column(1).to_pylist()]
         groups: dict[bytes, list[int]] = {}

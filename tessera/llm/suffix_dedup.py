@@ -31,7 +31,7 @@ from tessera.llm.common import id_and_text, id_out, stored
 SPAN, GRAM = 50, 20
 CHOICES = SPAN - GRAM + 1  # anchor positions in a string, and at most as many strings of one anchor: fits 32 bits
 AROUND = SPAN + CHOICES - 1
-CHUNK_BYTES, OWNER_BYTES = 2 << 20, 8 << 20
+CHUNK_BYTES, OWNER_BYTES = 3 << 19, 8 << 20
 TEXT_LEVEL = 7  # texts are stored once and shuffled twice
 BATCH = 1 << 16
 PLACE_BITS = np.uint64(31)

@@ -54,23 +54,33 @@ def _fail(what: str, shown: Column) -> Column:
     return F.raise_error(F.concat(F.lit(f"{what}: "), F.coalesce(shown.cast("string"), F.lit("<missing>"))))
 
 
+def is_integer(value: Column, kind: str = "bigint") -> Column:
+    """True for a decimal integer (optional sign, no blanks) that fits ``kind``; never null."""
+    return F.coalesce(value.rlike(r"\A[+-]?[0-9]+\z") & value.try_cast(kind).isNotNull(), F.lit(False))
+
+
+def is_finite_number(value: Column) -> Column:
+    """True for a finite double after JVM trimming; never null."""
+    parsed = jvm_trim(value).try_cast("double")
+    return F.coalesce(~F.isnan(parsed) & (F.abs(parsed) < float("inf")), F.lit(False))
+
+
 def strict_long(value: Column, context: Column | None = None, what: str = "not a 64-bit integer") -> Column:
     """Parse a decimal integer (optional sign, no blanks) or fail the job."""
-    ok = value.rlike(r"\A[+-]?[0-9]+\z") & value.try_cast("bigint").isNotNull()
-    return F.when(ok, value.cast("bigint")).otherwise(_fail(what, context if context is not None else value))
+    return F.when(is_integer(value), value.try_cast("bigint")).otherwise(
+        _fail(what, context if context is not None else value))
 
 
 def strict_int(value: Column, context: Column | None = None, what: str = "not a 32-bit integer") -> Column:
     """Parse a 32-bit decimal integer (optional sign, no blanks) or fail."""
-    ok = value.rlike(r"\A[+-]?[0-9]+\z") & value.try_cast("int").isNotNull()
-    return F.when(ok, value.cast("int")).otherwise(_fail(what, context if context is not None else value))
+    return F.when(is_integer(value, "int"), value.try_cast("int")).otherwise(
+        _fail(what, context if context is not None else value))
 
 
 def strict_double(value: Column, context: Column | None = None, what: str = "not a number") -> Column:
-    """Parse a double after JVM trimming, or fail the job."""
-    trimmed = jvm_trim(value)
-    parsed = trimmed.try_cast("double")
-    return F.when(parsed.isNotNull(), parsed).otherwise(_fail(what, context if context is not None else value))
+    """Parse a finite double after JVM trimming, or fail the job."""
+    return F.when(is_finite_number(value), jvm_trim(value).try_cast("double")).otherwise(
+        _fail(what, context if context is not None else value))
 
 
 # Anchored pattern of an unsigned decimal such as 5, 5.1, .5 or 5. -- the

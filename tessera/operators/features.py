@@ -99,11 +99,16 @@ def chi_square_by_slot(df: DataFrame, features: str = "features", label: str = "
 
 def chi_square_p_value(statistic: float, dof: int) -> float:
     """Upper tail of the chi-square distribution: Q(dof / 2, statistic / 2)."""
+    return math.exp(chi_square_log_p_value(statistic, dof))
+
+
+def chi_square_log_p_value(statistic: float, dof: int) -> float:
+    """Natural logarithm of the upper tail, which still tells large statistics apart."""
     if dof <= 0:
-        return 1.0
+        return 0.0
     a, x = dof / 2.0, max(statistic, 0.0) / 2.0
     if x == 0.0:
-        return 1.0
+        return 0.0
     log_front = a * math.log(x) - x - math.lgamma(a)
     if x < a + 1.0:
         # Series for the lower tail P(a, x), then Q = 1 - P.
@@ -113,7 +118,7 @@ def chi_square_p_value(statistic: float, dof: int) -> float:
             k += 1.0
             term *= x / k
             total += term
-        return max(0.0, 1.0 - math.exp(log_front) * total)
+        return math.log(max(5e-324, 1.0 - math.exp(log_front) * total))
     # Continued fraction for the upper tail Q(a, x) (modified Lentz).
     tiny = 1e-300
     b = x + 1.0 - a
@@ -132,4 +137,4 @@ def chi_square_p_value(statistic: float, dof: int) -> float:
         h *= step
         if abs(step - 1.0) < 1e-16:
             break
-    return math.exp(log_front) * h
+    return log_front + math.log(h)

@@ -61,7 +61,7 @@ def triplets(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 def subgraph(vertices: DataFrame, edges: DataFrame, keep) -> tuple[DataFrame, DataFrame]:
     """Keep vertices matching ``keep`` and the edges whose two ends are kept."""
     kept = vertices.where(keep)
-    kept_ids = kept.select("id").distinct()
+    kept_ids = kept.select("id")
     kept_edges = (edges.join(kept_ids.withColumnRenamed("id", "src"), "src", "left_semi")
                   .join(kept_ids.withColumnRenamed("id", "dst"), "dst", "left_semi"))
     return kept, kept_edges.select(*edges.columns)

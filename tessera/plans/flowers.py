@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StructField, StructType
 
-from tessera.functions.text import jvm_split, numeric_tokens
+from tessera.functions.text import numeric_tokens
 from tessera.operators.features import (
     TEST,
     chi_square_by_slot,
-    chi_square_p_value,
+    chi_square_log_p_value,
     TRAIN,
     as_array,
     keyed_split,
@@ -75,7 +75,7 @@ def flower_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def flower_numeric_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vectors of every numeric-looking field; all vectors must have one length."""
     lines = read_table(spark, data_dir, "flower_lines")
-    vectors = lines.select(numeric_tokens(jvm_split("line", ",")).alias("features"))
+    vectors = lines.select(numeric_tokens(F.split("line", ",", -1)).alias("features"))
     return require_equal_lengths(vectors, "features")
 
 
@@ -117,12 +117,14 @@ def flower_split(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFr
 def select_slots_by_chi_square(rows: DataFrame, k: int = 1) -> tuple[list[int], list[tuple]]:
     """The ``k`` slots with the lowest chi-square p-value against the label.
 
+    P-values are compared as logarithms, because small ones round to zero.
+
     Statistics are computed by distributed aggregation; only one row per slot
     reaches the driver, where the p-values are evaluated.  Ties go to the
     lower slot.
     """
     stats = chi_square_by_slot(rows, "features", "label").collect()
-    scored = sorted((chi_square_p_value(r.statistic, r.dof), r.slot, r.statistic, r.dof) for r in stats)
+    scored = sorted((chi_square_log_p_value(r.statistic, r.dof), r.slot, r.statistic, r.dof) for r in stats)
     return sorted(slot for _, slot, _, _ in scored[:k]), scored
 
 
@@ -184,7 +186,7 @@ def fit_logistic_multinomial(rows: DataFrame, seed: int = SEED) -> Fitted:
     spark = rows.sparkSession
     split = split_rows(with_vector(rows), seed).cache()
     train, test = split.where(F.col("part_name") == TRAIN), split.where(F.col("part_name") == TEST)
-    indexer = label_indexer(train)
+    indexer = label_indexer(rows)
     learner = LogisticRegression(featuresCol="vec", labelCol="label_index", maxIter=10,
                                  regParam=0.3, elasticNetParam=0.8, family="multinomial")
     model = learner.fit(indexer.transform(train))
@@ -229,7 +231,7 @@ def fit_tree_regressor(rows: DataFrame, seed: int = SEED) -> Fitted:
     """Variance regression tree (depth 5, 32 bins) on the label index."""
     split = split_rows(with_vector(rows), seed).cache()
     train, test = split.where(F.col("part_name") == TRAIN), split.where(F.col("part_name") == TEST)
-    indexer = label_indexer(train)
+    indexer = label_indexer(rows)
     learner = DecisionTreeRegressor(featuresCol="vec", labelCol="label_index", impurity="variance",
                                     maxDepth=5, maxBins=32, seed=seed)
     model = learner.fit(indexer.transform(train))

@@ -69,7 +69,7 @@ def kafka_ingest_dedup(spark: SparkSession, data_dir: str, lateness: str | None
 def total_message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total number of space-separated tokens over unique messages (null without messages)."""
     unique = read_table(spark, data_dir, "word_messages").dropDuplicates(windows.MESSAGE_KEY)
-    return unique.agg(F.sum(F.coalesce(F.size(jvm_split("value", " ")), F.lit(0))).cast("bigint").alias("tokens"))
+    return unique.agg(F.sum(F.when(F.col("value").isNull(), 0).otherwise(F.size(jvm_split("value", " ")))).cast("bigint").alias("tokens"))
 
 
 # ------------------------------------------------------------------ watched folder and socket
@@ -95,13 +95,14 @@ def socket_batch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return batches.read_batch_counts(spark, output)
 
 
-def publish_socket_lines(spark: SparkSession, data_dir: str, brokers: str | None = None,
-                         topic: str | None = None) -> DataFrame:
-    """Socket lines as keyless text messages, published when brokers and topic are given."""
-    messages = as_messages(read_table(spark, data_dir, "socket_lines"), "line")
-    if brokers and topic:
-        publish(messages, brokers, topic)
-    return messages
+def socket_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Socket lines as keyless text messages, ready to publish."""
+    return as_messages(read_table(spark, data_dir, "socket_lines"), "line")
+
+
+def publish_socket_lines(spark: SparkSession, data_dir: str, brokers: str, topic: str) -> None:
+    """Write the socket lines to a topic, one keyless message per line."""
+    publish(socket_messages(spark, data_dir), brokers, topic)
 
 
 # ------------------------------------------------------------------ reference SQL (DuckDB)

@@ -63,7 +63,8 @@ def fit_word2vec(rows: DataFrame, size: int = 3, partitions: int | None = None):
 
 def snippet_word2vec(spark: SparkSession, data_dir: str, size: int = 3, partitions: int | None = None) -> DataFrame:
     """Three-dimensional word vectors; each snippet is the mean of its words' vectors."""
-    rows = snippet_token_rows(spark, data_dir).where(F.col("tokens").isNotNull())
+    no_words = F.array().cast("array<string>")  # a snippet without text gets the zero vector
+    rows = snippet_token_rows(spark, data_dir).withColumn("tokens", F.coalesce("tokens", no_words))
     return fit_word2vec(rows, size, partitions)[1]
 
 

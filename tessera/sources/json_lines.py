@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
@@ -25,17 +25,15 @@ def _as_reader_types(ddl: str) -> str:
     return re.sub(r"\bVARIANT\b", "STRING", ddl)
 
 
-def infer_schema(lines: DataFrame, column: str = "line", sample_fraction: float | None = None,
-                 seed: int = 17) -> StructType:
-    """The union of all fields seen, sorted by name, as the JSON reader infers it.
+def is_json_object(column: str) -> Column:
+    """True if the whole line is one JSON object: in brackets it makes an array of a single element."""
+    whole = F.json_array_length(F.concat(F.lit("["), F.col(column), F.lit("]"))) == 1
+    return F.coalesce(F.col(column).rlike(r"\A\s*\{") & whole, F.lit(False))
 
-    By default every line is seen.  On very large inputs ``sample_fraction``
-    infers from a seeded sample instead; a field present only in unsampled
-    lines is then missing from the schema and its values are not returned, so
-    pass a known schema where that matters.
-    """
-    if sample_fraction is not None and 0 < sample_fraction < 1:
-        lines = lines.sample(fraction=sample_fraction, seed=seed)
+
+def infer_schema(lines: DataFrame, column: str = "line") -> StructType:
+    """The union of all fields seen in lines that hold an object, sorted by name."""
+    lines = lines.where(is_json_object(column))
     ddl = lines.select(F.schema_of_variant_agg(F.try_parse_json(column))).first()[0]
     if not ddl or not ddl.startswith("OBJECT<") or ddl == "OBJECT<>":
         return StructType([])
@@ -50,4 +48,7 @@ def parse_json_lines(lines: DataFrame, column: str = "line", schema: StructType
     fields = [f for f in schema.fields if f.name != corrupt_column]
     full = StructType(sorted([StructField(corrupt_column, StringType(), True), *fields], key=lambda f: f.name))
     parsed = F.from_json(F.col(column), full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt_column})
-    return lines.select(parsed.alias("_r")).select("_r.*")
+    rows = lines.select(parsed.alias("_r"), is_json_object(column).alias("_good"), F.col(column).alias("_line"))
+    return rows.select(*[
+        F.when(F.col("_good"), F.col("_r")[f.name]).otherwise(
+            F.col("_line") if f.name == corrupt_column else F.lit(None)).alias(f.name) for f in full.fields])

@@ -7,22 +7,25 @@ lines fail the job with the line in the message; nothing is dropped quietly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions.text import is_finite_number, is_integer, jvm_split, jvm_trim, token_at
 
-def _line():
+
+def _line() -> Column:
     return F.col("line")
 
-from tessera.functions.text import (
-    jvm_split,
-    jvm_trim,
-    strict_double,
-    strict_int,
-    strict_long,
-    token_at,
-)
 
+def _well_formed(lines: DataFrame, ok: Column, what: str, skipped: Column | None = None) -> DataFrame:
+    """Lines that are ``ok``; any other fails the job, except ``skipped`` ones, which are left out.
+
+    The check is part of the row filter, so it also runs when a query reads
+    only some of the parsed columns, or none.
+    """
+    bad = F.raise_error(F.concat(F.lit(f"malformed {what} line: "), F.coalesce(_line(), F.lit("<missing>"))))
+    checked = F.when(ok, F.lit(True)).otherwise(bad.cast("boolean"))
+    return lines.where(checked if skipped is None else F.when(skipped, F.lit(False)).otherwise(checked))
 
 
 def edge_list(lines: DataFrame) -> DataFrame:
@@ -33,12 +36,11 @@ def edge_list(lines: DataFrame) -> DataFrame:
     fields are ignored.  Duplicate edges and self-loops are kept.  A short line,
     a line with a leading blank or a non-integer endpoint fails the job.
     """
-    data = lines.where((F.length(_line()) > 0) & (F.substring(_line(), 1, 1) != "#"))
     fields = F.split(_line(), r"\s+")
-    return data.select(
-        strict_long(token_at(fields, 0), _line(), "malformed edge line").alias("src"),
-        strict_long(token_at(fields, 1), _line(), "malformed edge line").alias("dst"),
-    )
+    src, dst = token_at(fields, 0), token_at(fields, 1)
+    skipped = (F.length(_line()) == 0) | _line().startswith("#")
+    return _well_formed(lines, is_integer(src) & is_integer(dst), "edge", skipped).select(
+        src.try_cast("bigint").alias("src"), dst.try_cast("bigint").alias("dst"))
 
 
 def id_names(lines: DataFrame) -> DataFrame:
@@ -48,12 +50,9 @@ def id_names(lines: DataFrame) -> DataFrame:
     with fewer than two fields or a non-integer id fails the job.
     """
     fields = jvm_split(_line(), ",")
-    name = token_at(fields, 1)
-    return lines.select(
-        strict_long(token_at(fields, 0), _line(), "malformed user line").alias("id"),
-        F.when(name.isNotNull(), name).otherwise(
-            F.raise_error(F.concat(F.lit("malformed user line: "), _line()))).cast("string").alias("username"),
-    )
+    key, name = token_at(fields, 0), token_at(fields, 1)
+    return _well_formed(lines, is_integer(key) & name.isNotNull(), "user").select(
+        key.try_cast("bigint").alias("id"), name.alias("username"))
 
 
 def name_age(lines: DataFrame) -> DataFrame:
@@ -63,38 +62,30 @@ def name_age(lines: DataFrame) -> DataFrame:
     as an integer.  Short lines and non-integer ages fail the job.
     """
     fields = jvm_split(_line(), ",")
-    name = token_at(fields, 0)
     age = jvm_trim(token_at(fields, 1))
-    return lines.select(
-        name.alias("name"),
-        strict_int(age, _line(), "malformed roster line").cast("bigint").alias("age"),
-    )
+    return _well_formed(lines, is_integer(age, "int"), "roster").select(
+        token_at(fields, 0).alias("name"), age.try_cast("int").cast("bigint").alias("age"))
 
 
 def student_rows(lines: DataFrame) -> DataFrame:
     """Parse ``ID NAME GENDER AGE[ extra]`` lines under the student schema."""
     fields = jvm_split(_line(), " ")
-
-    def required(i: int):
-        value = token_at(fields, i)
-        return F.when(value.isNotNull(), value).otherwise(
-            F.raise_error(F.concat(F.lit("malformed student line: "), _line()))).cast("string")
-
-    return lines.select(
-        strict_long(token_at(fields, 0), _line(), "malformed student line").alias("id"),
-        jvm_trim(required(1)).alias("name"),
-        jvm_trim(required(2)).alias("gender"),
-        strict_int(token_at(fields, 3), _line(), "malformed student line").alias("age"),
-    )
+    key, name, gender, age = (token_at(fields, i) for i in range(4))
+    ok = is_integer(key) & name.isNotNull() & gender.isNotNull() & is_integer(age, "int")
+    return _well_formed(lines, ok, "student").select(
+        key.try_cast("bigint").alias("id"), jvm_trim(name).alias("name"), jvm_trim(gender).alias("gender"),
+        age.try_cast("int").alias("age"))
 
 
 def measurements_with_class(lines: DataFrame, measures: int = 4) -> DataFrame:
-    """Parse ``m1,...,mN,CLASS`` lines into ``(features array<double>, label)``."""
-    fields = jvm_split(_line(), ",")
-    label = token_at(fields, measures)
-    return lines.select(
-        F.array(*[strict_double(token_at(fields, i), _line(), "malformed measurement line")
-                  for i in range(measures)]).alias("features"),
-        F.when(label.isNotNull(), label).otherwise(
-            F.raise_error(F.concat(F.lit("malformed measurement line: "), _line()))).cast("string").alias("label"),
-    )
+    """Parse ``m1,...,mN,CLASS`` lines into ``(features array<double>, label)``.
+
+    A field ends at every comma, so the class may be empty but not missing.
+    """
+    fields = F.split(_line(), ",", -1)
+    values, label = [token_at(fields, i) for i in range(measures)], token_at(fields, measures)
+    ok = label.isNotNull()
+    for value in values:
+        ok = ok & is_finite_number(value)
+    return _well_formed(lines, ok, "measurement").select(
+        F.array(*[jvm_trim(v).try_cast("double") for v in values]).alias("features"), label.alias("label"))

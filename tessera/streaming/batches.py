@@ -40,7 +40,7 @@ def run_batch_counts(stream: DataFrame, time_col: str, text_col: str, delimiter:
 
 def read_batch_counts(spark: SparkSession, output: str) -> DataFrame:
     """Final per-batch counts: partial rows of one batch interval are added up."""
-    parts = spark.read.parquet(output)
+    parts = spark.read.schema("batch_start timestamp, word string, count long").parquet(output)
     return parts.groupBy("batch_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
 
 

@@ -21,7 +21,7 @@ CASES = [
     (messages.kafka_ingest_dedup, messages.INGEST_DEDUP_SQL),
     (messages.file_stream_batch_counts, messages.FILE_BATCH_COUNTS_SQL),
     (messages.socket_batch_counts, messages.SOCKET_BATCH_COUNTS_SQL),
-    (messages.publish_socket_lines, messages.PUBLISH_SQL),
+    (messages.socket_messages, messages.PUBLISH_SQL),
 ]
 
 

@@ -9,9 +9,9 @@ bytes, lowest rank first.
 from __future__ import annotations
 
 import base64
-import heapq
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -38,7 +38,7 @@ class PerfectHash:
 
     def __init__(self, keys: dict[bytes, int]):
         self.size = n = len(keys)
-        self.buckets = n // 3 + 1
+        self.buckets = n // 2 + 1  # many single-key buckets, which fill the last free slots at once
         self.step, self.shift = [0] * self.buckets, [0] * self.buckets
         self.slots: list[tuple[bytes, int] | None] = [None] * n
         by_bucket: dict[int, list[tuple[int, int, bytes]]] = {}
@@ -75,60 +75,80 @@ class PerfectHash:
 
 
 class ByteBpe:
-    """Encoder and decoder for one set of ranks."""
+    """Encoder for one set of ranks; ids come packed as little-endian unsigned 32-bit numbers."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self.ranks, self.whole, self.split = ranks, PerfectHash(ranks), regex.compile(pattern)
-        self.memo = UnitMemo(lambda units: [np.array(self.encode(u), "<u4").tobytes() for u in units], 1_000_000)
-        self.merged: dict[str, list[int]] = {}  # a word comes with and without a comma after it
-
-    def encode(self, text: str) -> list[int]:
-        ids = []
-        for token in self.split.findall(text):
-            known = self.merged.get(token)
-            if known is None:
-                piece = token.encode()
-                rank = self.whole.get(piece)
-                known = self.merge(piece) if rank is None else [rank]
-                if len(self.merged) > 400_000:
-                    self.merged.clear()
-                if len(piece) < 64:
-                    self.merged[token] = known
-            ids += known
+        self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
+        self.memo = UnitMemo(lambda units: list(map(self.encode, units)), 1_000_000)
+        self.known: dict[str, bytes] = {}  # a word comes with and without a comma after it
+
+    def encode(self, text: str) -> bytes:
+        tokens = self.split.findall(text)
+        found = list(map(self.known.get, tokens))
+        if None in found:
+            found = [self.look_up(token) if ids is None else ids for token, ids in zip(tokens, found)]
+        return b"".join(found)
+
+    def look_up(self, token: str) -> bytes:
+        """Ids of a pre-token: its own if it is in the vocabulary, else those of its merged parts."""
+        piece = token.encode()
+        rank = self.whole.get(piece)
+        ids = self.merge(piece) if rank is None else rank.to_bytes(4, "little")
+        if len(self.known) > 400_000:
+            self.known.clear()
+        if len(piece) < 64:
+            self.known[token] = ids
         return ids
 
-    def merge(self, piece: bytes) -> list[int]:
-        """Join neighbouring parts, lowest rank first and leftmost among equals, until no pair is a token."""
+    def merge(self, piece: bytes) -> bytes:
+        """Join neighbouring parts, lowest rank first and leftmost among equals, until no pair is a token.
+
+        A heap entry is one number: the pair's rank, where it starts and where it ends.
+        """
         get, size = self.ranks.get, len(piece)
+        bits = size.bit_length()
+        mask, high = (1 << bits) - 1, 2 * bits
         after, before = list(range(1, size + 2)), list(range(-1, size + 1))
-        heap = [(rank, i, i + 2) for i in range(size - 1) if (rank := get(piece[i:i + 2])) is not None]
-        heapq.heapify(heap)
-        alive = bytearray(b"\1") * size
+        heap = [rank << high | i << bits | i + 2 for i in range(size - 1)
+                if (rank := get(piece[i:i + 2])) is not None]
+        heapify(heap)
         while heap:
-            _, i, end = heapq.heappop(heap)
-            middle = after[i]
-            if not alive[i] or middle >= size or after[middle] != end:
+            entry = heappop(heap)
+            i, end = entry >> bits & mask, entry & mask
+            middle = after[i]  # 0 once the part has been joined to the one before it
+            if not middle or middle >= size or after[middle] != end:
                 continue  # one of the two parts has grown meanwhile
-            alive[middle] = 0
-            after[i] = end
+            after[middle], after[i] = 0, end
             if end < size:
                 before[end] = i
                 if (rank := get(piece[i:after[end]])) is not None:
-                    heapq.heappush(heap, (rank, i, after[end]))
+                    heappush(heap, rank << high | i << bits | after[end])
             if i and (rank := get(piece[before[i]:end])) is not None:
-                heapq.heappush(heap, (rank, before[i], end))
+                heappush(heap, rank << high | before[i] << bits | end)
         ids, i = [], 0
         while i < size:
-            ids.append(self.ranks[piece[i:after[i]]])
+            ids.append(self.packed[piece[i:after[i]]])
             i = after[i]
-        return ids
+        return b"".join(ids)
+
+
+def _ranks(rank_lines: bytes) -> dict[bytes, int]:
+    """Tokens and ranks of a file with a base64 token and its rank on each line."""
+    pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
+    return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
 @lru_cache(maxsize=2)
 def _coder(rank_lines: bytes, pattern: str) -> ByteBpe:
-    """One coder for each worker process; ``rank_lines`` has a base64 token and its rank on each line."""
-    pairs = (line.split() for line in rank_lines.splitlines() if line.strip())
-    return ByteBpe({base64.b64decode(token): int(rank) for token, rank in pairs}, pattern)
+    """One encoder for each worker process."""
+    return ByteBpe(_ranks(rank_lines), pattern)
+
+
+@lru_cache(maxsize=2)
+def _tokens(rank_lines: bytes) -> dict[int, bytes]:
+    """The bytes of each rank, once for each worker process."""
+    return {rank: token for token, rank in _ranks(rank_lines).items()}
 
 
 def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT, id_column: str = "doc_id",
@@ -163,7 +183,7 @@ def decode_ids(tokens: DataFrame, ranks_path: str, ids_column: str = "ids", name
     out = StructType([*tokens.schema.fields]).add(name, "binary")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token = {rank: piece for piece, rank in _coder(rank_lines, SPLIT).ranks.items()}.__getitem__
+        token = _tokens(rank_lines).__getitem__
         for batch in batches:
             texts = [b"".join(map(token, row.values.to_numpy().tolist())) if row.is_valid else b""
                      for row in batch.column(ids_column)]

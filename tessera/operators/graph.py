@@ -13,9 +13,10 @@ import time
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from tessera.operators.keyed import join_per_key
 from tessera.session import checkpoint_root
 
 log = logging.getLogger(__name__)
@@ -126,15 +127,15 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
         # (src, bucket), where only hot sources use more than bucket 0.
         pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
         pair_count = pairs.count()
+        shares = (join_per_key(pairs, out_degree, "src")
+                  .select("src", "dst", (F.col("n") / F.col("out_degree")).alias("weight")).checkpoint(eager=True))
         parts = max(spark.sparkContext.defaultParallelism, -(-pair_count // edges_per_partition), 1)
         spark.conf.set("spark.sql.adaptive.enabled", "false")
         spark.conf.set("spark.sql.shuffle.partitions", str(parts))
         hot = _hot_sources(pairs, parts)
         is_hot = F.col("src").isin(hot) if hot else F.lit(False)
         bucket = F.when(is_hot, F.pmod(F.xxhash64("dst"), F.lit(parts))).otherwise(F.lit(0)).cast("int")
-        weighted = (pairs.join(out_degree, "src")
-                    .select("src", bucket.alias("bucket"), "dst",
-                            (F.col("n") / F.col("out_degree")).alias("weight"))
+        weighted = (shares.select("src", bucket.alias("bucket"), "dst", "weight")
                     .repartition(parts, "src", "bucket")
                     .persist(StorageLevel.MEMORY_AND_DISK))
         buckets = F.when(is_hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
@@ -152,9 +153,10 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
                         .groupBy("dst")
                         .agg(((1.0 - reset) * F.sum(F.col("weight") * F.col("delta"))).alias("delta"))
                         .withColumnRenamed("dst", "id")
+                        .observe(sent := Observation(), F.count_if(F.col("delta") > tol).alias("active"))
                         .checkpoint(eager=True))
             rounds.append(frontier)
-            still_active = frontier.where(F.col("delta") > tol).count()
+            still_active = sent.get["active"]  # counted while the round was written
             log.debug("pagerank round %d: %d active, %.3fs", round_no, still_active, time.perf_counter() - started)
             if still_active == 0:
                 log.info("pagerank converged after %d rounds", round_no)
@@ -182,14 +184,14 @@ def _large_star(pairs: DataFrame) -> DataFrame:
     both = pairs.select(F.col("u").alias("x"), F.col("v").alias("y")).union(
         pairs.select(F.col("v").alias("x"), F.col("u").alias("y")))
     smallest = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
-    return (both.where(F.col("y") > F.col("x")).join(smallest, "x")
+    return (join_per_key(both.where(F.col("y") > F.col("x")), smallest, "x")
             .select(F.col("y").alias("u"), F.col("m").alias("v")).distinct())
 
 
 def _small_star(pairs: DataFrame) -> DataFrame:
     """Link u and each of its smaller neighbours to the smallest of them."""
     smallest = pairs.groupBy("u").agg(F.min("v").alias("m"))
-    return (pairs.join(smallest, "u")
+    return (join_per_key(pairs, smallest, "u")
             .select(F.when(F.col("v") == F.col("m"), F.col("u")).otherwise(F.col("v")).alias("u"),
                     F.col("m").alias("v")).distinct())
 
@@ -218,7 +220,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
              .distinct()
              .checkpoint(eager=True))
     for round_no in range(1, max_rounds + 1):
-        pairs = _small_star(_large_star(pairs)).checkpoint(eager=True)
+        pairs = _small_star(_large_star(pairs).checkpoint(eager=True)).checkpoint(eager=True)
         if _is_star_forest(pairs):
             log.info("components converged after %d rounds", round_no)
             break
@@ -261,16 +263,18 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
                 .checkpoint(eager=True))
     # Out-neighbour lists: at most sqrt(2m) ids each because of the orientation.
     out_lists = oriented.groupBy("p").agg(F.collect_list("q").alias("out"))
-    no_ids = F.array().cast("array<bigint>")
-    closed = (oriented
+    # An edge whose higher end has no out-neighbours closes no triangle, so both joins are inner ones.
+    closed = (join_per_key(oriented, out_lists.select(F.col("p").alias("q"), F.col("out").alias("out_q")), "q")
               .join(out_lists.select("p", F.col("out").alias("out_p")), "p")
-              .join(out_lists.select(F.col("p").alias("q"), F.col("out").alias("out_q")), "q", "left")
-              .select("p", "q", F.array_intersect("out_p", F.coalesce("out_q", no_ids)).alias("r"))
+              .select("p", "q", F.array_intersect("out_p", "out_q").alias("r"))
               .where(F.size("r") > 0))
-    ends = closed.select(F.explode(F.array(
-        F.struct(F.col("p").alias("id"), F.size("r").cast("bigint").alias("n")),
-        F.struct(F.col("q").alias("id"), F.size("r").cast("bigint").alias("n")))).alias("c")).select("c.*")
-    thirds = closed.select(F.explode("r").alias("id"), F.lit(1).cast("bigint").alias("n"))
-    per_vertex = ends.unionByName(thirds).groupBy("id").agg(F.sum("n").alias("triangles"))
+
+    def corner(vertex, triangles):
+        return F.struct(vertex.alias("id"), triangles.cast("bigint").alias("n"))
+
+    found = F.size("r")
+    corners = F.concat(F.array(corner(F.col("p"), found), corner(F.col("q"), found)),
+                       F.transform("r", lambda third: corner(third, F.lit(1))))
+    per_vertex = (closed.select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("triangles")))
     return (endpoint_ids(edges).join(per_vertex, "id", "left")
             .select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))

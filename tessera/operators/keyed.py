@@ -106,3 +106,29 @@ def sorted_with_sequence(df: DataFrame, order: Sequence[Column], name: str = "se
         *[F.col(c) for c in df.columns],
     )
     return numbered
+
+
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` to ``per_key``, which has one row for each key.
+
+    Keys with more than half a task's share of the rows are split: their rows
+    are dealt over several tasks by the other columns, and each of those tasks
+    gets a copy of the key's row.  A key is split into pieces of an eighth of a
+    task's share, so all copies together stay below nine for each task.
+    ``rows`` should be stored, because it is counted first.
+    """
+    spark = rows.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    total = F.lit(rows.count())
+    hot = (counts.where(F.col(key).isNotNull() & (F.col("_n") * (2 * parts) > total))
+           .select(key, F.ceil(F.col("_n") * (8 * parts) / total).alias("_pieces")).collect())
+    if not hot:
+        return rows.join(per_key, key)
+    # At most 2 * parts keys can hold so large a share.
+    pieces = F.broadcast(spark.createDataFrame(hot, f"{key} {dict(rows.dtypes)[key]}, _pieces long"))
+    count = F.coalesce("_pieces", F.lit(1))
+    others = [c for c in rows.columns if c != key]
+    dealt = rows.join(pieces, key, "left").withColumn("_piece", F.pmod(F.xxhash64(*others), count)).drop("_pieces")
+    copied = per_key.join(pieces, key, "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), count - 1)))
+    return dealt.join(copied.drop("_pieces"), [key, "_piece"]).drop("_piece")

@@ -68,10 +68,10 @@ def two_hop_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out-degree, so the plan joins edge counts to out-degrees instead of
     materialising m x n pairs around popular accounts.
     """
-    e = edges(spark, data_dir)
-    first_step = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n"))
+    e = graph.materialize_edges(edges(spark, data_dir))
+    first_step = e.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
     onward = graph.degrees(e, "src", "onward").withColumnRenamed("src", "dst")
-    return (first_step.join(onward, "dst")
+    return (keyed.join_per_key(first_step, onward, "dst")
             .groupBy("src").agg(F.sum(F.col("n") * F.col("onward")).cast("bigint").alias("paths")))
 
 

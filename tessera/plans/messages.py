@@ -16,7 +16,7 @@ from tessera.session import scratch_path
 from tessera.sources.tables import read_table, stream_table
 from tessera.sources.topics import as_messages, publish
 from tessera.streaming import batches, windows
-from tessera.streaming.sinks import run_to_end
+from tessera.streaming.sinks import batch_partition_writer, run_to_end
 
 
 def _run_folders(spark: SparkSession, kind: str) -> tuple[str, str]:
@@ -26,43 +26,50 @@ def _run_folders(spark: SparkSession, kind: str) -> tuple[str, str]:
 
 # ------------------------------------------------------------------ word topic
 
-def kafka_message_tokens(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
+def kafka_message_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens of each unique message of the word topic, landed by a stream."""
     output, checkpoint = _run_folders(spark, "message-tokens")
-    tokens = windows.message_tokens(stream_table(spark, data_dir, "word_messages"), lateness)
+    tokens = windows.message_tokens(stream_table(spark, data_dir, "word_messages"))
     run_to_end(tokens, checkpoint, path=output)
     return spark.read.parquet(output).select("kafka_partition", "msg_offset", "ts", "word")
 
 
-def kafka_window_counts(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
+def kafka_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over 2-minute windows sliding every 10 seconds, by message time.
 
-    Without ``lateness`` every message counts however late it arrives; with it,
-    state older than the latest message time minus ``lateness`` is evicted.
+    Every message counts, however late it arrives.
     """
     output, checkpoint = _run_folders(spark, "window-counts")
-    windows.run_window_job(stream_table(spark, data_dir, "word_messages"), windows.pane_counts, output, checkpoint,
-                           lateness)
+    windows.run_window_job(stream_table(spark, data_dir, "word_messages"), windows.pane_counts, output, checkpoint)
     return windows.read_pane_windows(spark, output)
 
 
-def window_top_words(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
+def window_counts_by_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word counts over the same sliding windows by the time each record was received, repeats included."""
+    output, checkpoint = _run_folders(spark, "arrival-counts")
+    tokens = stream_table(spark, data_dir, "word_arrivals").select(
+        F.col("arrived_at").alias("ts"), F.explode(jvm_split("value", " ")).alias("word"))
+    run_to_end(windows.pane_counts(tokens), checkpoint, output_mode="update", sink=batch_partition_writer(output))
+    return windows.read_pane_windows(spark, output)
+
+
+def window_top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most frequent words of every sliding window."""
-    return windows.top_words(kafka_window_counts(spark, data_dir, lateness), 3)
+    return windows.top_words(kafka_window_counts(spark, data_dir), 3)
 
 
-def window_distinct_words_approx(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
+def window_distinct_words_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct words per sliding window from a HyperLogLog sketch."""
     output, checkpoint = _run_folders(spark, "window-distinct")
-    windows.run_window_job(stream_table(spark, data_dir, "word_messages"), windows.window_distinct,
-                           output, checkpoint, lateness)
+    windows.run_window_job(stream_table(spark, data_dir, "word_messages"), windows.pane_sketches,
+                           output, checkpoint)
     return windows.read_window_distinct(spark, output)
 
 
-def kafka_ingest_dedup(spark: SparkSession, data_dir: str, lateness: str | None = None) -> DataFrame:
+def kafka_ingest_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word topic landed once per message, restart-safe."""
     output, checkpoint = _run_folders(spark, "topic-landing")
-    windows.run_landing(stream_table(spark, data_dir, "word_messages"), output, checkpoint, lateness)
+    windows.run_landing(stream_table(spark, data_dir, "word_messages"), output, checkpoint)
     return spark.read.parquet(output).select("topic", "kafka_partition", "msg_offset", "msg_key", "value", "ts")
 
 
@@ -121,6 +128,14 @@ starts AS (SELECT word, time_bucket(INTERVAL 10 SECOND, ts) AS b FROM tokens),
 expanded AS (SELECT word, b - INTERVAL (10 * k) SECOND AS window_start FROM starts, range(12) r(k))
 SELECT window_start, window_start + INTERVAL 120 SECOND AS window_end, word, CAST(count(*) AS BIGINT) AS count
 FROM expanded GROUP BY window_start, word"""
+ARRIVAL_COUNTS_SQL = """WITH tokens AS (
+  SELECT time_bucket(INTERVAL 10 SECOND, arrived_at) AS b,
+         unnest(CASE WHEN value = '' THEN [''] WHEN regexp_replace(value, ' +$', '') = '' THEN []
+                     ELSE string_split(regexp_replace(value, ' +$', ''), ' ') END) AS word
+  FROM word_arrivals),
+expanded AS (SELECT word, b - INTERVAL (10 * k) SECOND AS window_start FROM tokens, range(12) r(k))
+SELECT window_start, window_start + INTERVAL 120 SECOND AS window_end, word, CAST(count(*) AS BIGINT) AS count
+FROM expanded GROUP BY window_start, word"""
 WINDOW_TOP_WORDS_SQL = f"""WITH c AS ({WINDOW_COUNTS_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY window_start ORDER BY count DESC, word) AS position FROM c)
 SELECT window_start, window_end, CAST(position AS INTEGER) AS position, word, count FROM r WHERE position <= 3"""

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import keyed
+from tessera.session import checkpoint_root
 from tessera.sources.lines import student_rows
 from tessera.sources.tables import read_table
 
@@ -22,6 +23,14 @@ def student_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return student_rows(read_table(spark, data_dir, "student_lines"))
 
 
+def students_in_name_order(spark: SparkSession, data_dir: str, gender: str = "F") -> DataFrame:
+    """Ids of the students with one gender code, numbered in the order of their names."""
+    chosen = read_table(spark, data_dir, "students").where(F.col("gender") == gender).select("name", "id")
+    checkpoint_root(spark)
+    order = [F.col("name").asc_nulls_first(), F.col("id").asc_nulls_first()]
+    return keyed.sorted_with_sequence(chosen, order, "position").select("position", "id")
+
+
 def append_and_read(spark: SparkSession, table: str, new_rows: DataFrame) -> DataFrame:
     """Insert ``new_rows`` into catalog table ``table`` and return the table's rows.
 
@@ -92,3 +101,5 @@ SELECT id, CAST(count(*) AS BIGINT) AS rows,
 FROM r WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
 STUDENTS_BY_GENDER_SQL = "SELECT gender, CAST(count(*) AS BIGINT) AS students FROM students GROUP BY gender"
 STUDENTS_SQL = "SELECT id, name, gender, age FROM students"
+STUDENTS_IN_NAME_ORDER_SQL = """SELECT row_number() OVER (ORDER BY name NULLS FIRST, id NULLS FIRST) AS position, id
+FROM students WHERE gender = 'F'"""

@@ -17,10 +17,8 @@ word.
 Offsets, the deduplication keys and the window state live in the checkpoint,
 so a restarted job continues exactly where it stopped.
 
-``lateness`` bounds state: with it set, a watermark evicts windows and keys
-older than the latest message time minus ``lateness``, and messages later than
-that are no longer counted.  Left unset, every message counts however late it
-arrives and state is kept (use a RocksDB state store for large vocabularies).
+Every message counts however late it arrives, so state is kept for all panes
+and keys; use a RocksDB state store for long-running topics.
 """
 
 from __future__ import annotations
@@ -34,17 +32,14 @@ from tessera.streaming.sinks import batch_partition_writer, run_to_end
 MESSAGE_KEY = ["topic", "kafka_partition", "msg_offset"]
 
 
-def unique_messages(messages: DataFrame, lateness: str | None = None) -> DataFrame:
+def unique_messages(messages: DataFrame) -> DataFrame:
     """Drop redelivered copies of a message (same topic, partition and offset)."""
-    if lateness is None:
-        return messages.dropDuplicates(MESSAGE_KEY)
-    return messages.withWatermark("ts", lateness).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    return messages.dropDuplicates(MESSAGE_KEY)
 
 
-def message_tokens(messages: DataFrame, lateness: str | None = None) -> DataFrame:
+def message_tokens(messages: DataFrame) -> DataFrame:
     """One row per space-separated token of each unique message."""
-    unique = unique_messages(messages, lateness)
-    return unique.select("kafka_partition", "msg_offset", "ts", F.explode(jvm_split("value", " ")).alias("word"))
+    return unique_messages(messages).select("kafka_partition", "msg_offset", "ts", F.explode(jvm_split("value", " ")).alias("word"))
 
 
 def window_counts(tokens: DataFrame, length: str = "2 minutes", slide: str = "10 seconds") -> DataFrame:
@@ -61,61 +56,67 @@ def pane_counts(tokens: DataFrame, slide: str = "10 seconds") -> DataFrame:
             .select(F.col("p.start").alias("pane_start"), "word", "count"))
 
 
-def windows_from_panes(panes: DataFrame, length_seconds: int = 120, slide_seconds: int = 10) -> DataFrame:
-    """Sliding-window counts as sums of the panes each window covers.
+def covering_windows(panes: DataFrame, length_seconds: int = 120, slide_seconds: int = 10) -> DataFrame:
+    """Each pane row once for every window that contains it, with ``window_start`` and ``window_end``.
 
-    Each pane row is copied to the ``length / slide`` windows containing it --
-    after aggregation, so the copies are of pane counts, not of tokens.
+    The copies are of aggregated panes, not of tokens.
     """
     if length_seconds % slide_seconds:
         raise ValueError("window length must be a multiple of the slide")
-    per_window = length_seconds // slide_seconds
-    shifted = panes.select(F.explode(F.sequence(F.lit(0), F.lit(per_window - 1))).alias("k"), "pane_start",
-                           "word", "count")
-    start_micros = F.unix_micros("pane_start") - F.col("k") * F.lit(slide_seconds * 1_000_000)
-    counted = (shifted.groupBy(F.timestamp_micros(start_micros).alias("window_start"), "word")
-               .agg(F.sum("count").cast("bigint").alias("count")))
-    end = F.timestamp_micros(F.unix_micros("window_start") + F.lit(length_seconds * 1_000_000))
-    return counted.select("window_start", end.alias("window_end"), "word", "count")
-
-
-def window_distinct(tokens: DataFrame, length: str = "2 minutes", slide: str = "10 seconds",
-                    relative_error: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct words per sliding window (fixed-size state per window)."""
-    w = F.window("ts", length, slide)
-    return (tokens.groupBy(w.alias("w")).agg(F.approx_count_distinct("word", relative_error).alias("distinct_words"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "distinct_words"))
+    back = F.explode(F.sequence(F.lit(0), F.lit(length_seconds // slide_seconds - 1)))
+    start = F.unix_micros("pane_start") - F.col("_back") * F.lit(slide_seconds * 1_000_000)
+    return (panes.withColumn("_back", back).withColumn("window_start", F.timestamp_micros(start))
+            .withColumn("window_end", F.timestamp_micros(start + F.lit(length_seconds * 1_000_000)))
+            .drop("_back", "pane_start"))
+
+
+def windows_from_panes(panes: DataFrame, length_seconds: int = 120, slide_seconds: int = 10) -> DataFrame:
+    """Sliding-window counts as sums of the panes each window covers."""
+    return (covering_windows(panes, length_seconds, slide_seconds)
+            .groupBy("window_start", "window_end", "word").agg(F.sum("count").cast("bigint").alias("count")))
+
+
+def pane_sketches(tokens: DataFrame, slide: str = "10 seconds", log_buckets: int = 14) -> DataFrame:
+    """One HyperLogLog sketch of the words of each slide-sized pane."""
+    pane = F.window("ts", slide)
+    return (tokens.groupBy(pane.alias("p")).agg(F.hll_sketch_agg("word", log_buckets).alias("sketch"))
+            .select(F.col("p.start").alias("pane_start"), "sketch"))
 
 
 def run_window_job(messages: DataFrame, aggregate, output: str, checkpoint: str,
-                   lateness: str | None = None, trigger: dict | None = None) -> None:
+                   trigger: dict | None = None) -> None:
     """Run ``aggregate(tokens)`` over a message stream in update mode into ``output``."""
-    tokens = message_tokens(messages, lateness)
-    run_to_end(aggregate(tokens), checkpoint, output_mode="update",
+    run_to_end(aggregate(message_tokens(messages)), checkpoint, output_mode="update",
                sink=batch_partition_writer(output), trigger=trigger)
 
 
-def latest(spark: SparkSession, output: str, key: list[str], value_columns: list[str]) -> DataFrame:
-    """The most recent value per key across all written micro-batches (a hash aggregate)."""
-    rows = spark.read.parquet(output)
-    return rows.groupBy(*key).agg(*[F.max_by(c, "batch_id").alias(c) for c in value_columns])
+def latest(spark: SparkSession, output: str, key: str, values: str) -> DataFrame:
+    """The most recent value per key across all written micro-batches (a hash aggregate).
+
+    ``key`` and ``values`` are column lists with types, so an output without rows can be read too.
+    """
+    rows = spark.read.schema(f"{key}, {values}, batch_id long").parquet(output)
+    names = [[c.split()[0] for c in part.split(", ")] for part in (key, values)]
+    return rows.groupBy(*names[0]).agg(*[F.max_by(c, "batch_id").alias(c) for c in names[1]])
 
 
 def read_window_counts(spark: SparkSession, output: str) -> DataFrame:
-    got = latest(spark, output, ["window_start", "word"], ["window_end", "count"])
-    return got.select("window_start", "window_end", "word", F.col("count").cast("bigint").alias("count"))
+    got = latest(spark, output, "window_start timestamp, word string", "window_end timestamp, count long")
+    return got.select("window_start", "window_end", "word", "count")
 
 
 def read_pane_windows(spark: SparkSession, output: str, length_seconds: int = 120,
                       slide_seconds: int = 10) -> DataFrame:
     """Final sliding-window counts from the latest pane counts written by a stream."""
-    panes = latest(spark, output, ["pane_start", "word"], ["count"])
+    panes = latest(spark, output, "pane_start timestamp, word string", "count long")
     return windows_from_panes(panes, length_seconds, slide_seconds)
 
 
 def read_window_distinct(spark: SparkSession, output: str) -> DataFrame:
-    got = latest(spark, output, ["window_start"], ["window_end", "distinct_words"])
-    return got.select("window_start", "window_end", F.col("distinct_words").cast("bigint").alias("distinct_words"))
+    """Estimated distinct words per window, from the merged sketches of its panes."""
+    panes = latest(spark, output, "pane_start timestamp", "sketch binary")
+    return (covering_windows(panes).groupBy("window_start", "window_end")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("distinct_words")))
 
 
 def top_words(counts: DataFrame, k: int = 3) -> DataFrame:
@@ -125,7 +126,6 @@ def top_words(counts: DataFrame, k: int = 3) -> DataFrame:
     return ranked.where(F.col("position") <= k).select("window_start", "window_end", "position", "word", "count")
 
 
-def run_landing(messages: DataFrame, output: str, checkpoint: str, lateness: str | None = None,
-                trigger: dict | None = None) -> None:
+def run_landing(messages: DataFrame, output: str, checkpoint: str, trigger: dict | None = None) -> None:
     """Land each unique message once into a Parquet table (exactly-once file sink)."""
-    run_to_end(unique_messages(messages, lateness), checkpoint, path=output, trigger=trigger)
+    run_to_end(unique_messages(messages), checkpoint, path=output, trigger=trigger)

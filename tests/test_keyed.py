@@ -83,3 +83,19 @@ def test_generated_records(spark, n):
     df = generate_records(spark, n)
     assert df.count() == n
     assert df.where("key = 1").first().value == "val_1"
+
+
+def test_hot_key_is_spread_over_tasks(spark):
+    """Nine tenths of the rows share a key; no task gets more than twice the mean."""
+    rows = spark.range(100_000).select(F.when(F.col("id") % 10 > 0, 0).otherwise(F.col("id")).alias("k"), "id")
+    per_key = rows.groupBy("k").agg(F.max("id").alias("top"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = keyed.join_per_key(rows, per_key, "k")
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+        assert joined.exceptAll(rows.join(per_key, "k").select(joined.columns)).count() == 0
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sum(sizes) == 100_000 and max(sizes) <= 2 * 100_000 / 8

@@ -9,7 +9,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import messages
+from tessera.plans import messages, students
 from tessera.streaming import batches, windows
 from tests.conftest import assert_same_rows, duck
 
@@ -18,6 +18,8 @@ CASES = [
     (messages.total_message_tokens, messages.TOTAL_TOKENS_SQL),
     (messages.kafka_window_counts, messages.WINDOW_COUNTS_SQL),
     (messages.window_top_words, messages.WINDOW_TOP_WORDS_SQL),
+    (messages.window_counts_by_arrival, messages.ARRIVAL_COUNTS_SQL),
+    (students.students_in_name_order, students.STUDENTS_IN_NAME_ORDER_SQL),
     (messages.kafka_ingest_dedup, messages.INGEST_DEDUP_SQL),
     (messages.file_stream_batch_counts, messages.FILE_BATCH_COUNTS_SQL),
     (messages.socket_batch_counts, messages.SOCKET_BATCH_COUNTS_SQL),
@@ -113,16 +115,27 @@ def test_pane_windows_survive_restart(spark, sf001):
     assert_same_rows(windows.read_pane_windows(spark, out + "/counts"), duck(sf001), messages.WINDOW_COUNTS_SQL)
 
 
-def test_window_counts_with_a_lateness_bound(spark, sf001):
-    """With watermarks on (one hour), nothing in the recorded topic is late enough to drop."""
-    from tessera.sources.tables import stream_table
-    out = tempfile.mkdtemp(prefix="tessera-late-")
-    stream = stream_table(spark, sf001, "word_messages")
-    windows.run_window_job(stream, windows.pane_counts, out + "/counts", out + "/ckpt", lateness="1 hour")
-    assert_same_rows(windows.read_pane_windows(spark, out + "/counts"), duck(sf001), messages.WINDOW_COUNTS_SQL)
+def test_late_and_redelivered_messages_over_several_batches(spark):
+    """A message two days late counts, a copy in a later batch does not."""
+    src, out = tempfile.mkdtemp(prefix="tessera-topic-"), tempfile.mkdtemp(prefix="tessera-late-")
+    schema = "topic string, kafka_partition int, msg_offset long, value string, ts timestamp"
+    first = ("words", 0, 0, "on time", datetime(2026, 3, 4))
+    for number, row in enumerate([first, ("words", 0, 1, "late", datetime(2026, 3, 2)), first]):
+        spark.createDataFrame([row], schema).write.parquet(f"{src}/part={number}")
+        stream = spark.readStream.schema(schema).parquet(src + "/*")
+        windows.run_window_job(stream, windows.pane_counts, out + "/counts", out + "/ckpt")
+    totals = windows.read_pane_windows(spark, out + "/counts").groupBy("word").agg(F.sum("count")).collect()
+    assert dict(map(tuple, totals)) == {"on": 12, "time": 12, "late": 12}
+
+
+EMPTY_CASES = [
+    ("word_messages", messages.kafka_window_counts), ("word_messages", messages.window_top_words),
+    ("word_messages", messages.window_distinct_words_approx), ("word_arrivals", messages.window_counts_by_arrival),
+    ("drop_files", messages.file_stream_preview), ("socket_lines", messages.socket_batch_counts)]
 
 
-def test_landing_with_a_lateness_bound(spark, sf001):
-    """With a one-hour bound, no redelivered copy in the recorded topic slips through."""
-    assert_same_rows(messages.kafka_ingest_dedup(spark, sf001, lateness="1 hour"), duck(sf001),
-                     messages.INGEST_DEDUP_SQL)
+@pytest.mark.parametrize("table,job", EMPTY_CASES, ids=[j.__name__ for _, j in EMPTY_CASES])
+def test_empty_source_gives_no_rows(spark, sf001, table, job):
+    folder = tempfile.mkdtemp(prefix="tessera-empty-")
+    spark.read.parquet(f"{sf001}/{table}.parquet").limit(0).write.parquet(f"{folder}/{table}.parquet")
+    assert job(spark, folder).collect() == []

@@ -70,13 +70,15 @@ def learn_languages(docs: DataFrame, usable: Column, per_language: int = 5_000,
     a language with more than ``per_language`` such rows, from about that many,
     chosen by a hash of the id.  A few thousand texts settle the frequencies of
     letter n-grams, so the model's quality does not depend on the table's size.
+    Labels are few: each is a column of the matrix, which every task gets.
     """
     rows = (docs.where(usable).where(docs[text_column].isNotNull() & docs[label_column].isNotNull())
             .select(docs[id_column].alias("doc_id"), docs[label_column].cast("string").alias("lang"),
                     docs[text_column].alias("text")))
     share = rows.groupBy("lang").agg((F.lit(float(per_language)) / F.count(F.lit(1))).alias("share"))
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    sample = rows.join(share, "lang").where(draw < F.col("share")).select("lang", "text")
+    # One row per language; a shuffle would send all texts of a common language to one task.
+    sample = rows.join(F.broadcast(share), "lang").where(draw < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}

@@ -4,7 +4,7 @@
 and returns the documents it keeps, with the columns it got; the last returns
 packed sequences.  Between stages the table is written to the shared checkpoint
 folder and read again, so a lost executor never reaches back beyond one stage.
-A document's id identifies it: rows that repeat an id stay or go together.
+Rows that repeat an id, or have none, stay or go together, each with its own text.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import exact_dedup, language_id, packing, simhash, suffix_dedup
-from tessera.llm.common import stored, tokenizer_file
+from tessera.llm.common import NO_ID, stored, tokenizer_file
 from tessera.sources.tables import read_table
 
 
@@ -37,11 +37,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages out of each text that an earlier document has; a character cut in half goes entirely."""
-    left = suffix_dedup.cut_repeats(docs).select(F.col("doc_id").alias("_cut_id"), "kept").dropDuplicates(["_cut_id"])
+    cut = suffix_dedup.cut_repeats(docs)
+    left = (cut.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.col("text_hash").alias("_hash"), "kept")
+            .dropDuplicates(["_id", "_hash"]))
+    own = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
+                            "_hash": F.xxhash64(F.coalesce(F.col("text").cast("binary"), F.lit(b"")))})
     text = F.col("kept").cast("string")
     whole = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit("")))
-    joined = docs.drop("text", "n_chars").join(left, docs.doc_id.eqNullSafe(F.col("_cut_id")))
-    return (joined.withColumn("text", whole).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    return (own.drop("text", "n_chars").join(left, ["_id", "_hash"]).withColumn("text", whole)
+            .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
             .select(docs.columns))
 
 

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -165,7 +166,8 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     """Remove every byte of a string of 50 bytes that also begins in a document with a smaller id.
 
     Returns ``doc_id``, ``n_bytes``, ``starts`` and ``ends`` of the removed
-    runs, and ``kept``, the other bytes in order.  Strings are judged on the
+    runs, ``kept``, the other bytes in order, and ``text_hash``, what Spark's
+    ``xxhash64`` gives for the text as it was.  Strings are judged on the
     texts as given and never span two texts.  Texts under 50 bytes and null
     texts (empty) lose nothing; rows that repeat an id count as one document.
     """
@@ -282,14 +284,17 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                     cut_here, own_text = gone[start:start + size], text[start:start + size]
                     turns = np.flatnonzero(np.diff(np.concatenate([[False], cut_here, [False]]).astype(np.int8)))
                     rows.append((doc_id, size, turns[::2].tolist(), turns[1::2].tolist(),
-                                 own_text[~cut_here].tobytes()))
+                                 own_text[~cut_here].tobytes(), xxhash.xxh64_intdigest(own_text.tobytes(), 42)))
                     start += size
                 types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)],
-                                                 names=["doc_id", "n_bytes", "starts", "ends", "kept"])
+                *columns, hashed = zip(*rows)
+                yield pa.RecordBatch.from_arrays(
+                    [*(pa.array(c, t) for c, t in zip(columns, types)), pa.array(np.array(hashed, np.uint64).view(np.int64))],
+                    names=["doc_id", "n_bytes", "starts", "ends", "kept", "text_hash"])
 
     plans = sent.where("owner = -1").select("chunk", "a", "b", "c", "d")
     return (chunks.join(plans.join(marks, "chunk", "left"), "chunk")
             .select("data", "lengths", "ids", "a", "b", "c", "d", "found")
-            .mapInArrow(cut, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
+            .mapInArrow(cut, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary, "
+                             "text_hash long")
             .withColumn("doc_id", id_out()))

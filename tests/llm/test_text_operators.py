@@ -14,6 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from tessera.llm import (byte_bpe, exact_dedup, html_text, language_id, packing, sharding, simhash, suffix_dedup,
                          suffix_model, top_k)
 from tessera.llm.common import tokenizer_file
@@ -217,3 +218,18 @@ def test_empty_tables(nothing):
             suffix_model.score_texts(nothing, F.lit(True)),
             language_id.predict_languages(nothing, *language_id.learn_languages(nothing, F.lit(True)))]
     assert [df.collect() for df in jobs] == [[]] * len(jobs)
+
+
+def test_rows_without_an_id_keep_their_own_texts(spark):
+    shared = "a passage of more than fifty bytes that two of the documents have in common"  # made up for the test
+    rows = [(1, f"one {shared}", 0), (None, f"two {shared}", 0), (None, "three", 0), (4, None, 0), (4, "four", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    left = {(r.doc_id, r.text, r.n_chars) for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert left == {(1, f"one {shared}", len(shared) + 4), (None, "two", 3), (None, "three", 5), (4, "", 0), (4, "four", 4)}
+
+
+def test_pipeline_packs_what_is_left(spark, odd):
+    packed = corpus_pipeline.run(spark, odd).collect()
+    rows = spark.read.parquet(os.path.join(odd, "documents.parquet"))
+    assert 0 < len({p.doc_id for p in packed}) < rows.count()
+    assert all(p.offset + p.length <= 1024 for p in packed)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import exact_dedup, language_id, packing, simhash, suffix_dedup
-from tessera.llm.common import NO_ID, stored, tokenizer_file
+from tessera.llm.common import stored, tokenizer_file
 from tessera.sources.tables import read_table
 
 
@@ -37,14 +37,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages out of each text that an earlier document has; a character cut in half goes entirely."""
-    cut = suffix_dedup.cut_repeats(docs)
-    left = (cut.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("_id"), F.col("text_hash").alias("_hash"), "kept")
-            .dropDuplicates(["_id", "_hash"]))
-    own = docs.withColumns({"_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)),
-                            "_hash": F.xxhash64(F.coalesce(F.col("text").cast("binary"), F.lit(b"")))})
+    cut = suffix_dedup.cut_repeats(docs, carry=tuple(c for c in docs.columns if c not in ("text", "n_chars")))
     text = F.col("kept").cast("string")
     whole = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit("")))
-    return (own.drop("text", "n_chars").join(left, ["_id", "_hash"]).withColumn("text", whole)
+    return (cut.select("row.*", whole.alias("text"))
             .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
             .select(docs.columns))
 

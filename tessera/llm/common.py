@@ -13,11 +13,11 @@ from tessera.session import scratch_path
 NO_ID = 2**63 - 1
 
 
-def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``(doc_id long, text binary)`` of every row; other columns stay behind, so none can clash."""
+def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *more: str) -> DataFrame:
+    """``(doc_id long, text binary)`` of every row, and ``more``; other columns stay behind, so none can clash."""
     return docs.select(
         F.coalesce(docs[id_column].cast("long"), F.lit(NO_ID)).alias("doc_id"),
-        F.coalesce(docs[text_column].cast("binary"), F.lit(b"")).alias("text"))
+        F.coalesce(docs[text_column].cast("binary"), F.lit(b"")).alias("text"), *more)
 
 
 def id_out(column: str = "doc_id") -> Column:

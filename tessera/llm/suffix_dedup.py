@@ -21,11 +21,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.llm.common import id_and_text, id_out, stored
 
@@ -133,23 +133,40 @@ def _same_around(around: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.n
     return rep, docs > docs[rep]
 
 
+def _to_ipc(parts: list[pa.Array]) -> bytes:
+    table, sink = pa.table({"row": pa.chunked_array(parts)}), pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, table.schema) as stream:
+        stream.write_table(table)
+    return _pack(sink.getvalue().to_pybytes())
+
+
+def _from_ipc(packed: bytes) -> pa.Array:
+    return pa.concat_arrays(pa.ipc.open_stream(zstandard.decompress(packed)).read_all()["row"].chunks)
+
+
 def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     number = TaskContext.get().partitionId() << 31
-    ids, texts, size = [], [], 0
+    ids, texts, others, size = [], [], [], 0
 
     def as_batch() -> pa.RecordBatch:
         lengths = np.array([len(t) for t in texts], np.int64)
-        columns = ([number], [np.array(ids, np.int64).tobytes()], [lengths.tobytes()], [_pack(b"".join(texts), TEXT_LEVEL)])
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["chunk", "ids", "lengths", "data"])
+        columns = ([number], [np.array(ids, np.int64).tobytes()], [lengths.tobytes()],
+                   [_pack(b"".join(texts), TEXT_LEVEL)], [_to_ipc(others)])
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns],
+                                          names=["chunk", "ids", "lengths", "data", "others"])
 
     for batch in batches:
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+        start = 0
+        for i, (doc_id, text) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1)), 1):
             ids.append(doc_id)
             texts.append(text.as_py())
             size += len(texts[-1])
+            if size > CHUNK_BYTES or i == batch.num_rows:
+                others.append(batch.column(2).slice(start, i - start))
+                start = i
             if size > CHUNK_BYTES:
                 yield as_batch()
-                number, ids, texts, size = number + 1, [], [], 0
+                number, ids, texts, others, size = number + 1, [], [], [], 0
     if ids:
         yield as_batch()
 
@@ -162,17 +179,22 @@ def _by_owner(hashes: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarray,
     return order, present, start
 
 
-def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                carry: tuple[str, ...] = ()) -> DataFrame:
     """Remove every byte of a string of 50 bytes that also begins in a document with a smaller id.
 
     Returns ``doc_id``, ``n_bytes``, ``starts`` and ``ends`` of the removed
-    runs, ``kept``, the other bytes in order, and ``text_hash``, what Spark's
-    ``xxhash64`` gives for the text as it was.  Strings are judged on the
+    runs, and ``kept``, the other bytes in order.  The columns named in
+    ``carry`` come along as the struct ``row``.  Strings are judged on the
     texts as given and never span two texts.  Texts under 50 bytes and null
     texts (empty) lose nothing; rows that repeat an id count as one document.
     """
-    chunks = stored(id_and_text(docs, id_column, text_column).mapInArrow(
-        _chunks, "chunk long, ids binary, lengths binary, data binary"), "text-chunks")
+    row = F.struct(*carry) if carry else F.lit(None).cast("boolean")
+    texts = id_and_text(docs.withColumn("_row", row), id_column, text_column, "_row")
+    out = (StructType.fromDDL("doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary")
+           .add("row", texts.schema["_row"].dataType))
+    chunks = stored(texts.mapInArrow(
+        _chunks, "chunk long, ids binary, lengths binary, data binary, others binary"), "text-chunks")
     total = chunks.agg(F.sum(F.octet_length("data"))).first()[0] or 0
     owners = 1 << max(6, (3 * total // OWNER_BYTES).bit_length())
 
@@ -269,7 +291,8 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for data, lengths, ids, first, count, number, later, found in zip(*(c.to_pylist() for c in batch.columns)):
+            for data, lengths, ids, first, count, number, later, found, others in zip(
+                    *(c.to_pylist() for c in batch.columns)):
                 text, sizes = _unpack(data), np.frombuffer(lengths, np.int64)
                 parts = [_unpack(f["marks"], "<u4") for f in sorted(found or [], key=lambda f: f["owner"])]
                 of_rep = np.concatenate([*parts, np.zeros(0, "<u4")])
@@ -284,17 +307,14 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
                     cut_here, own_text = gone[start:start + size], text[start:start + size]
                     turns = np.flatnonzero(np.diff(np.concatenate([[False], cut_here, [False]]).astype(np.int8)))
                     rows.append((doc_id, size, turns[::2].tolist(), turns[1::2].tolist(),
-                                 own_text[~cut_here].tobytes(), xxhash.xxh64_intdigest(own_text.tobytes(), 42)))
+                                 own_text[~cut_here].tobytes()))
                     start += size
                 types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
-                *columns, hashed = zip(*rows)
                 yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, t) for c, t in zip(columns, types)), pa.array(np.array(hashed, np.uint64).view(np.int64))],
-                    names=["doc_id", "n_bytes", "starts", "ends", "kept", "text_hash"])
+                    [*(pa.array(c, t) for c, t in zip(zip(*rows), types)), _from_ipc(others)],
+                    names=["doc_id", "n_bytes", "starts", "ends", "kept", "row"])
 
     plans = sent.where("owner = -1").select("chunk", "a", "b", "c", "d")
     return (chunks.join(plans.join(marks, "chunk", "left"), "chunk")
-            .select("data", "lengths", "ids", "a", "b", "c", "d", "found")
-            .mapInArrow(cut, "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary, "
-                             "text_hash long")
-            .withColumn("doc_id", id_out()))
+            .select("data", "lengths", "ids", "a", "b", "c", "d", "found", "others")
+            .mapInArrow(cut, out).withColumn("doc_id", id_out()).drop(*([] if carry else ["row"])))

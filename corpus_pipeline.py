@@ -18,11 +18,15 @@ from tessera.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without a recognisable language: those with no text or no letter in it."""
+    """Drop documents without a recognisable language: those with no text or no letter in it.
+
+    Where no document has a label to learn from, every text with a letter stays.
+    """
     langs, weights = language_id.learn_languages(docs, F.lit(True))
-    known = (language_id.predict_languages(docs, langs, weights).where(F.col("lang_pred") != language_id.UNKNOWN)
-             .select(F.col("doc_id").alias("_known_id")))
-    return docs.join(known, docs.doc_id.eqNullSafe(F.col("_known_id")), "left_semi")
+    if not langs:
+        return docs.where(docs.text.rlike(r"\p{L}"))
+    found = language_id.predict_languages(docs, langs, weights, carry=tuple(docs.columns))
+    return found.where("score > 0").select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

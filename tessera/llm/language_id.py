@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.llm.common import NO_ID, id_out
 
@@ -105,11 +106,12 @@ def learn_languages(docs: DataFrame, usable: Column, per_language: int = 5_000,
 
 
 def predict_languages(docs: DataFrame, langs: list[str], weights: np.ndarray, text_column: str = "text",
-                      id_column: str = "doc_id") -> DataFrame:
+                      id_column: str = "doc_id", carry: tuple[str, ...] = ()) -> DataFrame:
     """``doc_id``, ``lang_pred`` and its probability ``score`` for every whole text.
 
     A null text, a text without a letter and any text under an empty model get
-    ``und`` with score 0.  Languages that tie rank in alphabetical order.
+    ``und`` with score 0.  Languages that tie rank in alphabetical order.  The
+    columns named in ``carry`` come along as the struct ``row``.
     """
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -125,9 +127,12 @@ def predict_languages(docs: DataFrame, langs: list[str], weights: np.ndarray, te
                 odds = np.exp(sums - sums.max(axis=1, keepdims=True)).sum(axis=1)
                 names = [langs[i] if n else UNKNOWN for i, n in zip(best, seen)]
                 score = np.where(seen > 0, 1 / odds, 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names), pa.array(score)],
-                                             names=["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names), pa.array(score), *batch.columns[2:]],
+                                             names=out.names)
 
     texts = docs.select(F.coalesce(docs[id_column].cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                        docs[text_column].alias("text"))
-    return texts.mapInArrow(predict, "doc_id long, lang_pred string, score double").withColumn("doc_id", id_out())
+                        docs[text_column].alias("text"), *([F.struct(*carry).alias("row")] if carry else []))
+    out = StructType.fromDDL("doc_id long, lang_pred string, score double")
+    for field in texts.schema.fields[2:]:
+        out.add(field)
+    return texts.mapInArrow(predict, out).withColumn("doc_id", id_out())

@@ -228,6 +228,14 @@ def test_rows_without_an_id_keep_their_own_texts(spark):
     assert left == {(1, f"one {shared}", len(shared) + 4), (None, "two", 3), (None, "three", 5), (4, "", 0), (4, "four", 4)}
 
 
+def test_texts_with_letters_stay_whatever_their_labels(spark):
+    rows = [(1, "some words", None), (2, "12 .", None), (3, None, "aa"), (None, "más", None), (None, "7", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert {r.text for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()} == {"some words", "más"}
+    labelled = docs.withColumn("lang", F.lit("und"))
+    assert {r.text for r in corpus_pipeline.keep_known_languages(spark, labelled, "").collect()} == {"some words", "más"}
+
+
 def test_pipeline_packs_what_is_left(spark, odd):
     packed = corpus_pipeline.run(spark, odd).collect()
     rows = spark.read.parquet(os.path.join(odd, "documents.parquet"))

@@ -4,7 +4,7 @@
 and returns the documents it keeps, with the columns it got; the last returns
 packed sequences.  Between stages the table is written to the shared checkpoint
 folder and read again, so a lost executor never reaches back beyond one stage.
-Rows that repeat an id, or have none, stay or go together, each with its own text.
+Rows that repeat an id, or have none, are judged one by one, each by its own text.
 """
 
 from __future__ import annotations

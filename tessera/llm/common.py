@@ -13,7 +13,8 @@ from tessera.session import scratch_path
 NO_ID = 2**63 - 1
 
 
-def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *more: str) -> DataFrame:
+def id_and_text(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                *more: str | Column) -> DataFrame:
     """``(doc_id long, text binary)`` of every row, and ``more``; other columns stay behind, so none can clash."""
     return docs.select(
         F.coalesce(docs[id_column].cast("long"), F.lit(NO_ID)).alias("doc_id"),
@@ -35,6 +36,11 @@ def stored(rows: DataFrame, kind: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def with_row_keys(rows: DataFrame) -> DataFrame:
+    """The rows, stored, each with a number of its own in ``_row``; ids may repeat or be missing."""
+    return stored(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file in ``folder`` (default: the folder TOKENIZER_DIR names)."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

@@ -16,11 +16,10 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import id_and_text, id_out, stored
+from tessera.llm.common import id_and_text, id_out, stored, with_row_keys
 
 ENTRY = "row long, leader long, doc_id long, key long, copies long, sha binary, text binary"
 ROWS_AT_ONCE = 2_000
@@ -37,9 +36,8 @@ def squeeze(text: bytes) -> bytes:
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One entry per row; of equal texts among some rows only the leader carries the text."""
-    row = TaskContext.get().partitionId() << 33
     for batch in (b.slice(at, ROWS_AT_ONCE) for b in batches for at in range(0, b.num_rows, ROWS_AT_ONCE)):
-        ids = batch.column(0).to_pylist()
+        ids, rows = batch.column(0).to_pylist(), batch.column(2).to_pylist()
         texts = [squeeze(x) for x in batch.column(1).to_pylist()]
         groups: dict[bytes, list[int]] = {}
         for i, text in enumerate(texts):
@@ -50,14 +48,13 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = min(members, key=ids.__getitem__)
             h, digest = xxhash.xxh64_intdigest(text) - 2**63, hashlib.sha256(text).digest()
             for i in members:
-                leader[i], key[i], sha[i] = row + first, h, digest
+                leader[i], key[i], sha[i] = rows[first], h, digest
             copies[first], kept[first] = len(members), text
-        columns = [pa.array(range(row, row + size), pa.int64()), pa.array(leader, pa.int64()), batch.column(0),
+        columns = [batch.column(2), pa.array(leader, pa.int64()), batch.column(0),
                    pa.array(key, pa.int64()), pa.array(copies, pa.int64()), pa.array(sha, pa.binary()),
                    pa.array(kept, pa.binary())]
         yield pa.RecordBatch.from_arrays(
             columns, names=["row", "leader", "doc_id", "key", "copies", "sha", "text"])
-        row += size
 
 
 def split_buckets(weights: list[int], capacity: int) -> list[int]:
@@ -119,8 +116,14 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     ones; of rows that repeat an id and a text exactly one is kept; an empty
     table gives an empty result.
     """
+    return _find(docs, F.monotonically_increasing_id(), id_column, text_column, bucket_bytes).drop("row")
+
+
+def _find(docs: DataFrame, row: Column, id_column: str, text_column: str, bucket_bytes: int = 16 << 20) -> DataFrame:
+    """What ``find_copies`` returns, with the number ``row`` of each row, which no other row has."""
     spark = docs.sparkSession
-    entries = stored(id_and_text(docs, id_column, text_column).mapInArrow(_entries, ENTRY), "copy-index")
+    texts = id_and_text(docs, id_column, text_column, row.alias("row"))
+    entries = stored(texts.mapInArrow(_entries, ENTRY), "copy-index")
     leaders = entries.where("text is not null").select("key", "doc_id", "row", "copies", "text")
 
     total = leaders.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -137,12 +140,13 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
              .select("key", "doc_id", "row", "copies", "text")
              .mapInArrow(_chains, LINK))
     return (entries.select("row", "leader", "doc_id", "sha").join(links, "leader")
-            .select(id_out(), id_out("keep_id"), "group_size",
+            .select("row", id_out(), id_out("keep_id"), "group_size",
                     (F.col("row") == F.col("keep_row")).alias("kept"),
                     F.lower(F.hex("sha")).alias("text_sha256")))
 
 
 def keep_first_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Rows of ``docs`` without those whose text another row with a smaller id has."""
-    kept = find_copies(docs, id_column, text_column).where("kept").select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept.distinct(), docs[id_column].eqNullSafe(F.col("_kept_id")), "left_semi")
+    """One row of ``docs`` for each text: that with the smallest id, whether ids repeat or are missing."""
+    rows = with_row_keys(docs)
+    kept = _find(rows, F.col("_row"), id_column, text_column).where("kept").select(F.col("row").alias("_row"))
+    return rows.join(kept, "_row", "left_semi").drop("_row")

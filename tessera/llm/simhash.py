@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import id_and_text, id_out, stored
+from tessera.llm.common import id_and_text, id_out, stored, with_row_keys
 from tessera.operators.graph import connected_components
 
 SEED = 42
@@ -135,28 +135,37 @@ def near_copies(docs: DataFrame, words: int = 3, distance: int = 3, id_column: s
     ``component_id`` is the smallest id that links lead to.  Texts without a
     word, null ones included, have fingerprint zero and link like any other.
     """
+    return _label(docs, words, distance, id_column, text_column).select(
+        id_out(), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), id_out("component_id"))
+
+
+def _label(docs: DataFrame, words: int, distance: int, id_column: str, text_column: str, *more: str) -> DataFrame:
+    """``doc_id``, ``fingerprint``, the long columns ``more``, ``component`` and its smallest id ``component_id``."""
+    names = ["doc_id", "fingerprint", *more]
+
     def prints_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             own = np.array([fingerprint(t.as_py(), words) for t in batch.column(1)], np.uint64)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own.view(np.int64))],
-                                             names=["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(own.view(np.int64)), *batch.columns[2:]],
+                                             names=names)
 
-    rows = stored(id_and_text(docs, id_column, text_column)
-                  .mapInArrow(prints_of, "doc_id long, fingerprint long"), "fingerprints")
+    rows = stored(id_and_text(docs, id_column, text_column, *more)
+                  .mapInArrow(prints_of, ", ".join(f"{name} long" for name in names)), "fingerprints")
     first = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     component = connected_components(near_links(first, distance)).withColumnRenamed("id", "fingerprint")
     joined = first.join(component, "fingerprint", "left").withColumn(
         "component", F.coalesce("component", "fingerprint"))
     joined = stored(joined, "fingerprint-components")
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    labels = stored(joined.join(smallest, "component").select("fingerprint", "component_id"), "fingerprint-labels")
-    return rows.join(labels, "fingerprint").select(
-        id_out(), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), id_out("component_id"))
+    labels = stored(joined.join(smallest, "component").select("fingerprint", "component", "component_id"),
+                    "fingerprint-labels")
+    return rows.join(labels, "fingerprint")
 
 
 def keep_one_of_each(docs: DataFrame, words: int = 3, distance: int = 3, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
-    """Rows of ``docs`` whose id is the smallest of its near-duplicate component."""
-    found = near_copies(docs, words, distance, id_column, text_column)
-    kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept_id"))
-    return docs.join(kept.distinct(), docs[id_column].eqNullSafe(F.col("_kept_id")), "left_semi")
+    """One row of ``docs`` for each near-duplicate component: that with the smallest id, the first if it repeats."""
+    rows = with_row_keys(docs)
+    found = _label(rows, words, distance, id_column, text_column, "_row")
+    kept = found.where("doc_id = component_id").groupBy("component").agg(F.min("_row").alias("_row")).select("_row")
+    return rows.join(kept, "_row", "left_semi").drop("_row")

@@ -66,6 +66,15 @@ def test_repeated_rows_and_null_ids_keep_one(spark):
         (False, 3, False), (False, 3, True), (True, 1, True), (True, 3, False)]
 
 
+def test_rows_loaded_twice_stay_once(spark):
+    one, two = "a few words that make up a text", "something else entirely, without a word in common"
+    rows = [(1, one), (1, one), (1, two), (None, one), (None, two), (None, "third one"), (None, "third one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    left = [(1, one), (1, two), (None, "third one")]
+    for keep in (exact_dedup.keep_first_copies, simhash.keep_one_of_each):
+        assert sorted(map(tuple, keep(docs).collect()), key=str) == sorted(left, key=str)
+
+
 def test_shards_are_minimal_and_whole(docs, texts):
     rows = sharding.shard_by_size(docs, shards=7).collect()
     assert len(rows) == len(texts)

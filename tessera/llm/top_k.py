@@ -55,8 +55,8 @@ def _best(query: np.ndarray, score: np.ndarray, ids: np.ndarray, k: int) -> tupl
 class Block:
     """A bounded block of queries with the score range that holds each k-th value."""
 
-    def __init__(self, ids: np.ndarray, matrix: np.ndarray, largest_norm: float, k: int, bins: int):
-        self.ids, self.matrix, self.k, self.bins = ids, matrix, k, bins
+    def __init__(self, first: int, ids: np.ndarray, matrix: np.ndarray, largest_norm: float, k: int, bins: int):
+        self.first, self.ids, self.matrix, self.k, self.bins = first, ids, matrix, k, bins
         bound = np.ceil(np.sqrt((matrix**2).sum(axis=1)) * largest_norm).astype(np.int64) + 1
         self.low, self.high, self.need = -bound, bound, np.full(len(ids), k, np.int64)
 
@@ -114,8 +114,9 @@ class Block:
                 held = [_best(*map(np.concatenate, zip(*held)), self.k)]
         if held:
             query, score, ids = _best(*map(np.concatenate, zip(*held)), self.k)
-            yield pa.RecordBatch.from_arrays([pa.array(self.ids[query]), pa.array(ids), pa.array(score)],
-                                             names=["query_id", "vec_id", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(self.first + query), pa.array(self.ids[query]), pa.array(ids), pa.array(score)],
+                names=["query", "query_id", "vec_id", "score"])
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024, id_column: str = "vec_id",
@@ -126,26 +127,30 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, scale: int = 1024
     to the smaller id, and a query with fewer than ``k`` other rows gets them
     all.  ``is_query`` is a condition on the id column.  Null vectors and those
     with a null or non-finite component take no part; a shorter vector counts
-    as if it ended in zeros.  Each block of about ``block_rows`` queries reads
+    as if it ended in zeros.  Rows that repeat an id and its vector count once;
+    queries that share an id but not the vector are ranked each by itself.  Each block of about ``block_rows`` queries reads
     the table a few times, so the work is the queries times the rows.
     """
     spark = vectors.sparkSession
-    rows = stored(quantized(vectors, scale, id_column, vector_column), "vectors")
+    given = quantized(vectors, scale, id_column, vector_column)
+    with_id = given.where(F.col("vec_id") != NO_ID).dropDuplicates(["vec_id", "v"])
+    rows = stored(with_id.union(given.where(F.col("vec_id") == NO_ID)), "vectors")
     queries = rows.where(F.coalesce(is_query, F.lit(False)) & (F.col("vec_id") != NO_ID))
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda total, x: total + x.cast("double") * x))
     largest, width = rows.agg(F.max(norm), F.max(F.size("v"))).first()
     blocks = math.ceil(queries.count() / block_rows)
     path = scratch_path(spark, "nearest")
-    result = "query_id long, vec_id long, score long"
+    result, done = "query long, query_id long, vec_id long, score long", 0
     spark.createDataFrame([], result).write.parquet(path)
     for number in range(blocks):
         table = queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == number).toArrow()
         if not table.num_rows:
             continue
-        block = Block(table["vec_id"].to_numpy(), _matrix(table["v"].combine_chunks(), width), largest, k, bins)
+        block = Block(done, table["vec_id"].to_numpy(), _matrix(table["v"].combine_chunks(), width), largest, k, bins)
+        done += table.num_rows
         while (block.high > block.low).any():
             block.refine(rows)
         rows.mapInArrow(block.winners, result).write.mode("append").parquet(path)
-    best_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    best_first = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id")
     return (spark.read.schema(result).parquet(path).withColumn("rank", F.row_number().over(best_first))
             .where(F.col("rank") <= k).select("query_id", "rank", id_out("vec_id"), "score"))

@@ -202,6 +202,16 @@ def test_top_k_with_ties_and_unusable_vectors(spark):
     assert len(found) == 30
 
 
+def test_top_k_of_rows_loaded_twice(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(8)]
+    once = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    one, two = (sorted(map(tuple, top_k.nearest(t, F.col("vec_id") < 2, k=4).collect())) for t in (once, once.union(once)))
+    assert one == two and len(one) == 8
+    other = once.union(spark.createDataFrame([(0, [1.0, 0.0])], once.schema))  # the same id with another vector
+    found = top_k.nearest(other, F.col("vec_id") == 0, k=2).collect()
+    assert sorted((r["rank"], r.vec_id) for r in found) == [(1, 1), (1, 7), (2, 2), (2, 6)]
+
+
 def test_model_beats_token_frequencies_on_held_out_texts(spark, sf001):
     docs = spark.read.parquet(os.path.join(sf001, "documents.parquet"))
     rows = suffix_model.score_texts(docs, F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0").collect()

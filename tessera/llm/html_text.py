@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|textarea|title|iframe|svg|select|button|object|canvas)\b"
-    r".*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/>]*)((?:[^<>\"']|\"[^\"<]*+\"|'[^'<]*+'"
-    # A quoted value may hold "<", but an unclosed quote must not swallow the page.
-    r"|\"[^\"]{0,2000}\"|'[^']{0,2000}')*+)>", re.I | re.S)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=]|$)|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+    r".*?(?:</\1\s*>|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-z][^\s/<>]*)"
+    # A quote opens a value after "=" if the page has one that closes it.  A match always ends, if need be
+    # before a "<" or with the page, so no part of a page is searched twice; without a ">" it is text.
+    r"((?:=\s*+(?:\"[^\"]*+\"|'[^']*+')|[^<>])*+)(>?)", re.I | re.S)
+ATTRIBUTE = re.compile(r"([^\s=/]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|(\S+)))?")
+INVISIBLE = re.compile(r"display\s*:\s*none", re.I)
 WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: Elements that run on within a line; every other element starts a new block.
@@ -58,9 +59,10 @@ def _place(tag: str, attributes: str, outer: int) -> int:
         return -2
     names = set()
     if attributes and tag not in ("html", "body"):
-        if HIDDEN.search(attributes):
+        own = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
+        if "hidden" in own or own.get("aria-hidden", "").lower() == "true" or INVISIBLE.search(own.get("style", "")):
             return -2
-        names = {w.lower() for found in NAMES.findall(attributes) for w in WORD.findall("".join(found))}
+        names = {w.lower() for name in ("class", "id", "role") for w in WORD.findall(own.get(name, ""))}
         if names & FURNITURE_NAMES:
             return -2
     if tag in ARTICLE:
@@ -88,6 +90,8 @@ def blocks_of(page: str) -> list[Block]:
         linked = 0
 
     for token in TOKEN.finditer(page):
+        if token[3] and not token[5]:
+            continue
         if token.start() > at:
             parts.append(page[at:token.start()])
             linked += links and token.start() - at

@@ -226,6 +226,13 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("") == html_text.main_text("<nav>x</nav>") == ""
 
 
+def test_attribute_values_of_any_length():
+    value = '<p class="menu">no</p>' * 500  # made up for the test
+    page = f"<nav data-a='{value}'>no</nav><article data-b='{value}'><p>One</p></article>"
+    assert html_text.main_text(page) == "One"
+    assert html_text.main_text('<article><p>1 <b and "c</p><p title="x>Two</p></article>') == '1 <b and "c\nTwo'
+
+
 def test_minimum_cut_smooths_a_weak_block():
     assert html_text.minimum_cut([3.0, -0.5, 3.0, -4.0], [(0, 1, 1.0), (1, 2, 1.0), (2, 3, 0.1)]) == [
         True, True, True, False]

@@ -32,8 +32,10 @@ INLINE = {"a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "dat
           "img", "ins", "kbd", "label", "mark", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike",
           "strong", "sub", "sup", "time", "tt", "u", "var", "wbr", "br"}
 EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-#: Elements and name parts that mark page furniture; nothing inside them counts as the article.
-FURNITURE = {"nav", "footer", "aside", "menu", "dialog", "head"}
+#: Elements that a page's head may hold; any other ends it, as does text.
+HEAD = {"head", "title", "meta", "link", "base", "basefont", "bgsound"}
+#: Elements and name parts that mark page furniture.
+FURNITURE = {"nav", "footer", "aside", "menu", "dialog"}
 FURNITURE_NAMES = {
     "ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment",
     "comments", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login", "masthead", "menu", "modal",
@@ -46,36 +48,54 @@ ARTICLE = {"article", "main"}
 ARTICLE_NAMES = {"article", "content", "entry", "post", "story", "main"}
 
 
+#: First parts of names that say what a page has or deals with, not what the element is.
+ABOUT = {"has", "with", "without", "no", "category", "tag"}
+#: The mark of what is not displayed; nothing inside it counts.
+HIDDEN = -9
+
+
 class Block:
-    __slots__ = ("text", "linked", "place", "parent", "tag")
+    __slots__ = ("text", "linked", "mark", "parent", "tag")
 
-    def __init__(self, text: str, linked: int, place: int, parent: int, tag: str):
-        self.text, self.linked, self.place, self.parent, self.tag = text, linked, place, parent, tag
+    def __init__(self, text: str, linked: int, mark: int, parent: int, tag: str):
+        self.text, self.linked, self.mark, self.parent, self.tag = text, linked, mark, parent, tag
 
 
-def _place(tag: str, attributes: str, outer: int) -> int:
-    """Where an element puts its text: 1 the article, 0 unknown, -1 a frame, -2 furniture."""
-    if outer == -2 or tag in FURNITURE:
-        return -2
-    names = set()
+def _mark(tag: str, attributes: str, outer: int) -> int:
+    """How an element marks its text: 2 or 1 the article, 0 nothing, -1 a frame, -2 or -3 furniture, or HIDDEN."""
+    if outer == HIDDEN or tag == "head":
+        return HIDDEN
+    article = furniture = header = False
     if attributes and tag not in ("html", "body"):
         own = {name.lower(): a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes)}
         if "hidden" in own or own.get("aria-hidden", "").lower() == "true" or INVISIBLE.search(own.get("style", "")):
-            return -2
-        names = {w.lower() for name in ("class", "id", "role") for w in WORD.findall(own.get(name, ""))}
-        if names & FURNITURE_NAMES:
-            return -2
-    if tag in ARTICLE:
-        return 1
-    if tag == "form" or outer != 1 and (tag in FRAMES or "header" in names):
-        return -1
-    return 1 if outer == 0 and names & ARTICLE_NAMES else outer
+            return HIDDEN
+        for name in " ".join(own.get(key, "") for key in ("class", "id", "role")).split():
+            words = [w.lower() for w in WORD.findall(name)]
+            if words and words[0] not in ABOUT:
+                if FURNITURE_NAMES.isdisjoint(words):
+                    article |= not ARTICLE_NAMES.isdisjoint(words)
+                    header |= "header" in words
+                else:
+                    furniture = True
+    if tag == "main":
+        return 2
+    if tag == "article":  # teasers and comments are articles too, so what is around one counts
+        own_mark = 2 if not furniture else 1 if article else -1
+        return min(outer, own_mark) if own_mark < 0 else own_mark + min(outer, 0)
+    if tag in FURNITURE:
+        return -3
+    if furniture:
+        return min(outer, -2)
+    if tag == "form" or outer < 1 and (tag in FRAMES or header):
+        return min(outer, -1)
+    return 1 if article and outer in (-1, 0) else outer
 
 
 def blocks_of(page: str) -> list[Block]:
     """Text blocks in page order, character references decoded and white space runs made one space."""
     blocks: list[Block] = []
-    stack, number = [("", 0, 0)], 0  # element, place, number
+    stack, number = [("", 0, 0)], 0  # element, mark, number
     parts: list[str] = []
     linked, links, at = 0, 0, 0
 
@@ -83,9 +103,9 @@ def blocks_of(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            tag, place, parent = next(e for e in reversed(stack) if e[0] not in INLINE)
+            tag, mark, parent = next(e for e in reversed(stack) if e[0] not in INLINE)
             group = next((e[2] for e in reversed(stack) if e[0] not in INLINE and e[0] not in ("p", "li")), parent)
-            blocks.append(Block(text, min(linked, len(text)), place, group, tag))
+            blocks.append(Block(text, min(linked, len(text)), mark, group, tag))
         parts.clear()
         linked = 0
 
@@ -93,6 +113,8 @@ def blocks_of(page: str) -> list[Block]:
         if token[3] and not token[5]:
             continue
         if token.start() > at:
+            if stack[-1][0] == "head" and not page[at:token.start()].isspace():
+                stack.pop()
             parts.append(page[at:token.start()])
             linked += links and token.start() - at
         at = token.end()
@@ -108,7 +130,10 @@ def blocks_of(page: str) -> list[Block]:
             if depth and (tag not in INLINE or all(e[0] in INLINE for e in stack[depth:])):
                 links -= sum(e[0] == "a" for e in stack[depth:])
                 del stack[depth:]
-        elif tag not in EMPTY:
+            continue
+        if stack[-1][0] == "head" and tag not in HEAD:
+            stack.pop()
+        if tag not in EMPTY:
             if tag not in INLINE:  # a new block ends an open paragraph
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] not in INLINE), 0)
                 if depth and stack[depth][0] == "p":
@@ -116,21 +141,21 @@ def blocks_of(page: str) -> list[Block]:
                     del stack[depth:]
             number += 1
             links += tag == "a"
-            stack.append((tag, _place(tag, token[4], stack[-1][1]), number))
+            stack.append((tag, _mark(tag, token[4], stack[-1][1]), number))
     parts.append(page[at:])
     close()
     return blocks
 
 
-def content_odds(block: Block, has_article: bool) -> float:
-    """The classifier: positive if calling the block boilerplate costs more than calling it content."""
-    if block.place == -2:
-        return -8.0
-    if block.place == 1:
-        return 6.0
+def content_odds(block: Block, covered: float) -> float:
+    """The classifier: positive if calling the block boilerplate costs more than calling it content.
+
+    ``covered`` is 1 if the page has blocks marked as article, else 0.
+    """
     links = block.linked / len(block.text)
     prose = block.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote")
-    return min(len(block.text) / 40, 4.0) + prose - 1.0 - 6.0 * links - 6.0 * has_article + 3.0 * block.place
+    text = min(len(block.text) / 40, 4.0) + prose - 1.0 - 6.0 * links
+    return text + 2.5 * block.mark - 6.0 * covered * (block.mark < 1)
 
 
 def minimum_cut(odds: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
@@ -176,16 +201,16 @@ def minimum_cut(odds: list[float], edges: list[tuple[int, int, float]]) -> list[
 
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, one per line."""
-    blocks = blocks_of(page or "")
-    has_article = any(b.place == 1 for b in blocks)
+    blocks = [b for b in blocks_of(page or "") if b.mark != HIDDEN]
+    covered = float(any(b.mark > 0 for b in blocks))
     edges, last = [], {}
     for i, block in enumerate(blocks):
         if i:
-            edges.append((i - 1, i, 0.5 if blocks[i - 1].place == block.place else 0.1))
+            edges.append((i - 1, i, 0.5 if blocks[i - 1].mark == block.mark else 0.1))
         if block.parent in last:
             edges.append((last[block.parent], i, 1.0))
         last[block.parent] = i
-    content = minimum_cut([content_odds(b, has_article) for b in blocks], edges)
+    content = minimum_cut([content_odds(b, covered) for b in blocks], edges)
     return "\n".join(b.text for b, kept in zip(blocks, content) if kept)
 
 

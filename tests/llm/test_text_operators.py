@@ -233,6 +233,17 @@ def test_attribute_values_of_any_length():
     assert html_text.main_text('<article><p>1 <b and "c</p><p title="x>Two</p></article>') == '1 <b and "c\nTwo'
 
 
+def test_marks_around_an_article_do_not_lose_it():
+    prose = "A sentence that is long enough to be part of an article, and then a little longer."  # made up for the test
+    body = f"<h2>Title</h2><p>{prose}</p><p>Short.</p>"
+    want = f"Title\n{prose}\nShort."
+    for page in (f"<html><head><meta charset=utf-8><title>no</title><body>{body}", f"<head><title>no</title>{body}",
+                 f'<div class="layout has-sidebar"><article>{body}</article><div class="sidebar">no</div></div>',
+                 f'<article class="post category-search">{body}</article>', f'<div class="widget"><main>{body}</main></div>',
+                 f'<div class="social widget"><article>{body}</article></div>', f"<aside><main>{body}</main></aside>"):
+        assert html_text.main_text(page) == want, page
+
+
 def test_minimum_cut_smooths_a_weak_block():
     assert html_text.minimum_cut([3.0, -0.5, 3.0, -4.0], [(0, 1, 1.0), (1, 2, 1.0), (2, 3, 0.1)]) == [
         True, True, True, False]

@@ -150,7 +150,8 @@ def blocks_of(page: str) -> list[Block]:
 def content_odds(block: Block, covered: float) -> float:
     """The classifier: positive if calling the block boilerplate costs more than calling it content.
 
-    ``covered`` is 1 if the page has blocks marked as article, else 0.
+    ``covered`` is the share of the page's running text in blocks marked as
+    article; the higher it is, the less likely text outside them belongs to it.
     """
     links = block.linked / len(block.text)
     prose = block.tag in ("p", "h1", "h2", "h3", "h4", "h5", "h6", "pre", "blockquote")
@@ -202,7 +203,8 @@ def minimum_cut(odds: list[float], edges: list[tuple[int, int, float]]) -> list[
 def main_text(page: str | None) -> str:
     """The article's blocks in page order, one per line."""
     blocks = [b for b in blocks_of(page or "") if b.mark != HIDDEN]
-    covered = float(any(b.mark > 0 for b in blocks))
+    running = sum(len(b.text) - b.linked for b in blocks)
+    covered = sum(len(b.text) - b.linked for b in blocks if b.mark > 0) / max(1, running)
     edges, last = [], {}
     for i, block in enumerate(blocks):
         if i:

@@ -244,6 +244,14 @@ def test_marks_around_an_article_do_not_lose_it():
         assert html_text.main_text(page) == want, page
 
 
+def test_text_and_links_count_besides_marks():
+    prose = "A sentence that is long enough to be part of an article, and then a little longer."  # made up for the test
+    page = f'<h1 class="entry-title">Title</h1><div class="body-text">{prose}</div><div class="body-text">{prose}</div>'
+    assert html_text.main_text(page) == f"Title\n{prose}\n{prose}"
+    links = "".join(f"<li><a href=/{i}>Another page {i}</a></li>" for i in range(9))
+    assert html_text.main_text(f"<article><p>{prose}</p><ul>{links}</ul></article>") == prose
+
+
 def test_minimum_cut_smooths_a_weak_block():
     assert html_text.minimum_cut([3.0, -0.5, 3.0, -4.0], [(0, 1, 1.0), (1, 2, 1.0), (2, 3, 0.1)]) == [
         True, True, True, False]

@@ -23,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -171,8 +172,8 @@ def score_texts(docs: DataFrame, learned: Column, symbol_share: float = 1e-4, kn
     (tokens seen in learned texts), ``train_tokens``, ``base_score`` (add-one
     smoothed token frequencies) and ``score`` (the model), both log10
     probabilities of the whole text in which all unknown words are one token.
-    A null or empty text has its end alone; rows that repeat an id are scored
-    as one text.
+    A null or empty text has its end alone; rows that repeat an id, or have
+    none, are scored each by itself.
     """
     spark = docs.sparkSession
     texts = id_and_text(docs, id_column, text_column)
@@ -202,31 +203,33 @@ def score_texts(docs: DataFrame, learned: Column, symbol_share: float = 1e-4, kn
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A row for each text with its symbols and the sums of its known words, and one for each other word in it."""
         place_of, base_of, known_of, score_of = known.value
-        kinds = (pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.float64(), pa.int64(), pa.float64())
+        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.float64(), pa.int64(), pa.float64())
 
         def as_batch(rows: list) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                              names=["doc_id", "word", "times", "symbols", "base", "known", "score"])
+                                              names=["row", "doc_id", "word", "times", "symbols", "base", "known", "score"])
 
         rows: list[tuple] = []
+        row = TaskContext.get().partitionId() << 33
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = text.as_py().lower().split()
                 places = [place_of.get(w, RARE) for w in found]
-                rows += [(doc_id, w, n, None, 0.0, 0, 0.0)
+                rows += [(row, None, w, n, None, 0.0, 0, 0.0)
                          for w, n in Counter(w for w, p in zip(found, places) if not p).items()]
                 own = np.array([*places, END])
                 symbols = np.where(own < alphabet, own, RARE).astype("<u2")
-                rows.append((doc_id, None, len(own), symbols.tobytes(), float(base_of[own].sum()),
+                rows.append((row, doc_id, None, len(own), symbols.tobytes(), float(base_of[own].sum()),
                              int(known_of[own].sum()), float(score_of[own].sum())))
+                row += 1
                 if len(rows) > ROWS_AT_ONCE:
                     yield as_batch(rows)
                     rows = []
         if rows:
             yield as_batch(rows)
 
-    parts = stored(texts.mapInArrow(spell, "doc_id long, word binary, times long, symbols binary, base double, "
-                                           "known long, score double"), "text-symbols")
+    parts = stored(texts.mapInArrow(spell, "row long, doc_id long, word binary, times long, symbols binary, "
+                                           "base double, known long, score double"), "text-symbols")
     sequences = parts.where("word is null")
     tree = spark.sparkContext.broadcast(
         grow_tree(sequences.where(learned).select("symbols"), alphabet, depth))
@@ -237,21 +240,22 @@ def score_texts(docs: DataFrame, learned: Column, symbol_share: float = 1e-4, kn
             for symbols, starts, rows in _joined(batch.column(1), depth):
                 each = np.where(symbols == START, 0.0, tree.value.gain(symbols))
                 gain[rows] = np.add.reduceat(each, starts)
-            score = batch.column(5).to_numpy() + gain
+            score = batch.column(6).to_numpy() + gain
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), batch.column(3), batch.column(4), pa.array(score)],
-                names=["doc_id", "tokens", "base", "known", "score"])
-
-    of_text = sequences.select("doc_id", "symbols", F.col("times").alias("tokens"), "base", "known", "score").mapInArrow(
-        read, "doc_id long, tokens long, base double, known long, score double")
-    of_rare = (parts.where("word is not null").select("doc_id", "word", "times").join(rated.where("not often"), "word")
-               .select("doc_id", F.lit(0).cast("long").alias("tokens"),
+                [batch.column(0), batch.column(2), batch.column(3), batch.column(4), batch.column(5), pa.array(score)],
+                names=["row", "doc_id", "tokens", "base", "known", "score"])
+
+    of_text = sequences.select("row", "symbols", "doc_id", F.col("times").alias("tokens"), "base", "known",
+                               "score").mapInArrow(
+        read, "row long, doc_id long, tokens long, base double, known long, score double")
+    of_rare = (parts.where("word is not null").select("row", "word", "times").join(rated.where("not often"), "word")
+               .select("row", F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("tokens"),
                        (F.col("times") * F.log10(F.col("n_learned") + 1.0)).alias("base"),
                        F.when(F.col("n_learned") > 0, F.col("times")).otherwise(0).alias("known"),
                        (F.col("times") * F.col("score")).alias("score")))
     end_base = math.log10(learned_ends + 1)
-    return (of_text.union(of_rare).groupBy("doc_id")
-            .agg(*(F.sum(c).alias(c) for c in ("tokens", "base", "known", "score")))
+    return (of_text.union(of_rare).groupBy("row")
+            .agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("tokens", "base", "known", "score")))
             .select(id_out(), F.col("tokens").alias("n_tokens"),
                     (F.col("known") + int(learned_ends > 0)).alias("n_known"),
                     F.lit(tokens).cast("long").alias("train_tokens"),

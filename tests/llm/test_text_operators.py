@@ -218,6 +218,13 @@ def test_model_beats_token_frequencies_on_held_out_texts(spark, sf001):
     assert np.mean([r.score > r.base_score for r in rows]) > 0.9
 
 
+def test_rows_that_share_an_id_are_scored_each_by_itself(spark):
+    rows = [(1, "one two"), (1, "one two three"), (None, "one"), (None, ""), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = suffix_model.score_texts(docs, F.lit(True)).collect()
+    assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 1), (0, 1), (0, 2), (1, 3), (1, 4)]
+
+
 def test_main_text():
     page = """<html><head><title>no</title></head><body><nav><a href=/>no</a></nav><main><article><h1>Title</h1>
         <p>One<br>line &amp; <b>bo</b>ld<p>Two<aside>no</aside><div class="comments"><p>no</p></div></article></main>

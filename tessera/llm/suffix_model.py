@@ -1,18 +1,17 @@
 """Language-model scoring with a probabilistic suffix tree.
 
-Texts are sequences of words and a final end.  Words that make up a fixed share
-of the corpus are symbols of their own, all others share one symbol, so the
-alphabet is bounded however many words there are.  The tree holds contexts of
-up to ``depth`` preceding symbols.  A context is a candidate if it is frequent,
-and is kept if its next-symbol distribution diverges from its parent's by more
-than chance explains; kept distributions are smoothed towards their parent's.
-A symbol is scored by the longest suffix of its history in the tree, and a word
-within the shared symbol by its own discounted frequency.  What is discounted
-is the chance of an unknown word.
-
-Word counts grow with the corpus.  They stay a distributed table, which texts
-meet in a join; only the words of the alphabet, which most tokens belong to,
-are looked up in every task.
+Texts are sequences of words between a start and an end.  The tree holds
+contexts of up to ``depth`` preceding words.  A context is a candidate once it
+was seen a fixed number of times, so the tree grows with the corpus.  It is kept
+if the words after it diverge from those after its parent by more than chance
+explains, and its distribution is smoothed towards its parent's.  What is
+discounted from single words is the chance of an unknown one.
+
+A smoothed chance is a product: the parent's chance, a factor of the context,
+and one of the word after it if they were seen together.  So the tree is a table
+of logarithms by word sequence, and a text's score is the sum of those in it.
+Words and sequences grow with the corpus.  They stay distributed tables, which
+texts meet in a join; only the most frequent ones are looked up in every task.
 """
 
 from __future__ import annotations
@@ -20,9 +19,11 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,11 @@ WORDS_AT_ONCE = 300_000
 SYMBOLS_AT_ONCE = 1 << 20
 ROWS_AT_ONCE = 50_000
 DISCOUNT = 0.6
-RARE, START, END, FIRST_WORD = 0, 1, 2, 3  # symbols; 16 bits each
-BITS = np.uint64(16)
+START, END, FIRST_WORD = 1, 2, 3  # places of the words every task knows begin after these; 0 is any other word
+SEED = 42  # that of Spark's xxhash64
+START_CODE, END_CODE = (xxhash.xxh64_intdigest(x, SEED) for x in (b" start", b" end"))  # no word has a space
+STEP = np.uint64(0x9E3779B97F4A7C15)
+FILTER_BITS = 27
 
 
 def _at(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -45,39 +49,6 @@ def _at(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return at, table[at] == values
 
 
-def _histories(symbols: np.ndarray, length: int) -> np.ndarray:
-    """The ``length`` symbols before each position as one number; texts are padded with START."""
-    code = np.zeros(len(symbols), np.uint64)
-    for back in range(length, 0, -1):
-        code <<= BITS
-        code[back:] |= symbols[:-back]
-    return code
-
-
-class SuffixTree:
-    """Kept contexts with their counts, by length, over the distribution of single symbols."""
-
-    def __init__(self, single: np.ndarray, pull: float = 50.0):
-        self.single, self.pull = (single + 0.5) / (single + 0.5).sum(), pull
-        self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
-
-    def chance(self, symbols: np.ndarray, histories: list[np.ndarray]) -> np.ndarray:
-        """Probability of each symbol after its history; ``histories`` has a code for each length."""
-        out = self.single[symbols]
-        for history, (contexts, totals, pairs, counts) in zip(histories, self.levels):
-            at, known = _at(contexts, history)
-            at, here = at[known], np.flatnonzero(known)
-            place, seen = _at(pairs, (history[here] << BITS) | symbols[here])
-            n = np.where(seen, counts[place], 0) if len(counts) else 0
-            out[here] = (n + self.pull * out[here]) / (totals[at] + self.pull)
-        return out
-
-    def gain(self, symbols: np.ndarray) -> np.ndarray:
-        """log10 of how much likelier each symbol is after its history than by itself."""
-        histories = [_histories(symbols, i + 1) for i in range(len(self.levels))]
-        return np.log10(self.chance(symbols, histories) / self.single[symbols])
-
-
 def count_words(docs: DataFrame, learned: Column) -> DataFrame:
     """``(word, n, n_learned)`` over all texts; ``docs`` has ``doc_id`` and binary ``text``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,70 +71,87 @@ def count_words(docs: DataFrame, learned: Column) -> DataFrame:
             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_learned").alias("n_learned")))
 
 
-def _joined(column: pa.Array, depth: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Symbols of many texts in a row, each after ``depth`` starts; where texts begin, and their rows."""
-    pad, parts, starts, rows, size = np.full(depth, START, np.uint64), [], [], [], 0
+def _sequences(column: pa.Array, depth: int) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+    """Codes of the 1 to ``depth + 1`` words that end at each word of many texts, its place in its text, and the row."""
+    def as_arrays() -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+        words, sizes = np.concatenate(parts), np.array([len(p) for p in parts])
+        codes = [words]
+        for _ in range(depth):
+            longer = words.copy()
+            longer[1:] += codes[-1][:-1] * STEP
+            codes.append(longer)
+        return codes, np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(rows, sizes)
+
+    parts, rows, size = [], [], 0
     for row, packed in enumerate(column):
-        own = np.frombuffer(packed.as_py(), "<u2").astype(np.uint64)
-        parts += [pad, own]
-        starts.append(size)
+        parts.append(np.frombuffer(packed.as_py(), "<u8"))
         rows.append(row)
-        size += depth + len(own)
+        size += len(parts[-1])
         if size > SYMBOLS_AT_ONCE:
-            yield np.concatenate(parts), np.array(starts), np.array(rows)
-            parts, starts, rows, size = [], [], [], 0
+            yield as_arrays()
+            parts, rows, size = [], [], 0
     if rows:
-        yield np.concatenate(parts), np.array(starts), np.array(rows)
+        yield as_arrays()
+
+
+def _filter_of(codes: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size that holds every ``code``, and by chance some others."""
+    slot = F.shiftrightunsigned("code", 64 - FILTER_BITS)
+    table = (codes.select(F.shiftright(slot, 6).alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, "
+                                                                    f"{64 - FILTER_BITS}) & 63 as int))").alias("bit"))
+             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
+    out = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    out[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
+    return out
 
 
-def grow_tree(sequences: DataFrame, alphabet: int, depth: int = 3, least_share: float = 1e-4) -> SuffixTree:
-    """Learn a tree from ``sequences(symbols)``, packed 16-bit symbols.
+def _maybe_in(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    slot = codes >> np.uint64(64 - FILTER_BITS)
+    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
 
-    A context makes up at least ``least_share`` of all positions, so a level
-    has at most ``1 / least_share`` of them, whatever the corpus' size.
+
+def grow_tree(sequences: DataFrame, single: DataFrame, depth: int = 3, least: int = 30, pull: float = 50.0) -> DataFrame:
+    """Learn a tree from ``sequences(symbols)``, packed codes of words, and ``single(code, n, chance)``.
+
+    Returns ``(code, n, value)``: what each occurrence of a word sequence adds to
+    the log10 chance of a text, in up to two rows.  A context was seen ``least`` times or more.
     """
-    def pairs_after(contexts: np.ndarray | None, length: int) -> tuple[np.ndarray, np.ndarray]:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for symbols, _, _ in _joined(batch.column(0), depth):
-                    here, history = symbols != START, _histories(symbols, length)
-                    if contexts is not None:
-                        here &= _at(contexts, history)[1]
-                    found, n = np.unique((history[here] << BITS) | symbols[here], return_counts=True)
-                    yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)],
-                                                     names=["pair", "n"])
-
-        table = (sequences.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
-                 .toArrow())
-        pair, n = table["pair"].to_numpy().view(np.uint64), table["n"].to_numpy()
-        order = np.argsort(pair)
-        return pair[order], n[order]
-
-    symbols, n = pairs_after(None, 0)
-    single = np.zeros(alphabet)
-    single[symbols.astype(np.int64)] = n
-    tree, positions = SuffixTree(single), n.sum()
-    contexts = np.append(symbols[n >= least_share * positions], np.uint64(START))
+    spark, shorter, levels = sequences.sparkSession, single, []
     for length in range(1, depth + 1):
-        contexts = np.sort(contexts)
-        pairs, n = pairs_after(contexts, length)
-        if not len(pairs):
-            break
-        own, first, row = np.unique(pairs >> BITS, return_index=True, return_inverse=True)
-        totals, choices = np.add.reduceat(n, first), np.diff(np.append(first, len(pairs)))
-        history = pairs >> BITS
-        shorter = [history & np.uint64((1 << 16 * i) - 1) for i in range(1, length)]
-        parent = tree.chance(pairs & np.uint64(0xFFFF), shorter)
-        # Twice the log-likelihood ratio is about chi-square with one degree per choice if nothing diverges.
-        ratio = 2 * np.add.reduceat(n * np.log(n / totals[row] / parent), first)
-        kept = ratio > choices + 4 * np.sqrt(2 * choices)
-        tree.levels.append((own[kept], totals[kept], pairs[kept[row]], n[kept[row]]))
-        # A pair is a context one symbol longer; END is followed by nothing.
-        contexts = pairs[(n >= least_share * positions) & (pairs & np.uint64(0xFFFF) != END)]
-    return tree
-
+        frequent = spark.sparkContext.broadcast(_filter_of(shorter.where(F.col("n") >= least)))
 
-def score_texts(docs: DataFrame, learned: Column, symbol_share: float = 1e-4, known_share: float = 1e-6,
+        def count(batches: Iterator[pa.RecordBatch], length: int = length, frequent=frequent) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for codes, place, _ in _sequences(batch.column(0), length):
+                    here = np.flatnonzero(place >= length)
+                    here = here[_maybe_in(frequent.value, codes[length - 1][here - 1])]
+                    found, first, n = np.unique(codes[length][here], return_index=True, return_counts=True)
+                    at = here[first]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(c.view(np.int64)) for c in (codes[length - 1][at - 1], codes[length - 1][at], found)]
+                        + [pa.array(n)], names=["context", "parent", "code", "n"])
+
+        counted = (sequences.mapInArrow(count, "context long, parent long, code long, n long")
+                   .groupBy("context", "parent", "code").agg(F.sum("n").alias("n")))
+        pairs = stored(counted.join(shorter.select(F.col("code").alias("parent"), F.col("chance").alias("before")),
+                                    "parent").drop("parent"), "word-sequences")
+        # Twice the log-likelihood ratio is about chi-square with one degree per choice if nothing diverges.
+        ratio = 2 * (F.sum(F.col("n") * F.log(F.col("n") / F.col("before"))) - F.sum("n") * F.log(F.sum("n")))
+        choices = F.count(F.lit(1))
+        contexts = stored(pairs.groupBy("context").agg(
+            F.sum("n").alias("total"), (ratio > choices + 4 * F.sqrt(2 * choices)).alias("kept"))
+            .where(F.col("total") >= least), "contexts")
+        smoothed = (F.col("n") + pull * F.col("before")) / (F.col("total") + pull)
+        shorter = stored(pairs.join(contexts, "context").select(
+            "code", "n", "kept", F.when(F.col("kept"), smoothed).otherwise(F.col("before")).alias("chance"),
+            F.log10(1 + F.col("n") / (pull * F.col("before"))).alias("value")), "chances")
+        levels += [shorter.where("kept").select("code", "n", "value"),
+                   contexts.where("kept").select(F.col("context").alias("code"), F.col("total").alias("n"),
+                                                 F.log10(pull / (F.col("total") + pull)).alias("value"))]
+    return reduce(DataFrame.union, levels)
+
+
+def score_texts(docs: DataFrame, learned: Column, known_share: float = 1e-6,
                 depth: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Score every whole text; the model learns from the rows for which ``learned`` (on ``doc_id``) holds.
 
@@ -195,7 +183,6 @@ def score_texts(docs: DataFrame, learned: Column, symbol_share: float = 1e-4, kn
     often = F.col("n") >= max(2.0, known_share * all_tokens)
     rated = words.select("word", "n", "n_learned", own.alias("score"), often.alias("often"))
     common = rated.where("often").orderBy(F.desc("n"), "word").toArrow().to_pydict()
-    alphabet = FIRST_WORD + sum(n >= symbol_share * all_tokens for n in common["n"])
     seen = np.array([0] * FIRST_WORD + common["n_learned"])
     known = spark.sparkContext.broadcast(({word: i for i, word in enumerate(common["word"], FIRST_WORD)},
                                           np.log10(seen + 1.0), seen > 0, np.array([0.0] * FIRST_WORD + common["score"])))
@@ -214,11 +201,11 @@ def score_texts(docs: DataFrame, learned: Column, symbol_share: float = 1e-4, kn
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 found = text.as_py().lower().split()
-                places = [place_of.get(w, RARE) for w in found]
+                places = [place_of.get(w, 0) for w in found]
                 rows += [(row, None, w, n, None, 0.0, 0, 0.0)
                          for w, n in Counter(w for w, p in zip(found, places) if not p).items()]
                 own = np.array([*places, END])
-                symbols = np.where(own < alphabet, own, RARE).astype("<u2")
+                symbols = np.array([START_CODE, *(xxhash.xxh64_intdigest(w, SEED) for w in found), END_CODE], "<u8")
                 rows.append((row, doc_id, None, len(own), symbols.tobytes(), float(base_of[own].sum()),
                              int(known_of[own].sum()), float(score_of[own].sum())))
                 row += 1
@@ -231,30 +218,59 @@ def score_texts(docs: DataFrame, learned: Column, symbol_share: float = 1e-4, kn
     parts = stored(texts.mapInArrow(spell, "row long, doc_id long, word binary, times long, symbols binary, "
                                            "base double, known long, score double"), "text-symbols")
     sequences = parts.where("word is null")
-    tree = spark.sparkContext.broadcast(
-        grow_tree(sequences.where(learned).select("symbols"), alphabet, depth))
+    ends = spark.createDataFrame([(int(np.uint64(code).astype(np.int64)), learned_ends, chance) for code, chance in (
+        (START_CODE, 1.0), (END_CODE, 10**end_score))], "code long, n long, chance double")
+    single = (words.where("n_learned > 0").select(F.xxhash64("word").alias("code"), F.col("n_learned").alias("n"),
+                                                  F.pow(F.lit(10.0), own).alias("chance")).union(ends))
+    tree = stored(grow_tree(sequences.where(learned).select("symbols"), single, depth), "suffix-tree")
+    # As with words, the most frequent sequences are bounded in number and looked up in every task.
+    frequent = F.col("n") >= max(2.0, 2 * known_share * all_tokens)
+    table = tree.where(frequent).groupBy("code").agg(F.sum("value").alias("value")).toArrow()
+    codes, values = table["code"].to_numpy().view(np.uint64), table["value"].to_numpy()
+    order = np.argsort(codes)
+    often_seen = spark.sparkContext.broadcast((codes[order], values[order]))
+    others = tree.where(~frequent)
+    rest = spark.sparkContext.broadcast(_filter_of(others))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows with what frequent sequences add to their scores."""
         for batch in batches:
             gain = np.zeros(batch.num_rows)
-            for symbols, starts, rows in _joined(batch.column(1), depth):
-                each = np.where(symbols == START, 0.0, tree.value.gain(symbols))
-                gain[rows] = np.add.reduceat(each, starts)
+            for codes, place, rows in _sequences(batch.column(1), depth):
+                for length, code in enumerate(codes):
+                    at, known = _at(often_seen.value[0], code)
+                    known &= place >= length
+                    gain += np.bincount(rows[known], often_seen.value[1][at[known]], batch.num_rows)
             score = batch.column(6).to_numpy() + gain
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), batch.column(3), batch.column(4), batch.column(5), pa.array(score)],
                 names=["row", "doc_id", "tokens", "base", "known", "score"])
 
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each sequence that may be among the others, with its row."""
+        for batch in batches:
+            own = batch.column(0).to_numpy()
+            for codes, place, rows in _sequences(batch.column(1), depth):
+                for length, code in enumerate(codes):
+                    here = (place >= length) & _maybe_in(rest.value, code)
+                    yield pa.RecordBatch.from_arrays([pa.array(own[rows[here]]), pa.array(code[here].view(np.int64))],
+                                                     names=["row", "code"])
+
     of_text = sequences.select("row", "symbols", "doc_id", F.col("times").alias("tokens"), "base", "known",
                                "score").mapInArrow(
         read, "row long, doc_id long, tokens long, base double, known long, score double")
+    none = F.lit(0).cast("long")
+    of_sequences = (sequences.select("row", "symbols").mapInArrow(send, "row long, code long")
+                    .join(others, "code").select("row", F.lit(None).cast("long").alias("doc_id"), none.alias("tokens"),
+                                                 F.lit(0.0).alias("base"), none.alias("known"),
+                                                 F.col("value").alias("score")))
     of_rare = (parts.where("word is not null").select("row", "word", "times").join(rated.where("not often"), "word")
                .select("row", F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("tokens"),
                        (F.col("times") * F.log10(F.col("n_learned") + 1.0)).alias("base"),
                        F.when(F.col("n_learned") > 0, F.col("times")).otherwise(0).alias("known"),
                        (F.col("times") * F.col("score")).alias("score")))
     end_base = math.log10(learned_ends + 1)
-    return (of_text.union(of_rare).groupBy("row")
+    return (of_text.union(of_rare).union(of_sequences).groupBy("row")
             .agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("tokens", "base", "known", "score")))
             .select(id_out(), F.col("tokens").alias("n_tokens"),
                     (F.col("known") + int(learned_ends > 0)).alias("n_known"),

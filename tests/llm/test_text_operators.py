@@ -225,6 +225,15 @@ def test_rows_that_share_an_id_are_scored_each_by_itself(spark):
     assert sorted((r.doc_id or 0, r.n_tokens) for r in found) == [(0, 1), (0, 1), (0, 2), (1, 3), (1, 4)]
 
 
+def test_contexts_count_however_large_the_corpus(spark):
+    filler = " ".join(f"w{i % 97}" for i in range(6_000))
+    rows = [(i, filler) for i in range(100)] + [(1000 + i, "left right") for i in range(50)]
+    rows += [(2000 + i, "other") for i in range(50)] + [(1, "left right"), (2, "left other")]
+    docs = spark.createDataFrame([(i + 10 * (i > 2 or len(t) > 99), t) for i, t in rows], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in suffix_model.score_texts(docs, F.col("doc_id") > 2).where("doc_id < 3").collect()}
+    assert found[1] > found[2] + 0.5
+
+
 def test_main_text():
     page = """<html><head><title>no</title></head><body><nav><a href=/>no</a></nav><main><article><h1>Title</h1>
         <p>One<br>line &amp; <b>bo</b>ld<p>Two<aside>no</aside><div class="comments"><p>no</p></div></article></main>

@@ -13,7 +13,7 @@ import time
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.keyed import join_per_key
@@ -153,12 +153,10 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
                         .groupBy("dst")
                         .agg(((1.0 - reset) * F.sum(F.col("weight") * F.col("delta"))).alias("delta"))
                         .withColumnRenamed("dst", "id")
-                        .observe(sent := Observation(), F.count_if(F.col("delta") > tol).alias("active"))
                         .checkpoint(eager=True))
             rounds.append(frontier)
-            still_active = sent.get["active"]  # counted while the round was written
-            log.debug("pagerank round %d: %d active, %.3fs", round_no, still_active, time.perf_counter() - started)
-            if still_active == 0:
+            log.debug("pagerank round %d: %.3fs", round_no, time.perf_counter() - started)
+            if frontier.where(F.col("delta") > tol).isEmpty():
                 log.info("pagerank converged after %d rounds", round_no)
                 break
         else:

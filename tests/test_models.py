@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -176,10 +177,17 @@ def test_chi_square_matches_spark(spark, sf001):
     _, scored = flowers.select_slots_by_chi_square(rows, 4)
     indexed = label_indexer(with_vector(rows)).transform(with_vector(rows))
     want = ChiSquareTest.test(indexed, "vec", "label_index").first()
-    for p_value, slot, statistic, dof in scored:
+    for log_p_value, slot, statistic, dof in scored:
         assert statistic == pytest.approx(want.statistics[slot], rel=1e-9)
         assert dof == want.degreesOfFreedom[slot]
-        assert p_value == pytest.approx(want.pValues[slot], rel=1e-6, abs=1e-12)
+        assert math.exp(log_p_value) == pytest.approx(want.pValues[slot], rel=1e-6, abs=1e-12)
+
+
+def test_binary_model_scores_after_pagerank(spark, sf0001):
+    """A graph job leaves the session fit for models that carry it in their training summary."""
+    from tessera.plans import follows
+    assert follows.vertex_pagerank(spark, sf0001).count() > 0
+    assert flowers.flower_logistic_binary(spark, sf0001).collect()
 
 
 def _tail_closed_form(stat, dof):

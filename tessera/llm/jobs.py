@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import (byte_bpe, exact_dedup, html_text, language_id, packing, sharding, simhash, suffix_dedup,
-                         suffix_model, top_k)
+from tessera.llm import (byte_bpe, collocations, exact_dedup, html_text, language_id, packing, sharding, simhash,
+                         suffix_dedup, suffix_model, top_k)
 from tessera.llm.common import tokenizer_file
 from tessera.sources.tables import read_table
 
@@ -77,3 +77,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = suffix_dedup.cut_repeats(read_table(spark, data_dir, "documents"))
     return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
                       F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language that occur together far more often than their parts would by chance."""
+    return collocations.find_collocations(read_table(spark, data_dir, "documents"), least=100, top=2_000)

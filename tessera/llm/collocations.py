@@ -16,9 +16,12 @@ either side.  Merging both streams gives the counts on both sides of every cut.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
@@ -32,25 +35,21 @@ BREAK, SPACE = 10, 32
 #: Lower-cases A-Z, ends a piece at punctuation and line ends, and makes tabs blanks.
 NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 
-BLOCKS = "block long, lang string, gram int, phrase string, n long, places binary"
+BLOCKS = "block long, lang string, content binary"
 STREAM = "lang string, words array<string>, n long, parts array<long>, extension long"
 
 
-def _block(block: int, lang: str, places: np.ndarray, phrases: pa.Array, counts: np.ndarray) -> pa.Table:
-    """One row for each phrase of a block, and one that says which phrase begins at which word (-1: none)."""
-    there = places >= 0
-    places = places[there | np.concatenate([[False], there[:-1]])[:len(there)]]  # one gap is as good as many
-    size = len(phrases)
-    return pa.table({
-        "block": pa.array(np.full(size + 1, block)), "lang": pa.array([lang] * (size + 1), pa.string()),
-        "gram": pa.array(np.append(np.arange(size), -1).astype(np.int32)),
-        "phrase": pa.concat_arrays([phrases, pa.nulls(1, pa.string())]),
-        "n": pa.array(np.append(counts, 0).astype(np.int64)),
-        "places": pa.concat_arrays([pa.nulls(size, pa.binary()), pa.array([places.astype("<i4").tobytes()])])})
-
-
-def _words(block: int, lang: str, data: bytes) -> pa.Table:
-    """Count the words of normalised text."""
+class Block(NamedTuple):
+    """The phrases of one length in a block of text."""
+
+    places: np.ndarray  # for each word, the number of the phrase that begins there, or -1
+    phrases: pa.Array
+    codes: np.ndarray  # 64-bit hashes of language and phrase
+    counts: np.ndarray
+
+
+def _words(lang: str, data: bytes) -> Block:
+    """The words of normalised text."""
     text = np.frombuffer(data, np.uint8)
     inside = np.concatenate([[False], (text != SPACE) & (text != BREAK), [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
@@ -58,32 +57,50 @@ def _words(block: int, lang: str, data: bytes) -> pa.Table:
     offsets = np.concatenate([[0], np.cumsum(ends - starts)]).astype(np.int32)
     letters = text[inside[1:-1]].tobytes()
     words = pa.StringArray.from_buffers(len(starts), pa.py_buffer(offsets), pa.py_buffer(letters)).dictionary_encode()
-    found = words.indices.to_numpy()
+    found, words = words.indices.to_numpy(), words.dictionary
     piece = np.searchsorted(np.flatnonzero(text == BREAK), starts)
     new_piece = np.concatenate([[0], np.diff(piece) > 0]).astype(np.int64)[:len(found)]
     places = np.full(len(found) + int(new_piece.sum()), -1, np.int32)
     places[np.arange(len(found)) + np.cumsum(new_piece)] = found
-    return _block(block, lang, places, words.dictionary, np.bincount(found, minlength=len(words.dictionary)))
-
-
-def _longer(places: pa.Table, frequent: pa.Table) -> pa.Table:
-    """Count the phrases of a block that are one word longer and whose beginning and ending are frequent."""
-    if not places.num_rows:
-        return places.select(["block", "lang", "gram", "phrase", "n", "places"])
-    at = np.frombuffer(places["places"][0].as_py(), "<i4")
-    kept, phrases = frequent["gram"].to_numpy(), frequent["phrase"].combine_chunks()
-    number = np.full(max(at.max(initial=-1), kept.max(initial=-1)) + 2, -1, np.int64)
+    codes = pd.util.hash_array(np.array([lang, *words.to_pylist()], object), categorize=False)
+    return Block(places, words, _mixed(codes[:1], codes[1:]), np.bincount(found, minlength=len(words)))
+
+
+def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    code = first * np.uint64(0x9E3779B97F4A7C15) + second
+    code = (code ^ (code >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+    return code ^ (code >> np.uint64(32))
+
+
+def _pairs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Phrases that overlap in all but one word make a longer one: at which words, the distinct ones, their counts."""
+    first, second = block.places[:-1], block.places[1:]
+    both = np.flatnonzero((first >= 0) & (second >= 0))
+    pairs = first[both] * np.int64(len(block.phrases)) + second[both]
+    pairs, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+    places = np.full(len(block.places), -1, np.int32)
+    places[both] = which
+    return places, pairs, counts
+
+
+def _only(block: Block, kept: np.ndarray, length: int) -> Block:
+    """The frequent ones among a block's words, or among the phrases one word longer than those it has."""
+    size = max(1, len(block.phrases))
+    if length == 1:
+        places, phrases, codes, counts = block
+        phrases, codes = phrases.take(pa.array(kept)), codes[kept]
+    else:
+        places, pairs, counts = _pairs(block)
+        first, second = pairs[kept] // size, pairs[kept] % size
+        last_words = pa.array([p.rsplit(" ", 1)[-1] for p in block.phrases.take(pa.array(second)).to_pylist()], pa.string())
+        phrases = pc.binary_join_element_wise(block.phrases.take(pa.array(first)), last_words, " ")
+        codes = _mixed(block.codes[first], block.codes[second])
+    number = np.full(len(counts) + 1, -1, np.int32)  # the last entry is for words where no phrase begins
     number[kept] = np.arange(len(kept))
-    at = number[at]  # the last entry is for places without a phrase
-    first, second = at[:-1], at[1:]
-    both = (first >= 0) & (second >= 0)
-    pairs, which, counts = np.unique(first[both] * len(kept) + second[both], return_inverse=True, return_counts=True)
-    longer = np.full(len(at), -1, np.int32)
-    longer[:-1][both] = which
-    last_words = pa.array([p.rsplit(" ", 1)[-1] for p in phrases.to_pylist()], pa.string())
-    size = max(1, len(kept))
-    joined = pc.binary_join_element_wise(phrases.take(pa.array(pairs // size)), last_words.take(pa.array(pairs % size)), " ")
-    return _block(places["block"][0].as_py(), places["lang"][0].as_py(), longer, joined, counts)
+    places = number[places]
+    there = places >= 0
+    gaps = np.concatenate([[False], there[:-1]])[:len(there)]  # one gap is as good as many
+    return Block(places[there | gaps], phrases, codes, counts[kept])
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
@@ -92,15 +109,15 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 
     def flush() -> Iterator[pa.RecordBatch]:
         nonlocal number
-        for lang, own in texts.items():
+        while texts:
+            lang, own = texts.popitem()
             data, start = b"\n".join(own).translate(NORMAL), 0
             while start <= len(data):
                 end = data.rfind(b"\n", start, start + block_bytes) if len(data) - start > block_bytes else len(data)
                 end = end if end >= 0 else data.find(b"\n", start)
                 end = end if end >= 0 else len(data)
-                yield from _words(number, lang, data[start:end]).to_batches()
+                yield _packed(number, lang, _words(lang, data[start:end]))
                 number, start = number + 1, end + 1
-        texts.clear()
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -112,27 +129,65 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
     yield from flush()
 
 
+def _packed(number: int, lang: str, block: Block) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([lang]), pa.array([pickle.dumps(tuple(block), 5)])],
+                                      names=["block", "lang", "content"])
+
+
 def phrase_counts(docs: DataFrame, longest: int, least: int,
                   block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, DataFrame]:
-    """Occurrences of all words by ``lang``, and of every phrase of up to ``longest`` words that has ``least``."""
+    """Occurrences of all words by ``lang``, and of every phrase of up to ``longest`` words that has ``least``.
+
+    Blocks report phrases by hash, which two phrases may share: that can only
+    keep a rare phrase in play, and exact counts of what is left drop it.
+    """
     texts = docs.select(F.coalesce(docs["lang"].cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(docs["text"].cast("binary"), F.lit(b"")).alias("text"))
-    rows, totals, found = texts.mapInArrow(lambda batches: _blocks(batches, block_bytes), BLOCKS), None, []
-    # The hash comes first because numbers sort faster than texts; the phrase itself decides.
-    everywhere = F.sum("n").over(Window.partitionBy(F.xxhash64("lang", "phrase"), "phrase", "lang")).alias("total")
-    for length in range(1, longest + 1):
-        rows = stored(rows, f"phrases-{length}")
-        if length == 1:
-            totals = rows.groupBy("lang").agg(F.sum("n").alias("words_read"))
-        frequent = stored(rows.where("gram >= 0").select("block", "gram", "lang", "phrase", everywhere)
-                          .where(F.col("total") >= least), f"frequent-{length}")
-        found.append(frequent.groupBy("lang", "phrase").agg(F.max("total").alias("n")))
-        rows = (rows.where("gram < 0").groupBy("block")
-                .cogroup(frequent.select("block", "gram", "phrase").groupBy("block")).applyInArrow(_longer, BLOCKS))
-    counts = found[0]
-    for more in found[1:]:
-        counts = counts.union(more)
-    return totals, counts
+
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, Block]]:
+        for batch in batches:
+            for number, lang, content in zip(*batch.columns):
+                yield number.as_py(), lang.as_py(), Block(*pickle.loads(content.as_buffer()))
+
+    def word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, lang, block in contents(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([int(block.counts.sum())])], names=["lang", "n"])
+
+    def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, _, block in contents(batches):
+            codes, counts = block.codes, block.counts
+            if length > 1:
+                _, pairs, counts = _pairs(block)
+                size = max(1, len(block.phrases))
+                codes = _mixed(codes[pairs // size], codes[pairs % size])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(codes.view(np.int64)), pa.array(np.full(len(codes), number)),
+                 pa.array(np.arange(len(codes), dtype=np.int32)), pa.array(counts.astype(np.int32))],
+                names=["code", "block", "gram", "n"])
+
+    def keep(own: pa.Table, frequent: pa.Table) -> pa.Table:
+        batches = [_packed(number, lang, _only(block, np.sort(frequent["gram"].to_numpy()), length))
+                   for number, lang, block in contents(own.combine_chunks().to_batches())]
+        return pa.Table.from_batches(batches, own.schema)
+
+    def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, lang, block in contents(batches):
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(block.phrases), pa.string()), block.phrases,
+                                              pa.array(block.counts.astype(np.int64))], names=["lang", "phrase", "n"])
+
+    blocks = stored(texts.mapInArrow(lambda batches: _blocks(batches, block_bytes), BLOCKS), "phrase-blocks")
+    totals = blocks.mapInArrow(word_totals, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("words_read"))
+    totals = stored(totals, "word-totals")
+    everywhere, found = F.sum("n").over(Window.partitionBy("code")), None
+    for length in range(1, longest + 1):  # the functions above take the length as it is when a step is planned
+        frequent = (blocks.mapInArrow(report, "code long, block long, gram int, n int")
+                    .withColumn("total", everywhere).where(F.col("total") >= least).select("block", "gram"))
+        blocks = stored(blocks.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(keep, BLOCKS),
+                        "phrase-blocks")
+        counts = (blocks.mapInArrow(exact, "lang string, phrase string, n long").groupBy("lang", "phrase")
+                  .agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+        found = counts if found is None else found.union(counts)
+    return totals, found
 
 
 def _read_stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

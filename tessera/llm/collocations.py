@@ -24,13 +24,14 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import stored
 
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 5_000_000
 BREAK, SPACE = 10, 32
 #: Lower-cases A-Z, ends a piece at punctuation and line ends, and makes tabs blanks.
 NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
@@ -63,7 +64,8 @@ def _words(lang: str, data: bytes) -> Block:
     places = np.full(len(found) + int(new_piece.sum()), -1, np.int32)
     places[np.arange(len(found)) + np.cumsum(new_piece)] = found
     codes = pd.util.hash_array(np.array([lang, *words.to_pylist()], object), categorize=False)
-    return Block(places, words, _mixed(codes[:1], codes[1:]), np.bincount(found, minlength=len(words)))
+    counts = np.bincount(found, minlength=len(words)).astype(np.int32)
+    return Block(places, words, _mixed(codes[:1], codes[1:]), counts)
 
 
 def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -130,7 +132,8 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
 
 
 def _packed(number: int, lang: str, block: Block) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([lang]), pa.array([pickle.dumps(tuple(block), 5)])],
+    content = zstandard.compress(pickle.dumps(tuple(block), 5), 1)
+    return pa.RecordBatch.from_arrays([pa.array([number]), pa.array([lang]), pa.array([content])],
                                       names=["block", "lang", "content"])
 
 
@@ -147,7 +150,7 @@ def phrase_counts(docs: DataFrame, longest: int, least: int,
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, Block]]:
         for batch in batches:
             for number, lang, content in zip(*batch.columns):
-                yield number.as_py(), lang.as_py(), Block(*pickle.loads(content.as_buffer()))
+                yield number.as_py(), lang.as_py(), Block(*pickle.loads(zstandard.decompress(content.as_buffer())))
 
     def word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, lang, block in contents(batches):

@@ -13,7 +13,7 @@ import time
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.keyed import join_per_key
@@ -276,3 +276,77 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     per_vertex = (closed.select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("triangles")))
     return (endpoint_ids(edges).join(per_vertex, "id", "left")
             .select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
+
+
+# ---------------------------------------------------------------- distances
+
+#: A frontier of up to so many rows is sent to all tasks; a larger one is joined by vertex.
+SMALL_FRONTIER = 200_000
+
+
+def hops_to(edges: DataFrame, landmarks: DataFrame) -> DataFrame:
+    """Fewest edges from each vertex to each of a few landmarks that it can reach: ``id, landmark, hops``.
+
+    Breadth-first search from all ``landmarks(id)`` at once, against the
+    direction of the edges.  Each round extends only the rows found in the round
+    before, so the work shrinks with them.  Every time the number of rounds has
+    doubled, edges into vertices that know all landmarks are dropped: nothing
+    new can be found there.  A round's rows are counted, and sent to all tasks
+    only while they are few; otherwise hot vertices are split over tasks.
+    """
+    checkpoint_root(edges.sparkSession)
+    back = (edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("id"), F.col("src").alias("next"))
+            .distinct().checkpoint(eager=True))
+    frontier = landmarks.select("id", F.col("id").alias("landmark"), F.lit(0).alias("hops")).distinct().checkpoint()
+    reached, size, targets = frontier, frontier.count(), frontier.count()
+    key, rounds = ["id", "landmark"], 0
+    while size:
+        rounds += 1
+        if size <= SMALL_FRONTIER:
+            steps = back.join(F.broadcast(frontier), "id")
+        else:
+            by_vertex = frontier.groupBy("id").agg(F.collect_list(F.struct("landmark", "hops")).alias("known"))
+            steps = join_per_key(back, by_vertex, "id").select("next", F.inline("known"))
+        found = (steps.select(F.col("next").alias("id"), "landmark", (F.col("hops") + 1).alias("hops")).distinct()
+                 .join(reached.select(*key), key, "left_anti").checkpoint(eager=True))
+        frontier, size = found, found.count()
+        reached = reached.union(found)
+        if rounds & (rounds - 1) == 0 or rounds % 32 == 0:
+            reached = reached.checkpoint(eager=True)  # keeps the plan short
+            done = reached.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") == targets)
+            back = back.join(done.select(F.col("id").alias("next")), "next", "left_anti").select(
+                "id", "next").checkpoint(eager=True)
+    return reached
+
+
+# ---------------------------------------------------------------- suggestions
+
+#: Longest piece of an account's list of contacts that travels as one row.
+LIST_PIECE = 10_000
+
+
+def shared_contacts(edges: DataFrame, k: int = 10) -> DataFrame:
+    """For each vertex the ``k`` vertices that most of its own targets point to: ``id, position, suggested, mutuals``.
+
+    Neither the vertex itself nor its targets are suggested; ties go to the
+    smaller id.  Repeated edges count once and loops not at all.
+
+    Targets travel as lists, and vertices that very many point to are split over
+    tasks.  Two-step paths are counted where they arise, before they are
+    shuffled.  Existing edges join the same count as marks, which saves a second
+    join, and each task passes on at most ``k`` rows of a vertex.
+    """
+    edges = materialize_edges(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
+    pieces = F.ceil(F.col("n") / LIST_PIECE)
+    sizes = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LIST_PIECE)
+    lists = (edges.join(sizes, "src", "left")
+             .groupBy("src", F.pmod(F.xxhash64("dst"), F.coalesce(pieces, F.lit(1))).alias("piece"))
+             .agg(F.collect_list("dst").alias("targets")).select(F.col("src").alias("dst"), "targets"))
+    paths = join_per_key(edges, lists, "dst").select("src", F.explode("targets").alias("suggested"), F.lit(1).alias("path"))
+    known = edges.select("src", F.col("dst").alias("suggested"), F.lit(None).cast("int").alias("path"))
+    counted = (paths.where(F.col("src") != F.col("suggested")).union(known).groupBy("src", "suggested")
+               .agg(F.sum("path").alias("mutuals"), F.count_if(F.col("path").isNull()).alias("edges"))
+               .where(F.col("edges") == 0))
+    order = Window.partitionBy("src").orderBy(F.desc("mutuals"), "suggested")
+    return (counted.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+            .select(F.col("src").alias("id"), "position", "suggested", "mutuals"))

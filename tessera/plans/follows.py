@@ -307,6 +307,16 @@ def user_lines_foreach_notify(spark: SparkSession, data_dir: str, notify=log_use
     return groups
 
 
+def hops_to_landmarks(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """How many follows separate each account from the ``k`` most-followed ones."""
+    return graph.hops_to(edges(spark, data_dir), top_followed(spark, data_dir, k).select(F.col("dst").alias("id")))
+
+
+def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Whom each account might follow next: those whom most of the accounts it follows already follow."""
+    return graph.shared_contacts(edges(spark, data_dir), k)
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 # Typed edges and user names, shared by the statements below.
@@ -374,3 +384,18 @@ p AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst)
 SELECT a.src, CAST(count(*) AS BIGINT) AS follows, CAST(count(b.src) AS BIGINT) AS followed_back,
        count(b.src) / count(*) AS share
 FROM p a LEFT JOIN p b ON a.src = b.dst AND a.dst = b.src GROUP BY a.src"""
+
+SUGGESTIONS_SQL = f"""WITH {EDGES_CTE}, pairs AS (SELECT DISTINCT src, dst FROM edges WHERE src <> dst),
+paths AS (
+  SELECT a.src AS id, b.dst AS suggested, count(*) AS mutuals
+  FROM pairs a JOIN pairs b ON a.dst = b.src WHERE a.src <> b.dst GROUP BY ALL),
+fresh AS (SELECT p.* FROM paths p ANTI JOIN pairs e ON p.id = e.src AND p.suggested = e.dst)
+SELECT id, CAST(row_number() OVER (PARTITION BY id ORDER BY mutuals DESC, suggested) AS INTEGER) AS position,
+       suggested, mutuals
+FROM fresh QUALIFY position <= 10"""
+HOPS_SQL = f"""WITH RECURSIVE {EDGES_CTE}, pairs AS (SELECT DISTINCT src, dst FROM edges),
+landmarks AS (SELECT dst AS id FROM edges GROUP BY dst ORDER BY count(*) DESC, dst LIMIT 3),
+walks AS (
+  SELECT id, id AS landmark, 0 AS hops FROM landmarks
+  UNION SELECT p.src, w.landmark, w.hops + 1 FROM walks w JOIN pairs p ON p.dst = w.id WHERE w.hops < 30)
+SELECT id, landmark, min(hops) AS hops FROM walks GROUP BY id, landmark"""

@@ -9,19 +9,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from tessera.functions.text import jvm_trim
 from tessera.operators import keyed
-from tessera.sources.json_lines import parse_json_lines
+from tessera.sources.json_lines import CORRUPT, parse_json_lines
 from tessera.sources.lines import name_age
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_lines, read_table
 
 PERSON = StructType([StructField("name", StringType(), True), StructField("age", LongType(), True)])
+PROFILE = StructType([*PERSON.fields, StructField("city", StringType(), True),
+                      StructField("tags", ArrayType(StringType()), True)])
 DEFAULT_NEEDLE = "ö"
 
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_json_lines(read_table(spark, data_dir, "profile_json"))
+    """Profiles with an inferred schema; fields of a profile that no line has are null."""
+    return parse_json_lines(read_table(spark, data_dir, "profile_json"), expected=PROFILE)
 
 
 def profile_json_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,6 +98,23 @@ def line_contains_filter(spark: SparkSession, data_dir: str, needle: str = DEFAU
     return read_table(spark, data_dir, "roster_lines").where(F.col("line").contains(needle)).select("line")
 
 
+def merge_people(spark: SparkSession, profile_files: str, roster_files: str, quarantine: str) -> DataFrame:
+    """One directory of all people in JSON files and comma-separated text files, with the lines each source has.
+
+    A person is a name, without white space around it, and an age; null equals
+    only null.  Profile lines that are not JSON objects are appended to the
+    Parquet folder ``quarantine`` instead.  Lines are counted per person before
+    the sources meet, so a person who fills a source travels as one row a task.
+    """
+    parsed = parse_json_lines(read_lines(spark, profile_files), schema=PERSON)
+    parsed.where(F.col(CORRUPT).isNotNull()).select(F.col(CORRUPT).alias("line")).write.mode("append").parquet(quarantine)
+    profile, roster = F.col("source") == "profile", F.col("source") == "roster"
+    people = (parsed.where(F.col(CORRUPT).isNull()).select("name", "age", F.lit("profile").alias("source"))
+              .unionByName(name_age(read_lines(spark, roster_files)).withColumn("source", F.lit("roster"))))
+    return (people.groupBy(jvm_trim(F.col("name")).alias("name"), "age")
+            .agg(F.count_if(profile).alias("in_profiles"), F.count_if(roster).alias("in_roster")))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 # Roster lines typed as (name, age): field 1 as written, field 2 trimmed.
@@ -122,3 +143,10 @@ PROFILE_OVER_21_SQL = f"SELECT name, age, city, tags FROM ({PROFILES_SQL}) p WHE
 PROFILE_AGE_COUNTS_SQL = f"SELECT age, CAST(count(*) AS BIGINT) AS count FROM ({PROFILES_SQL}) p GROUP BY age"
 PROFILE_NAMES_SQL = f"SELECT name FROM ({PROFILES_SQL}) p"
 PROFILE_AS_PERSON_SQL = f"SELECT name, age FROM ({PROFILES_SQL}) p"
+
+DIRECTORY_SQL = rf"""WITH {ROSTER_CTE}, people AS (
+  SELECT name, age, 1 AS p, 0 AS r FROM ({PROFILES_SQL}) x WHERE _corrupt_record IS NULL
+  UNION ALL SELECT name, age, 0, 1 FROM roster)
+SELECT regexp_replace(name, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS name, age,
+       CAST(sum(p) AS BIGINT) AS in_profiles, CAST(sum(r) AS BIGINT) AS in_roster
+FROM people GROUP BY 1, 2"""

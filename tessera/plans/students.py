@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.operators import keyed
 from tessera.session import checkpoint_root
 from tessera.sources.lines import student_rows
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, replace_table
 
 STUDENT_COLUMNS = ["id", "name", "gender", "age"]
 
@@ -43,6 +43,24 @@ def append_and_read(spark: SparkSession, table: str, new_rows: DataFrame) -> Dat
     return stored.select(*STUDENT_COLUMNS)
 
 
+def refresh(spark: SparkSession, table: str, new_rows: DataFrame, quarantine: str) -> DataFrame:
+    """Bring catalog table ``table`` up to date with ``new_rows`` and return its rows.
+
+    A new row replaces all stored rows with its id; repeated new rows count
+    once.  If the new rows of an id differ, or have no id, nobody knows which is
+    right: they make up the table ``quarantine``, and what is stored stays.  Both
+    tables are replaced as a whole, so running the job again changes nothing.
+    """
+    new = new_rows.select(*STUDENT_COLUMNS).distinct()
+    per_id = new.groupBy("id").agg(F.min(F.struct(*STUDENT_COLUMNS)).alias("row"), F.count(F.lit(1)).alias("variants"))
+    written = per_id.where((F.col("variants") == 1) & F.col("id").isNotNull()).select("row.*")
+    set_aside = new.join(written.select("id"), "id", "left_anti").select(*STUDENT_COLUMNS)
+    kept = spark.table(table).select(*STUDENT_COLUMNS).join(written.select("id"), "id", "left_anti")
+    replace_table(spark, quarantine, set_aside)
+    replace_table(spark, table, kept.select(*STUDENT_COLUMNS).unionByName(written))
+    return spark.table(table)
+
+
 def read_table_in_slices(spark: SparkSession, table: str, slices: int = 4,
                          lower: int | None = None, upper: int | None = None) -> DataFrame:
     """Read catalog table ``table`` in ``slices`` parallel id ranges.
@@ -103,3 +121,7 @@ STUDENTS_BY_GENDER_SQL = "SELECT gender, CAST(count(*) AS BIGINT) AS students FR
 STUDENTS_SQL = "SELECT id, name, gender, age FROM students"
 STUDENTS_IN_NAME_ORDER_SQL = """SELECT row_number() OVER (ORDER BY name NULLS FIRST, id NULLS FIRST) AS position, id
 FROM students WHERE gender = 'F'"""
+STUDENT_REFRESH_SQL = f"""WITH new AS (SELECT DISTINCT * FROM ({STUDENT_LINES_SQL}) n),
+written AS (SELECT * FROM new WHERE id IN (SELECT id FROM new GROUP BY id HAVING count(*) = 1))
+SELECT id, name, gender, age FROM students WHERE id IS NULL OR id NOT IN (SELECT id FROM written)
+UNION ALL SELECT * FROM written"""

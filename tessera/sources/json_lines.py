@@ -42,9 +42,13 @@ def infer_schema(lines: DataFrame, column: str = "line") -> StructType:
 
 
 def parse_json_lines(lines: DataFrame, column: str = "line", schema: StructType | None = None,
-                     corrupt_column: str = CORRUPT) -> DataFrame:
-    """One row per line with the inferred (or given) fields plus the corrupt-record column."""
+                     corrupt_column: str = CORRUPT, expected: StructType | None = None) -> DataFrame:
+    """One row per line with the inferred (or given) fields plus the corrupt-record column.
+
+    Fields that are ``expected`` but occur in no line are there too, as nulls.
+    """
     schema = schema if schema is not None else infer_schema(lines, column)
+    schema = StructType([*schema.fields, *[f for f in expected or [] if f.name not in schema.names]])
     fields = [f for f in schema.fields if f.name != corrupt_column]
     full = StructType(sorted([StructField(corrupt_column, StringType(), True), *fields], key=lambda f: f.name))
     parsed = F.from_json(F.col(column), full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": corrupt_column})

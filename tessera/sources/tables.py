@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.session import scratch_path
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -30,8 +32,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of the text files under ``path``; column ``line``."""
-    return spark.read.text(path).withColumnRenamed("value", "line")
+    """One row per line of the text files under ``path``; column ``line``.  Only a line feed ends a line."""
+    return spark.read.text(path, lineSep="\n").withColumnRenamed("value", "line")
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
@@ -51,12 +53,22 @@ def generate_records(spark: SparkSession, n: int) -> DataFrame:
                                         F.concat(F.lit("val_"), F.col("id").cast("string")).alias("value"))
 
 
-def read_json_files(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """JSON Lines files; pass ``schema`` to skip the inference scan."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
+def replace_table(spark: SparkSession, table: str, rows: DataFrame) -> None:
+    """Make ``rows`` the content of catalog table ``table`` in one step; the table is created if it is missing.
+
+    The rows are written to a new folder first, and the table then points there.
+    Readers see the old content or the new, and a job that dies half-way
+    changes nothing.  The old folder stays, so a reader that began before can
+    finish; remove it when no one needs it any more.
+    """
+    folder = scratch_path(spark, "table-version")
+    rows.write.parquet(folder)
+    if spark.catalog.tableExists(table):
+        location = folder.replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(table)
+    else:
+        spark.catalog.createTable(table, path=folder, source="parquet")
 
 
 def slice_bounds(lower: int, upper: int, slices: int) -> list[tuple[int | None, int | None]]:

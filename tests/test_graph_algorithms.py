@@ -163,3 +163,54 @@ def test_pagerank_with_a_hot_source(spark):
     got = {r.id: r.rank for r in graph.pagerank(_edges(spark, pairs)).collect()}
     assert got.keys() == want.keys()
     assert max(abs(got[k] - want[k]) for k in want) < 1e-9
+
+
+def _brute_hops(pairs, landmarks):
+    back = defaultdict(set)
+    for s, d in pairs:
+        back[d].add(s)
+    out = {}
+    for mark in landmarks:
+        layer, hops = {mark}, 0
+        while layer:
+            out.update({(v, mark): hops for v in layer})
+            hops += 1
+            layer = {s for v in layer for s in back[v] if (s, mark) not in out}
+    return out
+
+
+@pytest.mark.parametrize("small", [0, 1_000])
+def test_hops_match_breadth_first_search(spark, monkeypatch, small):
+    """A hub, a dense core and accounts that no landmark knows of, with frontiers joined in both ways."""
+    monkeypatch.setattr(graph, "SMALL_FRONTIER", small)
+    pairs = [(v, 1) for v in range(2, 400)] + [(v, v * 7 % 90) for v in range(200)] + [(1, 500), (500, 501), (501, 501)]
+    marks = [1, 7, 501]
+    found = graph.hops_to(_edges(spark, pairs), spark.createDataFrame([(m,) for m in marks], "id bigint")).collect()
+    assert {(r.id, r.landmark): r.hops for r in found} == _brute_hops(pairs, marks)
+    assert len(found) == len({(r.id, r.landmark) for r in found})
+
+
+def test_hops_along_a_long_path(spark):
+    pairs = [(v, v + 1) for v in range(150)]
+    found = graph.hops_to(_edges(spark, pairs), spark.createDataFrame([(150,)], "id bigint")).collect()
+    assert {r.id: r.hops for r in found} == {v: 150 - v for v in range(151)}
+
+
+def test_suggestions_around_a_hub(spark, monkeypatch):
+    """One account follows and is followed by most others; its list of contacts travels in pieces."""
+    monkeypatch.setattr(graph, "LIST_PIECE", 20)
+    pairs = [(0, v) for v in range(1, 200)] + [(v, 0) for v in range(1, 200, 2)] + \
+        [(v, v * 3 % 200) for v in range(200)] + [(5, 6), (5, 6), (7, 7)]
+    targets = defaultdict(set)
+    for s, d in pairs:
+        if s != d:
+            targets[s].add(d)
+    want = set()
+    for a, own in list(targets.items()):
+        mutuals = defaultdict(int)
+        for b in own:
+            for c in targets.get(b, ()):
+                mutuals[c] += c != a and c not in own
+        best = sorted((-n, c) for c, n in mutuals.items() if n)[:4]
+        want |= {(a, i, c, -n) for i, (n, c) in enumerate(best, 1)}
+    assert {tuple(r) for r in graph.shared_contacts(_edges(spark, pairs), k=4).collect()} == want

@@ -121,3 +121,31 @@ def test_slice_bounds_cover_everything(lower, upper, slices):
     assert 1 <= len(bounds) <= max(1, slices)
     for (_, hi), (lo, _) in zip(bounds, bounds[1:]):
         assert hi == lo
+
+
+def test_directory_does_not_depend_on_files(spark, tmp_path):
+    """Made-up people in one or several files; a line that is no JSON object is set aside."""
+    profiles = ['{"name": "Ada ", "age": 36}', '{"age": 36, "name": "Ada"}', '{"name": "Ada"}', '{"name": "Bo", "ag',
+                '{"age": null, "city": "Rome"}', "[1]"]
+    roster = ["Ada, 36", "Ada,36 ", " Cy,\t9", ",1"]
+    want = {("Ada", 36, 2, 2), ("Ada", None, 1, 0), (None, None, 1, 0), ("Cy", 9, 0, 1), ("", 1, 0, 1)}
+    for files in (1, 3):
+        folder = tmp_path / str(files)
+        for name, lines in (("profiles", profiles), ("roster", roster)):
+            (folder / name).mkdir(parents=True)
+            for i in range(files):
+                (folder / name / f"{i}.txt").write_text("".join(f"{x}\n" for x in lines[i::files]))
+        found = people.merge_people(spark, str(folder / "profiles"), str(folder / "roster"), str(folder / "bad"))
+        assert {tuple(r) for r in found.collect()} == want
+        assert sorted(r.line for r in spark.read.parquet(str(folder / "bad")).collect()) == sorted([profiles[3], "[1]"])
+
+
+def test_profile_jobs_without_their_fields(spark, tmp_path):
+    spark.createDataFrame([('{"name": "Ada"}',), ("{}",)], "line string").write.parquet(str(tmp_path / "profile_json.parquet"))
+    folder = str(tmp_path)
+    assert people.profile_over_21(spark, folder).columns == ["name", "age", "city", "tags"]
+    assert people.profile_over_21(spark, folder).collect() == []
+    assert {tuple(r) for r in people.profile_age_next(spark, folder).collect()} == {("Ada", None), (None, None)}
+    assert [tuple(r) for r in people.profile_age_counts(spark, folder).collect()] == [(None, 2)]
+    assert people.profile_as_person(spark, folder).count() == 2
+    assert people.profile_names_shared_view(spark, folder).count() == 2

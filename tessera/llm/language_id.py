@@ -33,13 +33,15 @@ def _letter_table() -> np.ndarray:
 def _parts(batch: pa.RecordBatch, column: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Letters of many texts at a time: the letters, where each text's part starts, and its row.
 
-    A text longer than a chunk comes in several parts.
+    Each part begins with two gaps and ends with one, so an n-gram that runs on
+    into the next part meets nothing but gaps: a text's n-grams depend on it
+    alone.  A text longer than a chunk comes in several parts.
     """
     table, letters, starts, rows, size = _letter_table(), [], [], [], 0
     for row, text in enumerate(batch.column(column)):
         text = (text.as_py() or "").lower()
         for at in range(0, len(text), CHUNK_CHARS):
-            points = np.frombuffer(f" {text[at:at + CHUNK_CHARS]} ".encode("utf-32-le", "replace"), np.uint32)
+            points = np.frombuffer(f"  {text[at:at + CHUNK_CHARS]} ".encode("utf-32-le", "replace"), np.uint32)
             letters.append(table[points])
             starts.append(size)
             rows.append(row)
@@ -52,14 +54,12 @@ def _parts(batch: pa.RecordBatch, column: int) -> Iterator[tuple[np.ndarray, np.
 
 
 def _buckets(letters: np.ndarray) -> list[np.ndarray]:
-    """Bucket of the 1-, 2- and 3-gram that begins at each letter."""
+    """Bucket of the 1-, 2- and 3-gram that begins at each letter; gaps follow the last."""
     shift = np.uint32(32 - BUCKET_BITS)
-    one = letters * np.uint32(2654435761)
-    two, three = one.copy(), one.copy()
-    two[:-1] = (one[:-1] ^ np.uint32(0x9E3779B9)) * np.uint32(31) + one[1:]
-    two *= np.uint32(2246822519)
-    three[:-2] = two[:-2] * np.uint32(31) + one[2:]
-    three *= np.uint32(3266489917)
+    padded = np.concatenate([letters, np.zeros(2, np.uint32)]) * np.uint32(2654435761)
+    one = padded[:-2]
+    two = ((one ^ np.uint32(0x9E3779B9)) * np.uint32(31) + padded[1:-1]) * np.uint32(2246822519)
+    three = (two * np.uint32(31) + padded[2:]) * np.uint32(3266489917)
     return [one >> shift, two >> shift, three >> shift]
 
 

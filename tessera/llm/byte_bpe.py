@@ -80,7 +80,7 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self.ranks, self.whole, self.split = ranks, PerfectHash(ranks), regex.compile(pattern)
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self.memo = UnitMemo(lambda units: list(map(self.encode, units)), 1_000_000)
+        self.memo = UnitMemo(lambda units: list(map(self.encode, units)), 300_000)
         self.known: dict[str, bytes] = {}  # a word comes with and without a comma after it
 
     def encode(self, text: str) -> bytes:
@@ -95,7 +95,7 @@ class ByteBpe:
         piece = token.encode()
         rank = self.whole.get(piece)
         ids = self.merge(piece) if rank is None else rank.to_bytes(4, "little")
-        if len(self.known) > 400_000:
+        if len(self.known) > 100_000:
             self.known.clear()
         if len(piece) < 64:
             self.known[token] = ids

@@ -171,6 +171,13 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield as_batch()
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """The rows of all batches, each copied only when it is its turn: a chunk is large."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield tuple(column[i].as_py() for column in batch.columns)
+
+
 def _by_owner(hashes: np.ndarray, owners: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order of the hashes by owner, the owners present, and where each one's part begins."""
     owner = (hashes & np.uint64(owners - 1)).astype(np.int64)
@@ -206,15 +213,14 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         return text, first, count, hashes, doc, distinct, which, often, order, present, start
 
     def send_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk, data, lengths in zip(*(c.to_pylist() for c in batch.columns)):
-                *_, distinct, _, _, order, present, start = distinct_anchors(data, lengths)
-                # Part of the hash is enough to find candidates; a false one is compared in full later.
-                short = (distinct[order] >> np.uint64(32)).astype("<u4")
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([chunk] * len(present), pa.int64()), pa.array(present, pa.int64()),
-                     pa.array([x.tobytes() for x in np.split(short, start[1:])][:len(present)], pa.binary())],
-                    names=["chunk", "owner", "hashes"])
+        for chunk, data, lengths in _rows(batches):
+            *_, distinct, _, _, order, present, start = distinct_anchors(data, lengths)
+            # Part of the hash is enough to find candidates; a false one is compared in full later.
+            short = (distinct[order] >> np.uint64(32)).astype("<u4")
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([chunk] * len(present), pa.int64()), pa.array(present, pa.int64()),
+                 pa.array([x.tobytes() for x in np.split(short, start[1:])][:len(present)], pa.binary())],
+                names=["chunk", "owner", "hashes"])
 
     def repeated(table: pa.Table) -> pa.Table:
         parts = [np.frombuffer(x, "<u4") for x in table["hashes"].to_pylist()]
@@ -229,35 +235,34 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
 
     def send_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each owner the distinct surroundings of its anchors; under owner -1 what the chunk needs later."""
-        for batch in batches:
-            for chunk, data, lengths, ids, found in zip(*(c.to_pylist() for c in batch.columns)):
-                text, first, count, hashes, doc, distinct, which, often, order, present, start = \
-                    distinct_anchors(data, lengths)
-                flag = {f["owner"]: np.frombuffer(f["flags"], np.uint8) for f in found or []}
-                sizes = np.diff(np.append(start, len(order)))
-                again = often > 1
-                for owner, at, size in zip(present.tolist(), start, sizes):
-                    again[order[at:at + size]] |= np.unpackbits(flag[owner], count=size).astype(bool)
-                chosen = np.flatnonzero(again[which])
-                first, count, hashes = first[chosen], count[chosen], hashes[chosen]
-                docs_of = np.frombuffer(ids, np.int64)[doc[chosen]]
-                padded = np.concatenate([text, np.zeros(AROUND, np.uint8)])
-                around = np.lib.stride_tricks.sliding_window_view(padded, AROUND)[first]
-                around = np.where(np.arange(AROUND) < (count + SPAN - 1)[:, None], around, 0).astype(np.uint8)
-                around = np.ascontiguousarray(np.column_stack([around, count.astype(np.uint8)]))
-                around = around.view(f"S{AROUND + 1}").ravel()
-                rep, later = _same_around(around, docs_of)
-                reps = np.unique(rep)
-                order, present, start = _by_owner(hashes[reps], owners)
-                reps = reps[order]
-                number = np.empty(len(rep), np.int32)
-                number[reps] = np.arange(len(reps))
-                rows = [(chunk, -1, _pack(np.diff(first, prepend=0).astype("<i4")), _pack(count.astype(np.uint8)),
-                         _pack(number[rep]), _pack(later))]
-                for owner, own in zip(present.tolist(), np.split(reps, start[1:])):
-                    rows.append((chunk, owner, _pack(docs_of[own]), _pack((hashes[own] >> np.uint64(32)).astype("<u4")), _pack(around[own]), b""))
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
-                                                 names=["chunk", "owner", "a", "b", "c", "d"])
+        for chunk, data, lengths, ids, found in _rows(batches):
+            text, first, count, hashes, doc, distinct, which, often, order, present, start = \
+                distinct_anchors(data, lengths)
+            flag = {f["owner"]: np.frombuffer(f["flags"], np.uint8) for f in found or []}
+            sizes = np.diff(np.append(start, len(order)))
+            again = often > 1
+            for owner, at, size in zip(present.tolist(), start, sizes):
+                again[order[at:at + size]] |= np.unpackbits(flag[owner], count=size).astype(bool)
+            chosen = np.flatnonzero(again[which])
+            first, count, hashes = first[chosen], count[chosen], hashes[chosen]
+            docs_of = np.frombuffer(ids, np.int64)[doc[chosen]]
+            padded = np.concatenate([text, np.zeros(AROUND, np.uint8)])
+            around = np.lib.stride_tricks.sliding_window_view(padded, AROUND)[first]
+            around = np.where(np.arange(AROUND) < (count + SPAN - 1)[:, None], around, 0).astype(np.uint8)
+            around = np.ascontiguousarray(np.column_stack([around, count.astype(np.uint8)]))
+            around = around.view(f"S{AROUND + 1}").ravel()
+            rep, later = _same_around(around, docs_of)
+            reps = np.unique(rep)
+            order, present, start = _by_owner(hashes[reps], owners)
+            reps = reps[order]
+            number = np.empty(len(rep), np.int32)
+            number[reps] = np.arange(len(reps))
+            rows = [(chunk, -1, _pack(np.diff(first, prepend=0).astype("<i4")), _pack(count.astype(np.uint8)),
+                     _pack(number[rep]), _pack(later))]
+            for owner, own in zip(present.tolist(), np.split(reps, start[1:])):
+                rows.append((chunk, owner, _pack(docs_of[own]), _pack((hashes[own] >> np.uint64(32)).astype("<u4")), _pack(around[own]), b""))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)],
+                                             names=["chunk", "owner", "a", "b", "c", "d"])
 
     kinds = "chunk long, owner long, a binary, b binary, c binary, d binary"
     sent = stored(chunks.join(flags, "chunk", "left").select("chunk", "data", "lengths", "ids", "found")
@@ -290,29 +295,27 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
              .groupBy("chunk").agg(F.collect_list(F.struct("owner", "marks")).alias("found")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for data, lengths, ids, first, count, number, later, found, others in zip(
-                    *(c.to_pylist() for c in batch.columns)):
-                text, sizes = _unpack(data), np.frombuffer(lengths, np.int64)
-                parts = [_unpack(f["marks"], "<u4") for f in sorted(found or [], key=lambda f: f["owner"])]
-                of_rep = np.concatenate([*parts, np.zeros(0, "<u4")])
-                own = np.where(_unpack(later, "?"), (1 << CHOICES) - 1, of_rep[_unpack(number, "<i4")])
-                entry, offset = np.nonzero((own[:, None] >> np.arange(CHOICES) & 1).astype(bool)
-                                           & (np.arange(CHOICES) < _unpack(count)[:, None]))
-                at = np.cumsum(_unpack(first, "<i4"), dtype=np.int64)[entry] + offset
-                step = np.bincount(at, minlength=len(text) + 1) - np.bincount(at + SPAN, minlength=len(text) + 1)
-                gone = np.cumsum(step)[:-1] > 0
-                rows, start = [], 0
-                for doc_id, size in zip(np.frombuffer(ids, np.int64).tolist(), sizes.tolist()):
-                    cut_here, own_text = gone[start:start + size], text[start:start + size]
-                    turns = np.flatnonzero(np.diff(np.concatenate([[False], cut_here, [False]]).astype(np.int8)))
-                    rows.append((doc_id, size, turns[::2].tolist(), turns[1::2].tolist(),
-                                 own_text[~cut_here].tobytes()))
-                    start += size
-                types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [*(pa.array(c, t) for c, t in zip(zip(*rows), types)), _from_ipc(others)],
-                    names=["doc_id", "n_bytes", "starts", "ends", "kept", "row"])
+        for data, lengths, ids, first, count, number, later, found, others in _rows(batches):
+            text, sizes = _unpack(data), np.frombuffer(lengths, np.int64)
+            parts = [_unpack(f["marks"], "<u4") for f in sorted(found or [], key=lambda f: f["owner"])]
+            of_rep = np.concatenate([*parts, np.zeros(0, "<u4")])
+            own = np.where(_unpack(later, "?"), (1 << CHOICES) - 1, of_rep[_unpack(number, "<i4")])
+            entry, offset = np.nonzero((own[:, None] >> np.arange(CHOICES) & 1).astype(bool)
+                                       & (np.arange(CHOICES) < _unpack(count)[:, None]))
+            at = np.cumsum(_unpack(first, "<i4"), dtype=np.int64)[entry] + offset
+            step = np.bincount(at, minlength=len(text) + 1) - np.bincount(at + SPAN, minlength=len(text) + 1)
+            gone = np.cumsum(step)[:-1] > 0
+            rows, start = [], 0
+            for doc_id, size in zip(np.frombuffer(ids, np.int64).tolist(), sizes.tolist()):
+                cut_here, own_text = gone[start:start + size], text[start:start + size]
+                turns = np.flatnonzero(np.diff(np.concatenate([[False], cut_here, [False]]).astype(np.int8)))
+                rows.append((doc_id, size, turns[::2].tolist(), turns[1::2].tolist(),
+                             own_text[~cut_here].tobytes()))
+                start += size
+            types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary())
+            yield pa.RecordBatch.from_arrays(
+                [*(pa.array(c, t) for c, t in zip(zip(*rows), types)), _from_ipc(others)],
+                names=["doc_id", "n_bytes", "starts", "ends", "kept", "row"])
 
     plans = sent.where("owner = -1").select("chunk", "a", "b", "c", "d")
     return (chunks.join(plans.join(marks, "chunk", "left"), "chunk")

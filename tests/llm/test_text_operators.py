@@ -297,8 +297,25 @@ def test_texts_with_letters_stay_whatever_their_labels(spark):
     assert {r.text for r in corpus_pipeline.keep_known_languages(spark, labelled, "").collect()} == {"some words", "más"}
 
 
+def test_marks_of_broken_characters_stay(spark):
+    """Cutting a passage splits a character of the second text; its own marks are no broken characters."""
+    shared = "\xa9 a passage that both of the made-up documents hold, longer than fifty bytes"
+    rows = [(1, f"é{shared}", 0), (2, f"old \ufffd mark \x01b \x01 é\u0169{shared[1:]}", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars int")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, docs, "").collect()}
+    assert left == {1: rows[0][1], 2: "old \ufffd mark \x01b \x01 é"}
+
+
 def test_pipeline_packs_what_is_left(spark, odd):
     packed = corpus_pipeline.run(spark, odd).collect()
+    tokenizer = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    ids = {}
+    for p in sorted(packed, key=lambda p: (p.doc_id, p.start)):
+        assert len(p.ids) == 4 * p.length
+        ids.setdefault(p.doc_id, []).extend(np.frombuffer(p.ids, "<u4").tolist())
+    whole = {r.doc_id: r.text for r in spark.read.parquet(os.path.join(odd, "documents.parquet")).collect()}
+    kept = [i for i, own in ids.items() if tokenizer.decode(own[:-1], skip_special_tokens=False) == whole[i]]
+    assert len(kept) > len(ids) / 4 and all(own[-1] == 2 for own in ids.values())
     rows = spark.read.parquet(os.path.join(odd, "documents.parquet"))
     assert 0 < len({p.doc_id for p in packed}) < rows.count()
     assert all(p.offset + p.length <= 1024 for p in packed)

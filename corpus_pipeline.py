@@ -16,17 +16,22 @@ from tessera.llm import exact_dedup, language_id, packing, simhash, suffix_dedup
 from tessera.llm.common import stored, tokenizer_file
 from tessera.sources.tables import read_table
 
+#: What stands for a broken character, and a character to escape it with.
+MARK, ESCAPE = "\ufffd", "\x01"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without a recognisable language: those with no text or no letter in it.
 
-    Where no document has a label to learn from, every text with a letter stays.
+    The others carry the predicted language where they had none.  Where no
+    document has a label to learn from, every text with a letter stays as it is.
     """
     langs, weights = language_id.learn_languages(docs, F.lit(True))
     if not langs:
         return docs.where(docs.text.rlike(r"\p{L}"))
     found = language_id.predict_languages(docs, langs, weights, carry=tuple(docs.columns))
-    return found.where("score > 0").select("row.*")
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return found.where("score > 0").select(*[lang if c == "lang" else f"row.{c}" for c in docs.columns])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -40,18 +45,30 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages out of each text that an earlier document has; a character cut in half goes entirely."""
+    """Cut passages out of each text that an earlier document has; a character cut in half goes entirely.
+
+    Repairing a text marks its broken characters with U+FFFD.  Marks that the
+    text had before are escaped meanwhile, so they stay.
+    """
     cut = suffix_dedup.cut_repeats(docs, carry=tuple(c for c in docs.columns if c not in ("text", "n_chars")))
     text = F.col("kept").cast("string")
-    whole = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("�"), F.lit("")))
+    repaired = text
+    for old, new in ((ESCAPE, f"{ESCAPE}a"), (MARK, f"{ESCAPE}b"), (None, None), (MARK, ""), (f"{ESCAPE}b", MARK),
+                     (f"{ESCAPE}a", ESCAPE)):
+        repaired = F.replace(repaired, F.lit(old), F.lit(new)) if old else F.make_valid_utf8(repaired)
+    whole = F.when(F.is_valid_utf8(text), text).otherwise(repaired)
     return (cut.select("row.*", whole.alias("text"))
             .withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
             .select(docs.columns))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize what is left and pack it into 1024-token sequences."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), capacity=1024, end_id=2)
+    """Tokenize what is left and pack it into 1024-token sequences.
+
+    Each row is a piece of a document with its place and its ``ids``, as
+    little-endian 32-bit numbers; a sequence is its pieces in order of ``offset``.
+    """
+    return packing.pack_pieces(packing.token_pieces(docs, tokenizer_file("byte_bpe_50k.json"), 1024, 2), 1024)
 
 
 STAGES = [

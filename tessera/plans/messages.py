@@ -112,6 +112,32 @@ def publish_socket_lines(spark: SparkSession, data_dir: str, brokers: str, topic
     publish(socket_messages(spark, data_dir), brokers, topic)
 
 
+# ------------------------------------------------------------------ delivery
+
+def topic_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a live consumer received of each topic partition: missing, repeated and delayed messages.
+
+    Stored messages and arrivals are first brought together by message, in one
+    shuffle whose keys are spread evenly, and then summed up by partition.
+    """
+    message, partition = ["topic", "kafka_partition", "msg_offset"], ["topic", "kafka_partition"]
+    none = F.lit(None).cast("timestamp")
+    held = read_table(spark, data_dir, "word_messages").select(*message, "ts", none.alias("arrived_at"))
+    arrived = read_table(spark, data_dir, "word_arrivals").select(*message, none.alias("ts"), "arrived_at")
+    delay = F.unix_micros(F.min("arrived_at")) - F.unix_micros(F.min("ts"))
+    messages = held.union(arrived).groupBy(*message).agg(
+        F.count("arrived_at").alias("arrivals"), F.count("ts").alias("held"), (delay / 1e6).alias("delay"))
+    came = F.col("arrivals") > 0
+    # Missing messages lie between the first and the last that came; the bounds are one row for each partition.
+    bounds = messages.where(came).groupBy(*partition).agg(
+        F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset"))
+    return (messages.join(F.broadcast(bounds), partition)
+            .where(F.col("msg_offset").between(F.col("first_offset"), F.col("last_offset")))
+            .groupBy(*partition, "first_offset", "last_offset")
+            .agg(F.count_if(came).alias("received"), F.sum(F.greatest(F.col("arrivals") - 1, F.lit(0))).alias("repeated"),
+                 F.count_if(~came).alias("missing"), F.avg("delay").alias("mean_delay"), F.max("delay").alias("max_delay")))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 # JVM split of a value on single spaces: trailing empty tokens dropped.
@@ -154,3 +180,21 @@ SOCKET_BATCH_COUNTS_SQL = r"""WITH tokens AS (
   FROM socket_lines)
 SELECT batch_start, word, CAST(count(*) AS BIGINT) AS count FROM tokens GROUP BY batch_start, word"""
 PUBLISH_SQL = "SELECT CAST(NULL AS VARCHAR) AS key, line AS value FROM socket_lines"
+DELIVERY_SQL = """WITH held AS (
+  SELECT topic, kafka_partition, msg_offset, min(ts) AS ts FROM word_messages GROUP BY ALL),
+came AS (
+  SELECT topic, kafka_partition, msg_offset, min(arrived_at) AS came_at, count(*) AS n FROM word_arrivals GROUP BY ALL),
+parts AS (
+  SELECT topic, kafka_partition, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+         count(*) AS received, CAST(sum(n) - count(*) AS BIGINT) AS repeated FROM came GROUP BY ALL),
+lost AS (
+  SELECT p.topic, p.kafka_partition, count(h.msg_offset) AS missing FROM parts p
+  LEFT JOIN (FROM held ANTI JOIN came USING (topic, kafka_partition, msg_offset)) h
+    ON h.topic = p.topic AND h.kafka_partition = p.kafka_partition
+   AND h.msg_offset BETWEEN p.first_offset AND p.last_offset GROUP BY ALL),
+delays AS (
+  SELECT topic, kafka_partition, avg((epoch_us(came_at) - epoch_us(ts)) / 1e6) AS mean_delay,
+         max((epoch_us(came_at) - epoch_us(ts)) / 1e6) AS max_delay
+  FROM came JOIN held USING (topic, kafka_partition, msg_offset) GROUP BY ALL)
+SELECT topic, kafka_partition, first_offset, last_offset, received, repeated, missing, mean_delay, max_delay
+FROM parts JOIN lost USING (topic, kafka_partition) LEFT JOIN delays USING (topic, kafka_partition)"""

@@ -13,10 +13,12 @@ from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import IDF, HashingTF, Word2Vec
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.features import as_array, hashed_counts, split_fraction, whitespace_tokens
+from tessera.operators.keyed import join_per_key
+from tessera.session import checkpoint_root
 from tessera.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -111,6 +113,26 @@ def snippet_classifier(spark: SparkSession, data_dir: str, buckets: int = BUCKET
     return scored.select("snippet_id", as_array("probability")[1].alias("probability"), "prediction")
 
 
+def snippet_keywords(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` terms that characterise each snippet: frequent in it, rare elsewhere.
+
+    Terms weigh their count in the snippet times ``ln((N + 1) / (df + 1))``.  The
+    vocabulary with its document counts stays distributed, and terms that most
+    snippets use are split over tasks.
+    """
+    tokens = snippet_token_rows(spark, data_dir).where(F.col("tokens").isNotNull())
+    total = tokens.count()
+    checkpoint_root(spark)
+    terms = (tokens.select("snippet_id", F.explode("tokens").alias("term")).where(F.col("term") != "")
+             .groupBy("snippet_id", "term").agg(F.count(F.lit(1)).alias("uses")).checkpoint(eager=True))
+    spread = terms.groupBy("term").agg(F.count(F.lit(1)).alias("snippets"))
+    weight = F.round(F.col("uses") * F.log(F.lit(total + 1) / (F.col("snippets") + 1)), 6)
+    order = Window.partitionBy("snippet_id").orderBy(F.desc("weight"), "term")
+    return (join_per_key(terms, spread, "term").withColumn("weight", weight)
+            .withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+            .select("snippet_id", "position", "term", "weight"))
+
+
 # ------------------------------------------------------------------ reference SQL (DuckDB)
 
 # Lower-cased text cut at each whitespace character; trailing empty tokens dropped.
@@ -128,3 +150,14 @@ ps AS (SELECT snippet_id, term, count(*) AS count FROM t GROUP BY snippet_id, te
 pt AS (SELECT term, count(*) AS df, sum(count) AS total FROM ps GROUP BY term),
 v AS (SELECT term FROM pt WHERE df >= 2 ORDER BY total DESC, term LIMIT 3)
 SELECT snippet_id, term, CAST(count AS BIGINT) AS count FROM ps WHERE term IN (SELECT term FROM v)"""
+SNIPPET_KEYWORDS_SQL = f"""WITH tokens AS (SELECT * FROM ({SNIPPET_TOKENS_SQL}) t WHERE tokens IS NOT NULL),
+terms AS (
+  SELECT snippet_id, term, count(*) AS uses FROM (SELECT snippet_id, unnest(tokens) AS term FROM tokens) u
+  WHERE term <> '' GROUP BY ALL),
+spread AS (SELECT term, count(*) AS snippets FROM terms GROUP BY term),
+weighed AS (
+  SELECT snippet_id, term, round(uses * ln(((SELECT count(*) FROM tokens) + 1) / (snippets + 1)), 6) AS weight
+  FROM terms JOIN spread USING (term))
+SELECT snippet_id, CAST(row_number() OVER (PARTITION BY snippet_id ORDER BY weight DESC, term) AS INTEGER) AS position,
+       term, weight
+FROM weighed QUALIFY position <= 5"""

@@ -18,7 +18,7 @@ from tessera.session import build_session
 
 TABLES = [
     "follow_lines", "user_lines", "profile_json", "roster_lines", "students", "student_lines",
-    "flower_lines", "word_messages", "drop_files", "socket_lines", "snippets", "word_arrivals",
+    "flower_lines", "word_messages", "drop_files", "socket_lines", "snippets", "word_arrivals", "lineitem", "part",
 ]
 
 

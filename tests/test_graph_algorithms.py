@@ -214,3 +214,35 @@ def test_suggestions_around_a_hub(spark, monkeypatch):
         best = sorted((-n, c) for c, n in mutuals.items() if n)[:4]
         want |= {(a, i, c, -n) for i, (n, c) in enumerate(best, 1)}
     assert {tuple(r) for r in graph.shared_contacts(_edges(spark, pairs), k=4).collect()} == want
+
+
+def test_account_report_matches_brute_force(spark, odd):
+    """Every account once, with the same figures as plain Python finds."""
+    con = duck(odd)
+    pairs, names = _brute_edges(odd), defaultdict(list)
+    for i, name in con.execute(follows.USER_NAMES_SQL).fetchall():
+        names[i].append(name)
+    near, into, out = defaultdict(set), defaultdict(int), defaultdict(int)
+    for s, d in pairs:
+        into[d] += 1
+        out[s] += 1
+        if s != d:
+            near[s].add(d)
+            near[d].add(s)
+    groups, ranks = _brute_components(pairs), _brute_pagerank(pairs)
+    sizes = defaultdict(int)
+    for g in groups.values():
+        sizes[g] += 1
+    rows = follows.account_report(spark, odd).collect()
+    assert len(rows) == len({r.id for r in rows}) and {r.id for r in rows} == set(groups) | set(names)
+    for r in rows:
+        assert r.username == (min(names[r.id], key=str.encode) if r.id in names else None)
+        assert (r.followers, r.follows) == (into[r.id], out[r.id])
+        if r.id not in groups:
+            assert (r.page_rank, r.component, r.component_size, r.triangles, r.clustering) == (None, None, None, 0, None)
+            continue
+        n = len(near[r.id])
+        triangles = sum(len(near[r.id] & near[b]) for b in near[r.id]) // 2
+        assert (r.component, r.component_size, r.triangles) == (groups[r.id], sizes[groups[r.id]], triangles)
+        assert r.clustering == pytest.approx(triangles / (n * (n - 1) / 2) if n > 1 else 0.0)
+        assert r.page_rank == pytest.approx(ranks[r.id], abs=1e-9)

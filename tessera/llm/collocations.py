@@ -21,9 +21,9 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -63,9 +63,9 @@ def _words(lang: str, data: bytes) -> Block:
     new_piece = np.concatenate([[0], np.diff(piece) > 0]).astype(np.int64)[:len(found)]
     places = np.full(len(found) + int(new_piece.sum()), -1, np.int32)
     places[np.arange(len(found)) + np.cumsum(new_piece)] = found
-    codes = pd.util.hash_array(np.array([lang, *words.to_pylist()], object), categorize=False)
-    counts = np.bincount(found, minlength=len(words)).astype(np.int32)
-    return Block(places, words, _mixed(codes[:1], codes[1:]), counts)
+    seed = xxhash.xxh64_intdigest(lang)
+    codes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))
+    return Block(places, words, codes, np.bincount(found, minlength=len(words)).astype(np.int32))
 
 
 def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -119,6 +119,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.
                 end = end if end >= 0 else data.find(b"\n", start)
                 end = end if end >= 0 else len(data)
                 yield _packed(number, lang, _words(lang, data[start:end]))
+                pa.default_memory_pool().release_unused()
                 number, start = number + 1, end + 1
 
     for batch in batches:
@@ -151,6 +152,7 @@ def phrase_counts(docs: DataFrame, longest: int, least: int,
         for batch in batches:
             for number, lang, content in zip(*batch.columns):
                 yield number.as_py(), lang.as_py(), Block(*pickle.loads(zstandard.decompress(content.as_buffer())))
+                pa.default_memory_pool().release_unused()  # a worker lives on after its task
 
     def word_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, lang, block in contents(batches):

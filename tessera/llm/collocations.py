@@ -29,9 +29,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.common import stored
+from tessera.llm.common import Replaced, stored
 
-BLOCK_BYTES = 12_000_000
+BLOCK_BYTES = 5_000_000
 BREAK, SPACE = 10, 32
 #: Lower-cases A-Z, ends a piece at punctuation and line ends, and makes tabs blanks.
 NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
@@ -180,17 +180,17 @@ def phrase_counts(docs: DataFrame, longest: int, least: int,
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(block.phrases), pa.string()), block.phrases,
                                               pa.array(block.counts.astype(np.int64))], names=["lang", "phrase", "n"])
 
-    blocks = stored(texts.mapInArrow(lambda batches: _blocks(batches, block_bytes), BLOCKS), "phrase-blocks")
+    table = Replaced("phrase-blocks")
+    blocks = table.store(texts.mapInArrow(lambda batches: _blocks(batches, block_bytes), BLOCKS))
     totals = blocks.mapInArrow(word_totals, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("words_read"))
     totals = stored(totals, "word-totals")
     everywhere, found = F.sum("n").over(Window.partitionBy("code")), None
     for length in range(1, longest + 1):  # the functions above take the length as it is when a step is planned
         frequent = (blocks.mapInArrow(report, "code long, block long, gram int, n int")
                     .withColumn("total", everywhere).where(F.col("total") >= least).select("block", "gram"))
-        blocks = stored(blocks.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(keep, BLOCKS),
-                        "phrase-blocks")
-        counts = (blocks.mapInArrow(exact, "lang string, phrase string, n long").groupBy("lang", "phrase")
-                  .agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+        blocks = table.store(blocks.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(keep, BLOCKS))
+        counts = stored(blocks.mapInArrow(exact, "lang string, phrase string, n long").groupBy("lang", "phrase")
+                        .agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrase-counts")
         found = counts if found is None else found.union(counts)
     return totals, found
 

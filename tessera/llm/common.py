@@ -36,6 +36,24 @@ def stored(rows: DataFrame, kind: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+class Replaced:
+    """A stored table that a loop replaces round by round; each new version removes the one before it."""
+
+    def __init__(self, kind: str):
+        self.kind, self.path = kind, None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the next version.  Results that need the present one must have been stored before."""
+        spark, old = rows.sparkSession, self.path
+        path = scratch_path(spark, self.kind)
+        rows.write.parquet(path)
+        self.path = path
+        if old:
+            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
+            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+        return spark.read.schema(rows.schema).parquet(path)
+
+
 def with_row_keys(rows: DataFrame) -> DataFrame:
     """The rows, stored, each with a number of its own in ``_row``; ids may repeat or be missing."""
     return stored(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -26,32 +27,43 @@ def id_out(column: str = "doc_id") -> Column:
     return F.when(F.col(column) != NO_ID, F.col(column)).alias(column)
 
 
+#: Where ``stored`` put the tables that are still in use.
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
 def stored(rows: DataFrame, kind: str) -> DataFrame:
     """Write rows once to the shared checkpoint folder and read them back.
 
-    What follows neither repeats the work nor depends on the executors that did it.
+    What follows neither repeats the work nor depends on the executors that did
+    it, and Spark knows the table's size when it plans a join with it.
     """
     path = scratch_path(rows.sparkSession, kind)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    rows.write.option("compression", "zstd").parquet(path)
+    table = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    _FOLDERS[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned.  Results that need them must have been stored before."""
+    for table in tables:
+        context = table.sparkSession.sparkContext
+        folder = context._jvm.org.apache.hadoop.fs.Path(_FOLDERS.pop(table))
+        folder.getFileSystem(context._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 class Replaced:
     """A stored table that a loop replaces round by round; each new version removes the one before it."""
 
     def __init__(self, kind: str):
-        self.kind, self.path = kind, None
+        self.kind, self.table = kind, None
 
     def store(self, rows: DataFrame) -> DataFrame:
         """Write the next version.  Results that need the present one must have been stored before."""
-        spark, old = rows.sparkSession, self.path
-        path = scratch_path(spark, self.kind)
-        rows.write.parquet(path)
-        self.path = path
-        if old:
-            folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(old)
-            folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-        return spark.read.schema(rows.schema).parquet(path)
+        old, self.table = self.table, stored(rows, self.kind)
+        if old is not None:
+            discard(old)
+        return self.table
 
 
 def with_row_keys(rows: DataFrame) -> DataFrame:

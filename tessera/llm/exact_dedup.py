@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import id_and_text, id_out, stored, with_row_keys
+from tessera.llm.common import discard, id_and_text, id_out, stored, with_row_keys
 
 ENTRY = "row long, leader long, doc_id long, key long, copies long, sha binary, text binary"
 ROWS_AT_ONCE = 2_000
@@ -116,11 +116,12 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     ones; of rows that repeat an id and a text exactly one is kept; an empty
     table gives an empty result.
     """
-    return _find(docs, F.monotonically_increasing_id(), id_column, text_column, bucket_bytes).drop("row")
+    return _find(docs, F.monotonically_increasing_id(), id_column, text_column, bucket_bytes)[0].drop("row")
 
 
-def _find(docs: DataFrame, row: Column, id_column: str, text_column: str, bucket_bytes: int = 16 << 20) -> DataFrame:
-    """What ``find_copies`` returns, with the number ``row`` of each row, which no other row has."""
+def _find(docs: DataFrame, row: Column, id_column: str, text_column: str,
+          bucket_bytes: int = 16 << 20) -> tuple[DataFrame, DataFrame]:
+    """What ``find_copies`` returns, with the number ``row`` of each row, which no other row has; and the stored index."""
     spark = docs.sparkSession
     texts = id_and_text(docs, id_column, text_column, row.alias("row"))
     entries = stored(texts.mapInArrow(_entries, ENTRY), "copy-index")
@@ -139,14 +140,16 @@ def _find(docs: DataFrame, row: Column, id_column: str, text_column: str, bucket
              .repartition("bucket").sortWithinPartitions("key")
              .select("key", "doc_id", "row", "copies", "text")
              .mapInArrow(_chains, LINK))
-    return (entries.select("row", "leader", "doc_id", "sha").join(links, "leader")
-            .select("row", id_out(), id_out("keep_id"), "group_size",
-                    (F.col("row") == F.col("keep_row")).alias("kept"),
-                    F.lower(F.hex("sha")).alias("text_sha256")))
+    found = entries.select("row", "leader", "doc_id", "sha").join(links, "leader").select(
+        "row", id_out(), id_out("keep_id"), "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
+        F.lower(F.hex("sha")).alias("text_sha256"))
+    return found, entries
 
 
 def keep_first_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row of ``docs`` for each text: that with the smallest id, whether ids repeat or are missing."""
     rows = with_row_keys(docs)
-    kept = _find(rows, F.col("_row"), id_column, text_column).where("kept").select(F.col("row").alias("_row"))
+    found, index = _find(rows, F.col("_row"), id_column, text_column)
+    kept = stored(found.where("kept").select(F.col("row").alias("_row")), "kept-rows")
+    discard(index)
     return rows.join(kept, "_row", "left_semi").drop("_row")

@@ -167,5 +167,6 @@ def keep_one_of_each(docs: DataFrame, words: int = 3, distance: int = 3, id_colu
     """One row of ``docs`` for each near-duplicate component: that with the smallest id, the first if it repeats."""
     rows = with_row_keys(docs)
     found = _label(rows, words, distance, id_column, text_column, "_row")
-    kept = found.where("doc_id = component_id").groupBy("component").agg(F.min("_row").alias("_row")).select("_row")
+    first = found.where("doc_id = component_id").groupBy("component").agg(F.min("_row").alias("_row"))
+    kept = stored(first.select("_row"), "kept-rows")
     return rows.join(kept, "_row", "left_semi").drop("_row")

@@ -229,9 +229,10 @@ def cut_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
         return pa.table({"chunk": table["chunk"], "owner": table["owner"],
                          "flags": pa.array([np.packbits(f).tobytes() for f in flags], pa.binary())})
 
-    flags = (chunks.select("chunk", "data", "lengths").mapInArrow(send_hashes, "chunk long, owner long, hashes binary")
-             .groupBy("owner").applyInArrow(repeated, "chunk long, owner long, flags binary")
-             .groupBy("chunk").agg(F.collect_list(F.struct("owner", "flags")).alias("found")))
+    flags = stored(chunks.select("chunk", "data", "lengths")
+                   .mapInArrow(send_hashes, "chunk long, owner long, hashes binary")
+                   .groupBy("owner").applyInArrow(repeated, "chunk long, owner long, flags binary")
+                   .groupBy("chunk").agg(F.collect_list(F.struct("owner", "flags")).alias("found")), "repeated-anchors")
 
     def send_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """For each owner the distinct surroundings of its anchors; under owner -1 what the chunk needs later."""

@@ -66,9 +66,18 @@ class Replaced:
         return self.table
 
 
-def with_row_keys(rows: DataFrame) -> DataFrame:
-    """The rows, stored, each with a number of its own in ``_row``; ids may repeat or be missing."""
-    return stored(rows.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+def row_key(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> Column:
+    """A digest of a row's id and text, equal only for rows that agree in both."""
+    own_id = F.coalesce(docs[id_column].cast("string"), F.lit("")).cast("binary")
+    text = F.coalesce(docs[text_column].cast("binary"), F.lit(b""))
+    return F.unhex(F.md5(F.concat(own_id, F.lit(b" "), text)))
+
+
+def rows_with_keys(docs: DataFrame, kept: DataFrame, id_column: str, text_column: str) -> DataFrame:
+    """The rows of ``docs`` whose ``row_key`` is in ``kept(row)``, once each however often they repeat."""
+    name = max(docs.columns, key=len) + "_key"  # longer than the others, so it clashes with none
+    once = docs.withColumn(name, row_key(docs, id_column, text_column)).dropDuplicates([name])
+    return once.join(kept.select(F.col("row").alias(name)), name, "left_semi").drop(name)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

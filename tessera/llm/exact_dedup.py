@@ -19,9 +19,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import discard, id_and_text, id_out, stored, with_row_keys
+from tessera.llm.common import discard, id_and_text, id_out, row_key, rows_with_keys, stored
 
-ENTRY = "row long, leader long, doc_id long, key long, copies long, sha binary, text binary"
+ENTRY = "row long, leader long, doc_id long, key long, copies long, sha binary, text binary, own binary"
 ROWS_AT_ONCE = 2_000
 LINK = "leader long, keep_row long, keep_id long, group_size long"
 
@@ -52,9 +52,9 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             copies[first], kept[first] = len(members), text
         columns = [batch.column(2), pa.array(leader, pa.int64()), batch.column(0),
                    pa.array(key, pa.int64()), pa.array(copies, pa.int64()), pa.array(sha, pa.binary()),
-                   pa.array(kept, pa.binary())]
+                   pa.array(kept, pa.binary()), batch.column(3)]
         yield pa.RecordBatch.from_arrays(
-            columns, names=["row", "leader", "doc_id", "key", "copies", "sha", "text"])
+            columns, names=["row", "leader", "doc_id", "key", "copies", "sha", "text", "own"])
 
 
 def split_buckets(weights: list[int], capacity: int) -> list[int]:
@@ -116,14 +116,15 @@ def find_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     ones; of rows that repeat an id and a text exactly one is kept; an empty
     table gives an empty result.
     """
-    return _find(docs, F.monotonically_increasing_id(), id_column, text_column, bucket_bytes)[0].drop("row")
+    return _find(docs, F.lit(None), id_column, text_column, bucket_bytes)[0].drop("row")
 
 
-def _find(docs: DataFrame, row: Column, id_column: str, text_column: str,
+def _find(docs: DataFrame, own: Column, id_column: str, text_column: str,
           bucket_bytes: int = 16 << 20) -> tuple[DataFrame, DataFrame]:
-    """What ``find_copies`` returns, with the number ``row`` of each row, which no other row has; and the stored index."""
+    """What ``find_copies`` returns, with the binary column ``own`` as ``row``; and the stored index."""
     spark = docs.sparkSession
-    texts = id_and_text(docs, id_column, text_column, row.alias("row"))
+    texts = id_and_text(docs, id_column, text_column, F.monotonically_increasing_id().alias("row"),
+                        own.cast("binary").alias("own"))
     entries = stored(texts.mapInArrow(_entries, ENTRY), "copy-index")
     leaders = entries.where("text is not null").select("key", "doc_id", "row", "copies", "text")
 
@@ -140,16 +141,15 @@ def _find(docs: DataFrame, row: Column, id_column: str, text_column: str,
              .repartition("bucket").sortWithinPartitions("key")
              .select("key", "doc_id", "row", "copies", "text")
              .mapInArrow(_chains, LINK))
-    found = entries.select("row", "leader", "doc_id", "sha").join(links, "leader").select(
-        "row", id_out(), id_out("keep_id"), "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
+    found = entries.select("row", "leader", "doc_id", "sha", "own").join(links, "leader").select(
+        F.col("own").alias("row"), id_out(), id_out("keep_id"), "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
         F.lower(F.hex("sha")).alias("text_sha256"))
     return found, entries
 
 
 def keep_first_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row of ``docs`` for each text: that with the smallest id, whether ids repeat or are missing."""
-    rows = with_row_keys(docs)
-    found, index = _find(rows, F.col("_row"), id_column, text_column)
-    kept = stored(found.where("kept").select(F.col("row").alias("_row")), "kept-rows")
+    found, index = _find(docs, row_key(docs, id_column, text_column), id_column, text_column)
+    kept = stored(found.where("kept").select("row"), "kept-rows")
     discard(index)
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    return rows_with_keys(docs, kept, id_column, text_column)

@@ -20,10 +20,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import id_and_text, id_out, stored, with_row_keys
+from tessera.llm.common import id_and_text, id_out, row_key, rows_with_keys, stored
 from tessera.operators.graph import connected_components
 
 SEED = 42
@@ -139,9 +139,11 @@ def near_copies(docs: DataFrame, words: int = 3, distance: int = 3, id_column: s
         id_out(), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), id_out("component_id"))
 
 
-def _label(docs: DataFrame, words: int, distance: int, id_column: str, text_column: str, *more: str) -> DataFrame:
-    """``doc_id``, ``fingerprint``, the long columns ``more``, ``component`` and its smallest id ``component_id``."""
-    names = ["doc_id", "fingerprint", *more]
+def _label(docs: DataFrame, words: int, distance: int, id_column: str, text_column: str,
+           row: Column | None = None) -> DataFrame:
+    """``doc_id``, ``fingerprint``, the binary column ``row`` if given, ``component`` and its smallest id ``component_id``."""
+    more = [] if row is None else [row.alias("row")]
+    names = ["doc_id", "fingerprint", *(["row"] if more else [])]
 
     def prints_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,7 +152,7 @@ def _label(docs: DataFrame, words: int, distance: int, id_column: str, text_colu
                                              names=names)
 
     rows = stored(id_and_text(docs, id_column, text_column, *more)
-                  .mapInArrow(prints_of, ", ".join(f"{name} long" for name in names)), "fingerprints")
+                  .mapInArrow(prints_of, "doc_id long, fingerprint long" + ", row binary" * len(more)), "fingerprints")
     first = stored(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
     component = connected_components(near_links(first, distance)).withColumnRenamed("id", "fingerprint")
     joined = first.join(component, "fingerprint", "left").withColumn(
@@ -165,8 +167,6 @@ def _label(docs: DataFrame, words: int, distance: int, id_column: str, text_colu
 def keep_one_of_each(docs: DataFrame, words: int = 3, distance: int = 3, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
     """One row of ``docs`` for each near-duplicate component: that with the smallest id, the first if it repeats."""
-    rows = with_row_keys(docs)
-    found = _label(rows, words, distance, id_column, text_column, "_row")
-    first = found.where("doc_id = component_id").groupBy("component").agg(F.min("_row").alias("_row"))
-    kept = stored(first.select("_row"), "kept-rows")
-    return rows.join(kept, "_row", "left_semi").drop("_row")
+    found = _label(docs, words, distance, id_column, text_column, row_key(docs, id_column, text_column))
+    first = found.where("doc_id = component_id").groupBy("component").agg(F.min("row").alias("row"))
+    return rows_with_keys(docs, stored(first.select("row"), "kept-rows"), id_column, text_column)

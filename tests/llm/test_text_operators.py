@@ -319,3 +319,15 @@ def test_pipeline_packs_what_is_left(spark, odd):
     rows = spark.read.parquet(os.path.join(odd, "documents.parquet"))
     assert 0 < len({p.doc_id for p in packed}) < rows.count()
     assert all(p.offset + p.length <= 1024 for p in packed)
+
+
+def test_one_row_stays_of_copies_whatever_their_ids_and_columns(spark):
+    rows = [(1, "one two three four", 7), (1, "one two three four", 8), (2, "one  two three four", 9),
+            (None, "five six seven eight", 1), (None, "five six seven eight", 2), (None, "nine ten eleven", 3), (3, None, 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row long")
+    for keep in (exact_dedup.keep_first_copies, simhash.keep_one_of_each):
+        kept = keep(docs)
+        assert kept.columns == docs.columns
+        found = sorted(((r.doc_id, r.text) for r in kept.collect()), key=str)
+        assert found == [(1, "one two three four"), (3, None), (None, "five six seven eight"), (None, "nine ten eleven")]
+        assert keep(docs.limit(0)).count() == 0

@@ -142,8 +142,8 @@ def _find(docs: DataFrame, own: Column, id_column: str, text_column: str,
              .select("key", "doc_id", "row", "copies", "text")
              .mapInArrow(_chains, LINK))
     found = entries.select("row", "leader", "doc_id", "sha", "own").join(links, "leader").select(
-        F.col("own").alias("row"), id_out(), id_out("keep_id"), "group_size", (F.col("row") == F.col("keep_row")).alias("kept"),
-        F.lower(F.hex("sha")).alias("text_sha256"))
+        F.col("own").alias("row"), id_out(), id_out("keep_id"), "group_size",
+        (F.col("row") == F.col("keep_row")).alias("kept"), F.lower(F.hex("sha")).alias("text_sha256"))
     return found, entries
 
 

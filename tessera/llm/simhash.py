@@ -166,7 +166,7 @@ def _label(docs: DataFrame, words: int, distance: int, id_column: str, text_colu
 
 def keep_one_of_each(docs: DataFrame, words: int = 3, distance: int = 3, id_column: str = "doc_id",
                      text_column: str = "text") -> DataFrame:
-    """One row of ``docs`` for each near-duplicate component: that with the smallest id, the first if it repeats."""
+    """One row of ``docs`` for each near-duplicate component: that with the smallest id, any if it repeats."""
     found = _label(docs, words, distance, id_column, text_column, row_key(docs, id_column, text_column))
     first = found.where("doc_id = component_id").groupBy("component").agg(F.min("row").alias("row"))
     return rows_with_keys(docs, stored(first.select("row"), "kept-rows"), id_column, text_column)

@@ -10,9 +10,11 @@ from __future__ import annotations
 
 import logging
 import time
-from functools import reduce
+from collections.abc import Iterator
 
-from pyspark import StorageLevel
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -75,16 +77,116 @@ def degrees(edges: DataFrame, side: str, name: str) -> DataFrame:
 
 # ---------------------------------------------------------------- PageRank
 
-def _hot_sources(pairs: DataFrame, parts: int) -> list[int]:
-    """Sources holding more than 1 / (2 * parts) of all distinct edges.
+#: PageRank cuts its lineage in the checkpoint folder after so many rounds.
+CHECKPOINT_ROUNDS = 10
 
-    There are at most ``2 * parts`` of them, so the list is small by
-    construction and can travel to the driver.
+
+def _own_block(block: int) -> int:
+    """Blocks of vertices are numbered like the partitions that hold them."""
+    return block
+
+
+def _spread_sources(edges: DataFrame, edge_count: int, parts: int) -> DataFrame:
+    """Sources with more than half a partition's share of the edges: ``id, out_degree, copies``.
+
+    There are fewer than ``2 * parts`` of them, so the list is small by construction.
+    """
+    hot = (edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+           .where(F.col("out_degree") * (2 * parts) > edge_count)
+           .select(F.col("src").alias("id"), "out_degree",
+                   F.least(F.ceil(F.col("out_degree") * (2 * parts) / edge_count), F.lit(parts)).alias("copies")))
+    return edges.sparkSession.createDataFrame(hot.collect(), "id long, out_degree long, copies long")
+
+
+def _pack_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each two blocks: sources in order of their targets, the targets, and where each one's sources begin.
+
+    An edge to a vertex with copies comes once for each; ``counts`` tells which one is in the out-degree.
+    """
+    def packed() -> pa.RecordBatch:
+        src, dst, copy = (np.concatenate(c) for c in zip(*pieces))
+        starts = np.flatnonzero(np.diff(dst, prepend=dst[0] - 1))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([own], pa.int32()), pa.array([other], pa.int32())]
+            + [pa.array([c.tobytes()], pa.binary()) for c in (src, dst[starts], starts, copy == 0)],
+            names=["own", "other", "sources", "targets", "starts", "counts"])
+
+    pieces, own, other = [], None, None
+    for batch in batches:
+        src, dst, owns, copies, others = (c.to_numpy() for c in batch.columns)
+        cuts = np.flatnonzero(np.diff(others)) + 1
+        for start, end in zip([0, *cuts], [*cuts, len(src)]):
+            if start == end:
+                continue
+            if pieces and others[start] != other:
+                yield packed()
+                pieces = []
+            own, other = int(owns[start]), int(others[start])
+            pieces.append(tuple(c[start:end].copy() for c in (src, dst, copies)))
+    if pieces:
+        yield packed()
+
+
+def _edge_blocks(edges: DataFrame, edge_count: int, parts: int) -> tuple[RDD, RDD, RDD]:
+    """The graph in ``parts`` blocks of vertices: their ids, their edges out, and where edges from each block lead.
+
+    Vertices are dealt over blocks by a hash.  Of a source with very many edges
+    several blocks hold a copy, each with some of its edges out and all of those in.
     """
-    per_src = pairs.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
-    total = per_src.agg(F.sum("k")).first()[0] or 0
-    limit = total / (2.0 * parts)
-    return [r.src for r in per_src.where(F.col("k") > limit).select("src").collect()]
+    hot = _spread_sources(edges, edge_count, parts)
+    spread = hot.select("id", "out_degree", F.pmod(F.hash("id"), F.lit(parts)).alias("home")).collect()
+    copies = F.broadcast(hot.select("id", "copies"))
+    copy = F.pmod(F.xxhash64("dst"), F.coalesce("from.copies", F.lit(1)))
+    places = (edges.alias("e").join(copies.alias("from"), F.col("src") == F.col("from.id"), "left")
+              .join(copies.alias("to"), F.col("dst") == F.col("to.id"), "left")
+              .select("src", "dst", F.pmod(F.hash("src") + copy, F.lit(parts)).cast("int").alias("own"),
+                      F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("to.copies", F.lit(1)) - 1)).alias("copy"))
+              .select("src", "dst", "own", "copy", F.pmod(F.hash("dst") + F.col("copy"), F.lit(parts)).cast("int").alias("other")))
+    packed = (places.repartitionById(parts, "own").sortWithinPartitions("own", "other", "dst")
+              .mapInArrow(_pack_edges, "own int, other int, sources binary, targets binary, starts binary, "
+                                          "counts binary"))
+
+    def both_ends(row) -> Iterator[tuple]:
+        yield row.own, ("out", row.other, row.sources, (row.starts, row.counts))
+        yield row.other, ("in", row.own, row.targets, None)
+
+    def lay_out(block: int, rows: Iterator[tuple]) -> Iterator[tuple]:
+        """Replace ids by places among the block's sorted ids."""
+        lists = [(kind, other, np.frombuffer(ids, np.int64), more) for _, (kind, other, ids, more) in rows]
+        at_home = np.array([row.id for row in spread if row.home == block], np.int64)
+        ids = np.unique(np.concatenate([at_home, *(np.unique(own) for _, _, own, _ in lists)]))
+        degree = np.zeros(len(ids), np.int64)
+        edges_out = []
+        for kind, other, own, more in lists:
+            at = np.searchsorted(ids, own).astype(np.int32)
+            if kind == "in":
+                yield block, ("in", other, at)
+            else:
+                starts, counts = np.frombuffer(more[0], np.int64), np.frombuffer(more[1], bool)
+                degree += np.bincount(at[counts], minlength=len(ids))
+                edges_out.append((block, ("out", other, (at, starts.astype(np.int32)))))
+        for row in spread:
+            degree[ids == row.id] = row.out_degree  # here is only a part of its edges
+        yield block, ("ids", block, (ids, degree))
+        yield from edges_out
+
+    laid = (packed.rdd.flatMap(both_ends).partitionBy(parts, _own_block)
+            .mapPartitionsWithIndex(lay_out, preservesPartitioning=True).persist(StorageLevel.MEMORY_AND_DISK))
+    found = tuple(laid.filter(lambda row, kind=kind: row[1][0] == kind).mapValues(lambda value: value[1:])
+                  .persist(StorageLevel.MEMORY_AND_DISK) for kind in ("ids", "out", "in"))
+    for rows in found:
+        rows.count()
+    laid.unpersist()
+    return found
+
+
+def _unpack_ranks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block, ids, ranks in zip(*batch.columns):
+            own = np.frombuffer(ids.as_py(), np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(own), block.as_py(), np.int32)), pa.array(own),
+                 pa.array(np.frombuffer(ranks.as_py(), np.float64))], names=["block", "id", "rank"])
 
 
 def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
@@ -95,82 +197,80 @@ def pagerank(edges: DataFrame, tol: float = 1e-4, reset: float = 0.15,
     whose delta exceeds ``tol`` send ``delta / out_degree`` along each out-edge
     (duplicate edges and loops count); a receiver's new delta is
     ``(1 - reset) * sum`` and is added to its rank, and non-receivers go quiet.
-    Rounds stop when nothing is sent.  Ranks are the per-vertex sum of all
-    rounds' deltas.
-
-    Plan per round: the weighted edges are cached once, hash-partitioned by
-    ``src``, so the join only moves the deltas (one row per vertex) into that
-    partitioning; messages are combined per destination inside each task
-    before they are shuffled.  Nothing is broadcast, so the plan holds however
-    many vertices there are.  Each round's deltas are checkpointed: the plan
-    never grows with the round count and a lost executor costs at most one
-    round.  Adaptive execution is paused while the loop runs (and restored
-    afterwards) because coalescing partitions would break the co-partitioning
-    with the cached edges.
-
-    A source with a large share of all edges would make one task stream them
-    every round, so the edges of such hot sources are spread over ``parts``
-    buckets by destination and their delta row is copied to each bucket.
-
-    The partition count follows the data: about ``edges_per_partition``
-    weighted edges per partition, and at least the default parallelism.  It is
-    used for the edge cache and the message shuffle while the loop runs.
+    Rounds stop when nothing is sent.
+
+    Nearly all vertices send in each of some fifty rounds, so what a message
+    weighs decides the cost.  The graph is therefore cut into blocks of vertices
+    once, and each block keeps its edges out, ordered by the block and vertex they
+    lead to.  In a round it sends every other block one array of sums, eight bytes
+    for each vertex reached there, whose order both know from the start; no ids
+    travel.  Edges and ranks stay where they are.  A lost executor repeats at most
+    ``CHECKPOINT_ROUNDS`` rounds.
+
+    There are as many blocks as the default parallelism, or more if a block
+    would have over ``edges_per_partition`` edges.
     """
     spark = edges.sparkSession
-    checkpoint_root(spark)
-    saved = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
-    weighted = None
-    try:
-        edges = materialize_edges(edges)
-        out_degree = degrees(edges, "src", "out_degree")
-        # Parallel edges collapse into one weighted edge; stored once, keyed by
-        # (src, bucket), where only hot sources use more than bucket 0.
-        pairs = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-        pair_count = pairs.count()
-        shares = (join_per_key(pairs, out_degree, "src")
-                  .select("src", "dst", (F.col("n") / F.col("out_degree")).alias("weight")).checkpoint(eager=True))
-        parts = max(spark.sparkContext.defaultParallelism, -(-pair_count // edges_per_partition), 1)
-        spark.conf.set("spark.sql.adaptive.enabled", "false")
-        spark.conf.set("spark.sql.shuffle.partitions", str(parts))
-        hot = _hot_sources(pairs, parts)
-        is_hot = F.col("src").isin(hot) if hot else F.lit(False)
-        bucket = F.when(is_hot, F.pmod(F.xxhash64("dst"), F.lit(parts))).otherwise(F.lit(0)).cast("int")
-        weighted = (shares.select("src", bucket.alias("bucket"), "dst", "weight")
-                    .repartition(parts, "src", "bucket")
-                    .persist(StorageLevel.MEMORY_AND_DISK))
-        buckets = F.when(is_hot, F.sequence(F.lit(0), F.lit(parts - 1))).otherwise(F.array(F.lit(0)))
-        vertices = endpoint_ids(edges).checkpoint(eager=True)
-        vertex_count = vertices.count()
-
-        first = vertices.select("id", F.lit(float(reset)).alias("delta"))
-        rounds = [first]
-        frontier = first
-        for round_no in range(1, max_rounds + 1):
-            started = time.perf_counter()
-            active = (frontier.where(F.col("delta") > tol).withColumnRenamed("id", "src")
-                      .select("src", F.explode(buckets).alias("bucket"), "delta"))
-            frontier = (weighted.join(active.hint("shuffle_hash"), ["src", "bucket"])
-                        .groupBy("dst")
-                        .agg(((1.0 - reset) * F.sum(F.col("weight") * F.col("delta"))).alias("delta"))
-                        .withColumnRenamed("dst", "id")
-                        .checkpoint(eager=True))
-            rounds.append(frontier)
-            log.debug("pagerank round %d: %.3fs", round_no, time.perf_counter() - started)
-            if frontier.where(F.col("delta") > tol).isEmpty():
-                log.info("pagerank converged after %d rounds", round_no)
-                break
-        else:
-            raise RuntimeError(f"pagerank did not converge within {max_rounds} rounds")
-
-        ranks = (reduce(DataFrame.unionByName, rounds)
-                 .groupBy("id").agg(F.sum("delta").alias("rank"))
-                 .checkpoint(eager=True))
-    finally:
-        for key, value in saved.items():
-            spark.conf.set(key, value)
-        if weighted is not None:
-            weighted.unpersist()
-    total = ranks.agg(F.sum("rank")).first()[0]
+    edges = materialize_edges(edges)
+    edge_count = edges.count()
+    parts = max(spark.sparkContext.defaultParallelism, -(-edge_count // edges_per_partition), 1)
+    vertices, edges_out, edges_in = _edge_blocks(edges, edge_count, parts)
+
+    def start(value: tuple) -> tuple:
+        _, (ids, degree) = value
+        return np.full(len(ids), float(reset)), np.full(len(ids), float(reset)), np.maximum(degree, 1)
+
+    def send(rows: Iterator[tuple]) -> Iterator[tuple]:
+        """The block's state comes first, then its edges."""
+        block, (delta, _, degree) = next(rows)
+        given = np.where(delta > tol, delta / degree, 0.0)
+        if given.any():
+            for _, (other, (sources, starts)) in rows:
+                yield other, (block, np.add.reduceat(given[sources], starts))
+
+    def receive(rows: Iterator[tuple]) -> Iterator[tuple]:
+        """The block's state comes first, then the places that each block's sums are for, then the sums."""
+        block, (_, rank, degree) = next(rows)
+        places, total = {}, np.zeros(len(rank))
+        for _, (other, values) in rows:
+            if other in places:
+                total[places[other]] += values
+            else:
+                places[other] = values
+        delta = (1.0 - reset) * total
+        yield block, (delta, rank + delta, degree)
+
+    state = vertices.mapValues(start).persist(StorageLevel.MEMORY_AND_DISK)
+    for round_no in range(1, max_rounds + 1):
+        started = time.perf_counter()
+        sent = (state.union(edges_out).mapPartitions(send).partitionBy(parts, _own_block)
+                .mapPartitions(iter, preservesPartitioning=True))  # serialized as the others are, so they stay as they are
+        following = (state.union(edges_in).union(sent).mapPartitions(receive, preservesPartitioning=True)
+                     .persist(StorageLevel.MEMORY_AND_DISK))
+        if round_no % CHECKPOINT_ROUNDS == 0:
+            following.checkpoint()
+        active = following.map(lambda row: int(np.count_nonzero(row[1][0] > tol))).sum()
+        state.unpersist()
+        state = following
+        log.debug("pagerank round %d: %.3fs", round_no, time.perf_counter() - started)
+        if not active:
+            log.info("pagerank converged after %d rounds", round_no)
+            break
+    else:
+        raise RuntimeError(f"pagerank did not converge within {max_rounds} rounds")
+
+    def with_ids(rows: Iterator[tuple]) -> Iterator[tuple]:
+        block, (_, (ids, _)) = next(rows)
+        _, (_, rank, _) = next(rows)
+        yield block, ids.tobytes(), rank.tobytes()
+
+    packed = spark.createDataFrame(vertices.union(state).mapPartitions(with_ids), "block int, ids binary, ranks binary")
+    # Of a vertex with copies in several blocks, the one in its own block counts.
+    ranks = (packed.mapInArrow(_unpack_ranks, "block int, id long, rank double")
+             .where(F.col("block") == F.pmod(F.hash("id"), F.lit(parts))).select("id", "rank").checkpoint(eager=True))
+    for rows in (vertices, edges_out, edges_in, state):
+        rows.unpersist()
+    vertex_count, total = ranks.agg(F.count(F.lit(1)), F.sum("rank")).first()
     scale = vertex_count / total if total else 1.0
     return ranks.select("id", (F.col("rank") * F.lit(scale)).alias("rank"))
 

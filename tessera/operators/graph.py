@@ -11,11 +11,12 @@ from __future__ import annotations
 import logging
 import time
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.keyed import join_per_key
@@ -423,6 +424,50 @@ def hops_to(edges: DataFrame, landmarks: DataFrame) -> DataFrame:
 
 #: Longest piece of an account's list of contacts that travels as one row.
 LIST_PIECE = 10_000
+#: So many listed contacts are counted at once.
+CONTACTS_AT_ONCE = 2_000_000
+#: An existing edge takes this off a count, which no number of paths makes up for.
+KNOWN = 1 << 48
+
+
+def _most_listed(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
+    """The ``k`` most listed contacts of each ``(src, piece)``; rows come in that order, and its own lists rule contacts out."""
+    def counted(*columns: np.ndarray) -> list[np.ndarray]:
+        src, piece, suggested, n = (c[np.lexsort(columns[2::-1])] for c in columns)
+        first = np.ones(len(src), bool)
+        first[1:] = (np.diff(src) != 0) | (np.diff(piece) != 0) | (np.diff(suggested) != 0)
+        at = np.flatnonzero(first)
+        return [src[at], piece[at], suggested[at], np.add.reduceat(n, at) if len(at) else n]
+
+    def best(src: np.ndarray, piece: np.ndarray, suggested: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+        new = (n > 0) & (suggested != src)
+        src, piece, suggested, n = (c[new] for c in (src, piece, suggested, n))
+        order = np.lexsort((suggested, -n, piece, src))
+        src, piece, suggested, n = (c[order] for c in (src, piece, suggested, n))
+        first = np.ones(len(src), bool)
+        first[1:] = (np.diff(src) != 0) | (np.diff(piece) != 0)
+        place = np.arange(len(src))
+        top = place - np.maximum.accumulate(np.where(first, place, 0)) < k
+        return pa.RecordBatch.from_arrays([pa.array(c[top]) for c in (src, suggested, n)],
+                                          names=["src", "suggested", "mutuals"])
+
+    open_group = [np.zeros(0, np.int64)] * 4  # the last one read may go on
+    for batch in batches:
+        src, piece, weight = (batch.column(i).to_numpy() for i in range(3))
+        ends = np.cumsum(batch.column(3).value_lengths().to_numpy())
+        start = 0
+        while start < len(src):
+            before = ends[start - 1] if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, before + CONTACTS_AT_ONCE, "right")))
+            rows, sizes = slice(start, end), np.diff(ends[start:end], prepend=before)
+            fresh = [np.repeat(src[rows], sizes), np.repeat(piece[rows], sizes),
+                     batch.column(3)[rows].flatten().to_numpy(), np.repeat(weight[rows], sizes)]
+            found = counted(*(np.concatenate(c) for c in zip(open_group, fresh)))
+            goes_on = (found[0] == src[end - 1]) & (found[1] == piece[end - 1])
+            yield best(*(c[~goes_on] for c in found))
+            open_group = [c[goes_on] for c in found]
+            start = end
+    yield best(*open_group)
 
 
 def shared_contacts(edges: DataFrame, k: int = 10) -> DataFrame:
@@ -431,22 +476,30 @@ def shared_contacts(edges: DataFrame, k: int = 10) -> DataFrame:
     Neither the vertex itself nor its targets are suggested; ties go to the
     smaller id.  Repeated edges count once and loops not at all.
 
-    Targets travel as lists, and vertices that very many point to are split over
-    tasks.  Two-step paths are counted where they arise, before they are
-    shuffled.  Existing edges join the same count as marks, which saves a second
-    join, and each task passes on at most ``k`` rows of a vertex.
+    There are many more two-step paths than edges, and hardly two alike arise in
+    one task.  So each vertex is sent its targets' whole lists, eight bytes for a
+    path, and the paths are counted where they arrive.  Vertices that very many
+    point to, and those with very long lists, are split over tasks.
     """
     edges = materialize_edges(edges.where(F.col("src") != F.col("dst")).select("src", "dst").distinct())
-    pieces = F.ceil(F.col("n") / LIST_PIECE)
-    sizes = edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LIST_PIECE)
-    lists = (edges.join(sizes, "src", "left")
-             .groupBy("src", F.pmod(F.xxhash64("dst"), F.coalesce(pieces, F.lit(1))).alias("piece"))
-             .agg(F.collect_list("dst").alias("targets")).select(F.col("src").alias("dst"), "targets"))
-    paths = join_per_key(edges, lists, "dst").select("src", F.explode("targets").alias("suggested"), F.lit(1).alias("path"))
-    known = edges.select("src", F.col("dst").alias("suggested"), F.lit(None).cast("int").alias("path"))
-    counted = (paths.where(F.col("src") != F.col("suggested")).union(known).groupBy("src", "suggested")
-               .agg(F.sum("path").alias("mutuals"), F.count_if(F.col("path").isNull()).alias("edges"))
-               .where(F.col("edges") == 0))
+    sizes = (edges.groupBy("src").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > LIST_PIECE)
+             .select("src", F.ceil(F.col("n") / LIST_PIECE).alias("pieces")))
+    edges = (edges.join(sizes, "src", "left").select("src", "dst", F.coalesce("pieces", F.lit(1)).alias("pieces"))
+             .checkpoint(eager=True))
+
+    def piece_of(target) -> Column:
+        return F.pmod(F.xxhash64(target), F.col("pieces"))
+
+    lists = edges.groupBy("src", piece_of("dst").alias("piece")).agg(F.collect_list("dst").alias("targets"))
+    offered = join_per_key(edges, lists.select(F.col("src").alias("dst"), "targets"), "dst")
+    whole = offered.where("pieces = 1").select("src", F.lit(0).cast("long").alias("piece"), "targets")
+    split = (offered.where("pieces > 1")
+             .select("src", "pieces", "targets", F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1)).alias("piece"))
+             .select("src", "piece", F.filter("targets", lambda t: piece_of(t) == F.col("piece")).alias("targets")))
+    weighted = [rows.select("src", "piece", F.lit(weight).cast("long").alias("weight"), "targets")
+                for rows, weight in ((whole, 1), (split, 1), (lists, -KNOWN))]
+    best = (reduce(DataFrame.union, weighted).repartition("src", "piece").sortWithinPartitions("src", "piece")
+            .mapInArrow(lambda batches: _most_listed(batches, k), "src long, suggested long, mutuals long"))
     order = Window.partitionBy("src").orderBy(F.desc("mutuals"), "suggested")
-    return (counted.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+    return (best.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
             .select(F.col("src").alias("id"), "position", "suggested", "mutuals"))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 
 import pytest
 
 from tessera.operators import graph
 from tessera.plans import follows
-from tests.conftest import duck
+from tests.conftest import duck, plan_text
 
 # Spark's sample follower graph: 2->1, 4->1, 1->2, 6->3, 7->3, 7->6, 6->7, 3->7.
 SAMPLE_EDGES = [(2, 1), (4, 1), (1, 2), (6, 3), (7, 3), (7, 6), (6, 7), (3, 7)]
@@ -246,3 +247,9 @@ def test_account_report_matches_brute_force(spark, odd):
         assert (r.component, r.component_size, r.triangles) == (groups[r.id], sizes[groups[r.id]], triangles)
         assert r.clustering == pytest.approx(triangles / (n * (n - 1) / 2) if n > 1 else 0.0)
         assert r.page_rank == pytest.approx(ranks[r.id], abs=1e-9)
+
+
+def test_suggestions_are_counted_where_lists_arrive(spark):
+    """Two-step paths far outnumber edges, so none travels as a row of its own."""
+    plan = plan_text(graph.shared_contacts(_edges(spark, [(1, 2), (2, 3), (3, 1)])))
+    assert "hashpartitioning(src" in plan and not re.search(r"hashpartitioning\(src#\d+L?, suggested", plan)

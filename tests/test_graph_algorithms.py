@@ -253,3 +253,11 @@ def test_suggestions_are_counted_where_lists_arrive(spark):
     """Two-step paths far outnumber edges, so none travels as a row of its own."""
     plan = plan_text(graph.shared_contacts(_edges(spark, [(1, 2), (2, 3), (3, 1)])))
     assert "hashpartitioning(src" in plan and not re.search(r"hashpartitioning\(src#\d+L?, suggested", plan)
+
+
+def test_pagerank_seldom_writes_its_state(spark):
+    """Some fifty rounds leave a few checkpoints, not one each."""
+    folder = spark.sparkContext.getCheckpointDir().removeprefix("file:")
+    before = set(os.listdir(folder))
+    graph.pagerank(_edges(spark, SAMPLE_EDGES))
+    assert 0 < len(set(os.listdir(folder)) - before) < 12

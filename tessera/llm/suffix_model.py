@@ -7,19 +7,18 @@ if the words after it diverge from those after its parent by more than chance
 explains, and its distribution is smoothed towards its parent's.  What is
 discounted from single words is the chance of an unknown one.
 
-A smoothed chance is a product: the parent's chance, a factor of the context,
-and one of the word after it if they were seen together.  So the tree is a table
-of logarithms by word sequence, and a text's score is the sum of those in it.
-Words and sequences grow with the corpus.  They stay distributed tables, which
-texts meet in a join; only the most frequent ones are looked up in every task.
+Nearly every word sequence of a corpus is rare, so a table of them all is larger
+than the texts.  The tree is therefore never written down.  Texts stay in blocks,
+and each block works out the chances of its own words.  What it needs to know
+about the whole corpus it asks for: it sends its distinct sequences to the tasks
+that add them up, and gets back one array of sums in the same order.
 """
 
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Generator, Iterable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,131 +27,190 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.common import id_and_text, id_out, stored
+from tessera.llm.common import id_and_text, id_out
 
-WORDS_AT_ONCE = 300_000
-SYMBOLS_AT_ONCE = 1 << 20
-ROWS_AT_ONCE = 50_000
+#: Bytes of text in a block, and in the pieces that blocks are made of.
+BLOCK_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 DISCOUNT = 0.6
-START, END, FIRST_WORD = 1, 2, 3  # places of the words every task knows begin after these; 0 is any other word
-SEED = 42  # that of Spark's xxhash64
-START_CODE, END_CODE = (xxhash.xxh64_intdigest(x, SEED) for x in (b" start", b" end"))  # no word has a space
+SEED = 42
+START_CODE, END_CODE = (np.uint64(xxhash.xxh64_intdigest(x, SEED)) for x in (b" start", b" end"))  # no word has a space
 STEP = np.uint64(0x9E3779B97F4A7C15)
-FILTER_BITS = 27
-
-
-def _at(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where each value is in a sorted table, and whether it is there at all."""
-    if not len(table):
-        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
-    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
-    return at, table[at] == values
-
-
-def count_words(docs: DataFrame, learned: Column) -> DataFrame:
-    """``(word, n, n_learned)`` over all texts; ``docs`` has ``doc_id`` and binary ``text``."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        both = (Counter(), Counter())
-        for batch in batches:
-            for text, use in zip(batch.column(0), batch.column(1).to_pylist()):
-                both[bool(use)].update(text.as_py().lower().split())
-            if len(both[0]) + len(both[1]) > WORDS_AT_ONCE:
-                yield as_batch(*both)
-                both = (Counter(), Counter())
-        yield as_batch(*both)
-
-    def as_batch(other: Counter, own: Counter) -> pa.RecordBatch:
-        words = list(own.keys() | other.keys())
+
+#: Keys and how often each was learned here, to be summed over all blocks.  Or contexts with two sums over the words
+#: after them, to learn whether those diverge.
+Question = tuple[np.ndarray, list[np.ndarray]]
+#: How one and two values are sent: counts are exact.
+SUMS = {1: np.float64, 2: np.float32}
+
+
+def _own_block(block: int) -> int:
+    """Blocks are numbered like the partitions that hold them."""
+    return block
+
+
+def _small(array: np.ndarray) -> bytes:
+    """Most numbers are alike, so they take little room."""
+    return pa.compress(array.tobytes(), codec="zstd", asbytes=True)
+
+
+def _numbers(packed: bytes, kind: type, size: int) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed, size * np.dtype(kind).itemsize, codec="zstd"), kind)
+
+
+def _pack_texts(batches: Iterator[pa.RecordBatch], blocks: int) -> Iterator[pa.RecordBatch]:
+    """Texts in pieces dealt over the blocks.  A piece has its distinct words as hashes, and texts as places among them."""
+    task, number = TaskContext.get().partitionId(), 0
+
+    def packed() -> pa.RecordBatch:
+        words = [START_CODE, END_CODE, *(xxhash.xxh64_intdigest(w, SEED) for w in place_of)]
+        columns = [np.array(c, kind).tobytes() for c, kind in (
+            (words, np.uint64), (sizes, np.int64), (ids, np.int64), (uses, bool))]
         return pa.RecordBatch.from_arrays(
-            [pa.array(words, pa.binary()), pa.array([own[w] + other[w] for w in words], pa.int64()),
-             pa.array([own[w] for w in words], pa.int64())], names=["word", "n", "n_learned"])
-
-    return (docs.select("text", learned.alias("learned")).mapInArrow(count, "word binary, n long, n_learned long")
-            .groupBy("word").agg(F.sum("n").alias("n"), F.sum("n_learned").alias("n_learned")))
-
-
-def _sequences(column: pa.Array, depth: int) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
-    """Codes of the 1 to ``depth + 1`` words that end at each word of many texts, its place in its text, and the row."""
-    def as_arrays() -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-        words, sizes = np.concatenate(parts), np.array([len(p) for p in parts])
-        codes = [words]
-        for _ in range(depth):
-            longer = words.copy()
-            longer[1:] += codes[-1][:-1] * STEP
-            codes.append(longer)
-        return codes, np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes), np.repeat(rows, sizes)
-
-    parts, rows, size = [], [], 0
-    for row, packed in enumerate(column):
-        parts.append(np.frombuffer(packed.as_py(), "<u8"))
-        rows.append(row)
-        size += len(parts[-1])
-        if size > SYMBOLS_AT_ONCE:
-            yield as_arrays()
-            parts, rows, size = [], [], 0
-    if rows:
-        yield as_arrays()
-
-
-def _filter_of(codes: DataFrame) -> np.ndarray:
-    """A bitmap of fixed size that holds every ``code``, and by chance some others."""
-    slot = F.shiftrightunsigned("code", 64 - FILTER_BITS)
-    table = (codes.select(F.shiftright(slot, 6).alias("at"), F.expr(f"shiftleft(1L, cast(shiftrightunsigned(code, "
-                                                                    f"{64 - FILTER_BITS}) & 63 as int))").alias("bit"))
-             .groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow())
-    out = np.zeros(1 << FILTER_BITS - 6, np.uint64)
-    out[table["at"].to_numpy()] = table["bits"].to_numpy().view(np.uint64)
-    return out
-
-
-def _maybe_in(bits: np.ndarray, codes: np.ndarray) -> np.ndarray:
-    slot = codes >> np.uint64(64 - FILTER_BITS)
-    return (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)).astype(bool)
-
-
-def grow_tree(sequences: DataFrame, single: DataFrame, depth: int = 3, least: int = 30, pull: float = 50.0) -> DataFrame:
-    """Learn a tree from ``sequences(symbols)``, packed codes of words, and ``single(code, n, chance)``.
-
-    Returns ``(code, n, value)``: what each occurrence of a word sequence adds to
-    the log10 chance of a text, in up to two rows.  A context was seen ``least`` times or more.
+            [pa.array([(7 * task + number) % blocks], pa.int32()), pa.array([task << 32 | number], pa.int64())]
+            + [pa.array([c], pa.binary()) for c in (_small(np.array(symbols, np.uint32)), *columns)],
+            names=["block", "piece", "symbols", "words", "sizes", "ids", "learned"])
+
+    place_of, symbols, sizes, ids, uses, size = {}, [], [], [], [], 0
+    for batch in batches:
+        for doc_id, text, use in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
+            text = text.as_py()
+            found = text.lower().split()
+            symbols += [0, *[place_of.setdefault(w, len(place_of) + 2) for w in found], 1]
+            sizes.append(len(found) + 2)
+            ids.append(doc_id)
+            uses.append(bool(use))
+            size += len(text)
+            if size > PIECE_BYTES:
+                yield packed()
+                number += 1
+                place_of, symbols, sizes, ids, uses, size = {}, [], [], [], [], 0
+    if sizes:
+        yield packed()
+
+
+class _Texts:
+    """The texts of a block: all words in a row as places among the distinct ones, and where each text starts."""
+
+    def __init__(self, pieces: list[tuple]):
+        at, words, n_words, columns = [], [], 0, ([], [], [])
+        for _, symbols, codes, *more in sorted(pieces):  # always in the same order, as answers are
+            for column, kind, packed in zip(columns, (np.int64, np.int64, bool), more):
+                column.append(np.frombuffer(packed, kind))
+            at.append(_numbers(symbols, np.uint32, columns[0][-1].sum()) + np.uint32(n_words))
+            words.append(np.frombuffer(codes, np.uint64))
+            n_words += len(words[-1])
+        self.sizes, self.ids, learned = (np.concatenate(c) for c in columns)
+        distinct = pa.array(np.concatenate(words)).dictionary_encode()
+        self.words, self.at = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()[np.concatenate(at)]
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.learned = np.repeat(learned, self.sizes)
+
+
+class _Dealt:
+    """Distinct keys dealt over the blocks that add up their values."""
+
+    def __init__(self, keys: np.ndarray, blocks: int):
+        distinct = pa.array(keys).dictionary_encode()
+        self.at, keys = distinct.indices.to_numpy(), distinct.dictionary.to_numpy()
+        goes_to = ((keys >> np.uint64(40)) % np.uint64(blocks)).astype(np.uint16 if blocks < 1 << 16 else np.int64)
+        self.order = np.argsort(goes_to, kind="stable")
+        self.keys = keys[self.order]
+        self.ends = np.cumsum(np.bincount(goes_to, minlength=blocks))
+
+    def sent(self, block: int, number: int, values: list[np.ndarray]) -> Iterator[tuple]:
+        """Words go whole.  Of other keys six bytes do, which tell apart the few millions that meet in one task."""
+        sums = np.array([np.bincount(self.at, v, len(self.keys))[self.order] for v in values], SUMS[len(values)])
+        keys = self.keys.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :6 if number else 8]
+        for other, (start, end) in enumerate(zip([0, *self.ends], self.ends)):
+            if start < end:
+                yield other, (number, block, len(sums), keys[start:end].tobytes(), _small(sums[:, start:end]))
+
+    def answered(self, answers: list[tuple]) -> np.ndarray:
+        """The answer for each key as first given."""
+        sizes = np.diff(self.ends, prepend=0)
+        in_order = np.empty(len(self.keys))
+        in_order[self.order] = np.concatenate([_numbers(packed, float, sizes[other]) for other, packed in sorted(answers)])
+        return in_order[self.at]
+
+
+def _read_questions(rows: Iterator[tuple]) -> dict[int, tuple[list[tuple], np.ndarray, np.ndarray]]:
+    """For each question who asked for how many keys, all the keys, and their values."""
+    questions = {}
+    for own, (number, block, n, packed, sums) in rows:
+        asked, keys, values = questions.setdefault(number, ([], [], []))
+        width = 8 if number == 0 else 6
+        whole = np.zeros((len(packed) // width, 8), np.uint8)
+        whole[:, :width] = np.frombuffer(packed, np.uint8).reshape(-1, width)
+        keys.append(whole.view("<u8").ravel())
+        values.append(_numbers(sums, SUMS[n], n * len(whole)).reshape(n, -1))
+        asked.append((own, block, len(whole)))
+    return {number: (asked, np.concatenate(keys), np.concatenate(values, axis=1))
+            for number, (asked, keys, values) in questions.items()}
+
+
+def _add_up(rows: Iterator[tuple]) -> Iterator[tuple]:
+    """Answer every block that asked, in the order of its keys."""
+    for number, (asked, keys, values) in _read_questions(rows).items():
+        at, start = pa.array(keys).dictionary_encode().indices.to_numpy(), 0
+        sums = [np.bincount(at, v) for v in values]
+        found = _diverges(*sums).astype(float) if len(sums) == 2 else sums[0]
+        for own, block, size in asked:
+            yield block, ("answer", number, own, _small(found[at[start:start + size]]))
+            start += size
+
+
+def _corpus_size(rows: Iterator[tuple]) -> Iterator[np.ndarray]:
+    """Learned words, distinct ones, and learned texts, of the words that one task adds up."""
+    for _, keys, values in _read_questions(rows).values():
+        keys, at = np.unique(keys, return_inverse=True)
+        n = np.bincount(at, values[0])
+        word = (keys != START_CODE) & (keys != END_CODE)
+        yield np.array([n[word].sum(), np.count_nonzero(n[word]), n[keys == END_CODE].sum()])
+
+
+def _diverges(ratio: np.ndarray, choices: np.ndarray) -> np.ndarray:
+    """Twice the log-likelihood ratio is about chi-square with one degree per choice if nothing diverges."""
+    choices = np.rint(choices)
+    return 2 * ratio > choices + 4 * np.sqrt(2 * choices)
+
+
+def _chances(texts: _Texts, size: tuple[int, int, int] | None, depth: int, least: int,
+             pull: float) -> Generator[list[Question], list[np.ndarray], tuple[np.ndarray, np.ndarray]]:
+    """How often each word of the texts was learned, and its chance after the words before it.
+
+    Yields questions about the corpus and is sent the answers.  ``size`` is that
+    of the corpus; it may be missing until the first question is answered.
     """
-    spark, shorter, levels = sequences.sparkSession, single, []
-    for length in range(1, depth + 1):
-        frequent = spark.sparkContext.broadcast(_filter_of(shorter.where(F.col("n") >= least)))
-
-        def count(batches: Iterator[pa.RecordBatch], length: int = length, frequent=frequent) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for codes, place, _ in _sequences(batch.column(0), length):
-                    here = np.flatnonzero(place >= length)
-                    here = here[_maybe_in(frequent.value, codes[length - 1][here - 1])]
-                    found, first, n = np.unique(codes[length][here], return_index=True, return_counts=True)
-                    at = here[first]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c.view(np.int64)) for c in (codes[length - 1][at - 1], codes[length - 1][at], found)]
-                        + [pa.array(n)], names=["context", "parent", "code", "n"])
-
-        counted = (sequences.mapInArrow(count, "context long, parent long, code long, n long")
-                   .groupBy("context", "parent", "code").agg(F.sum("n").alias("n")))
-        pairs = stored(counted.join(shorter.select(F.col("code").alias("parent"), F.col("chance").alias("before")),
-                                    "parent").drop("parent"), "word-sequences")
-        # Twice the log-likelihood ratio is about chi-square with one degree per choice if nothing diverges.
-        ratio = 2 * (F.sum(F.col("n") * F.log(F.col("n") / F.col("before"))) - F.sum("n") * F.log(F.sum("n")))
-        choices = F.count(F.lit(1))
-        contexts = stored(pairs.groupBy("context").agg(
-            F.sum("n").alias("total"), (ratio > choices + 4 * F.sqrt(2 * choices)).alias("kept"))
-            .where(F.col("total") >= least), "contexts")
-        smoothed = (F.col("n") + pull * F.col("before")) / (F.col("total") + pull)
-        shorter = stored(pairs.join(contexts, "context").select(
-            "code", "n", "kept", F.when(F.col("kept"), smoothed).otherwise(F.col("before")).alias("chance"),
-            F.log10(1 + F.col("n") / (pull * F.col("before"))).alias("value")), "chances")
-        levels += [shorter.where("kept").select("code", "n", "value"),
-                   contexts.where("kept").select(F.col("context").alias("code"), F.col("total").alias("n"),
-                                                 F.log10(pull / (F.col("total") + pull)).alias("value"))]
-    return reduce(DataFrame.union, levels)
-
-
-def score_texts(docs: DataFrame, learned: Column, known_share: float = 1e-6,
-                depth: int = 3, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    learned, words = texts.learned, texts.words
+    known, = yield [(words, [np.bincount(texts.at, learned, len(words))])]
+    n_words, distinct, n_texts = size
+    chance = np.where(known > 0, known - DISCOUNT, DISCOUNT * (distinct + 1))  # unknown words share what was discounted
+    chance[words == END_CODE] = max(n_texts, DISCOUNT)
+    chance = (chance / (max(1, n_words + n_texts) + DISCOUNT))[texts.at]
+    words, known = words[texts.at], known[texts.at]
+
+    last, codes, seen = np.arange(len(words)), words, known  # where each sequence ends, its hash and how often it was seen
+    shorter_ones, smoothed, here = [], None, None
+    for _ in range(depth):
+        frequent = (seen >= least) & (words[last] != END_CODE)
+        following, contexts, total = last[frequent] + 1, codes[frequent], seen[frequent]
+        use, codes = learned[following], words[following] + contexts * STEP
+        seen, *kept = yield [(codes, [use]), *shorter_ones]
+        if kept:
+            chance[here] = np.where(kept[0] > 0, smoothed, chance[here])
+        here = last = following
+        before, often = chance[here], np.maximum(seen, 1)
+        smoothed = (seen + pull * before) / (total + pull)
+        shorter_ones = [(contexts, [np.where(use, np.log(often / (total * before)), 0.0), use / often])]
+    if shorter_ones:
+        kept, = yield shorter_ones
+        chance[here] = np.where(kept > 0, smoothed, chance[here])
+    return known, chance
+
+
+def score_texts(docs: DataFrame, learned: Column, depth: int = 3, id_column: str = "doc_id", text_column: str = "text",
+                least: int = 30, pull: float = 50.0) -> DataFrame:
     """Score every whole text; the model learns from the rows for which ``learned`` (on ``doc_id``) holds.
 
     Tokens are runs of characters other than ASCII white space, A-Z in lower
@@ -162,118 +220,73 @@ def score_texts(docs: DataFrame, learned: Column, known_share: float = 1e-6,
     probabilities of the whole text in which all unknown words are one token.
     A null or empty text has its end alone; rows that repeat an id, or have
     none, are scored each by itself.
+
+    Contexts have up to ``depth`` words and were learned ``least`` times or more;
+    their parent's distribution weighs as much as ``pull`` occurrences.  Words and
+    sequences are told apart by 64-bit hashes.
     """
     spark = docs.sparkSession
     texts = id_and_text(docs, id_column, text_column)
-    words = stored(count_words(texts, learned), "word-counts")
-    learned_ends = texts.agg(F.count(F.when(learned, 1))).first()[0]
-    word_tokens, all_tokens, distinct = words.agg(
-        F.coalesce(F.sum("n_learned"), F.lit(0)), F.coalesce(F.sum("n"), F.lit(0)),
-        F.count(F.when(F.col("n_learned") > 0, 1))).first()
-    tokens, types = word_tokens + learned_ends, distinct + (learned_ends > 0)
+    n_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = max(spark.sparkContext.defaultParallelism, math.ceil(n_bytes / BLOCK_BYTES))
+    packed = texts.select("doc_id", "text", learned.alias("learned")).mapInArrow(
+        lambda batches: _pack_texts(batches, blocks),
+        "block int, piece long, symbols binary, words binary, sizes binary, ids binary, learned binary")
+
+    def dealt(rows):
+        return rows.partitionBy(blocks, _own_block).mapPartitions(iter, preservesPartitioning=True)
+
+    def replayed(rows: Iterator[tuple], size: tuple | None) -> tuple[Iterable[tuple], tuple | None]:
+        """Go through a block's texts with the answers it has, up to the next questions or the result."""
+        pieces, answers, block = [], {}, None
+        for block, (kind, number, *row) in rows:
+            if kind == "text":
+                pieces.append((number, *row))
+            else:
+                answers.setdefault(number, []).append(tuple(row))
+        if not pieces:
+            return [], None
+        own, number = _Texts(pieces), 0
+        asking = _chances(own, size, depth, least, pull)
+        questions = next(asking)
+        try:
+            while True:
+                sent, found = [], []
+                for keys, values in questions:
+                    # At most one in ``least`` sequences is a frequent context, so fewer tasks add them up.
+                    dealt_keys = _Dealt(keys, -(-blocks // least) if len(values) == 2 else blocks)
+                    if number in answers:
+                        found.append(dealt_keys.answered(answers.pop(number)))
+                    elif len(keys):
+                        sent.append(dealt_keys.sent(block, number, values))
+                    else:  # without frequent contexts there are no longer ones either
+                        found.append(np.zeros(0))
+                    number += 1
+                if sent:
+                    return chain(*sent), None
+                questions = asking.send(found)
+        except StopIteration as end:
+            return [], (own, *end.value)
+
+    heard, size = dealt(packed.rdd.map(lambda row: (row.block, ("text", row.piece, *map(bytes, row[2:]))))), None
+    for _ in range(depth + 2 if depth else 1):
+        asked = dealt(heard.mapPartitions(lambda rows, size=size: replayed(rows, size)[0]))
+        if not size:
+            size = tuple(int(x) for x in asked.mapPartitions(_corpus_size).fold(np.zeros(3), np.add))
+        heard = heard.union(dealt(asked.mapPartitions(_add_up)))
+    n_words, distinct, n_texts = size
+    tokens, types = n_words + n_texts, distinct + (n_texts > 0)
     base = math.log10(tokens + types + 1)
 
-    # log10 chance of a word by itself; unknown ones share what the known ones were discounted.
-    everything = max(1, tokens) + DISCOUNT
-    own = F.log10(F.when(F.col("n_learned") > 0, F.col("n_learned") - DISCOUNT)
-                  .otherwise(DISCOUNT * (distinct + 1)) / everything)
-    end_score = math.log10(max(learned_ends, DISCOUNT) / everything)
-
-    # At most 1 / known_share words reach that share, so they fit every task; the most frequent come first.
-    often = F.col("n") >= max(2.0, known_share * all_tokens)
-    rated = words.select("word", "n", "n_learned", own.alias("score"), often.alias("often"))
-    common = rated.where("often").orderBy(F.desc("n"), "word").toArrow().to_pydict()
-    seen = np.array([0] * FIRST_WORD + common["n_learned"])
-    known = spark.sparkContext.broadcast(({word: i for i, word in enumerate(common["word"], FIRST_WORD)},
-                                          np.log10(seen + 1.0), seen > 0, np.array([0.0] * FIRST_WORD + common["score"])))
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text with its symbols and the sums of its known words, and one for each other word in it."""
-        place_of, base_of, known_of, score_of = known.value
-        kinds = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.binary(), pa.float64(), pa.int64(), pa.float64())
-
-        def as_batch(rows: list) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), kinds)],
-                                              names=["row", "doc_id", "word", "times", "symbols", "base", "known", "score"])
-
-        rows: list[tuple] = []
-        row = TaskContext.get().partitionId() << 33
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = text.as_py().lower().split()
-                places = [place_of.get(w, 0) for w in found]
-                rows += [(row, None, w, n, None, 0.0, 0, 0.0)
-                         for w, n in Counter(w for w, p in zip(found, places) if not p).items()]
-                own = np.array([*places, END])
-                symbols = np.array([START_CODE, *(xxhash.xxh64_intdigest(w, SEED) for w in found), END_CODE], "<u8")
-                rows.append((row, doc_id, None, len(own), symbols.tobytes(), float(base_of[own].sum()),
-                             int(known_of[own].sum()), float(score_of[own].sum())))
-                row += 1
-                if len(rows) > ROWS_AT_ONCE:
-                    yield as_batch(rows)
-                    rows = []
-        if rows:
-            yield as_batch(rows)
-
-    parts = stored(texts.mapInArrow(spell, "row long, doc_id long, word binary, times long, symbols binary, "
-                                           "base double, known long, score double"), "text-symbols")
-    sequences = parts.where("word is null")
-    ends = spark.createDataFrame([(int(np.uint64(code).astype(np.int64)), learned_ends, chance) for code, chance in (
-        (START_CODE, 1.0), (END_CODE, 10**end_score))], "code long, n long, chance double")
-    single = (words.where("n_learned > 0").select(F.xxhash64("word").alias("code"), F.col("n_learned").alias("n"),
-                                                  F.pow(F.lit(10.0), own).alias("chance")).union(ends))
-    tree = stored(grow_tree(sequences.where(learned).select("symbols"), single, depth), "suffix-tree")
-    # As with words, the most frequent sequences are bounded in number and looked up in every task.
-    frequent = F.col("n") >= max(2.0, 2 * known_share * all_tokens)
-    table = tree.where(frequent).groupBy("code").agg(F.sum("value").alias("value")).toArrow()
-    codes, values = table["code"].to_numpy().view(np.uint64), table["value"].to_numpy()
-    order = np.argsort(codes)
-    often_seen = spark.sparkContext.broadcast((codes[order], values[order]))
-    others = tree.where(~frequent)
-    rest = spark.sparkContext.broadcast(_filter_of(others))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The rows with what frequent sequences add to their scores."""
-        for batch in batches:
-            gain = np.zeros(batch.num_rows)
-            for codes, place, rows in _sequences(batch.column(1), depth):
-                for length, code in enumerate(codes):
-                    at, known = _at(often_seen.value[0], code)
-                    known &= place >= length
-                    gain += np.bincount(rows[known], often_seen.value[1][at[known]], batch.num_rows)
-            score = batch.column(6).to_numpy() + gain
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(2), batch.column(3), batch.column(4), batch.column(5), pa.array(score)],
-                names=["row", "doc_id", "tokens", "base", "known", "score"])
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each sequence that may be among the others, with its row."""
-        for batch in batches:
-            own = batch.column(0).to_numpy()
-            for codes, place, rows in _sequences(batch.column(1), depth):
-                for length, code in enumerate(codes):
-                    here = (place >= length) & _maybe_in(rest.value, code)
-                    yield pa.RecordBatch.from_arrays([pa.array(own[rows[here]]), pa.array(code[here].view(np.int64))],
-                                                     names=["row", "code"])
-
-    of_text = sequences.select("row", "symbols", "doc_id", F.col("times").alias("tokens"), "base", "known",
-                               "score").mapInArrow(
-        read, "row long, doc_id long, tokens long, base double, known long, score double")
-    none = F.lit(0).cast("long")
-    of_sequences = (sequences.select("row", "symbols").mapInArrow(send, "row long, code long")
-                    .join(others, "code").select("row", F.lit(None).cast("long").alias("doc_id"), none.alias("tokens"),
-                                                 F.lit(0.0).alias("base"), none.alias("known"),
-                                                 F.col("value").alias("score")))
-    of_rare = (parts.where("word is not null").select("row", "word", "times").join(rated.where("not often"), "word")
-               .select("row", F.lit(None).cast("long").alias("doc_id"), F.lit(0).cast("long").alias("tokens"),
-                       (F.col("times") * F.log10(F.col("n_learned") + 1.0)).alias("base"),
-                       F.when(F.col("n_learned") > 0, F.col("times")).otherwise(0).alias("known"),
-                       (F.col("times") * F.col("score")).alias("score")))
-    end_base = math.log10(learned_ends + 1)
-    return (of_text.union(of_rare).union(of_sequences).groupBy("row")
-            .agg(F.max("doc_id").alias("doc_id"), *(F.sum(c).alias(c) for c in ("tokens", "base", "known", "score")))
-            .select(id_out(), F.col("tokens").alias("n_tokens"),
-                    (F.col("known") + int(learned_ends > 0)).alias("n_known"),
-                    F.lit(tokens).cast("long").alias("train_tokens"),
-                    (F.col("base") + end_base - F.col("tokens") * base).alias("base_score"),
-                    (F.col("score") + end_score).alias("score")))
+    def score(rows: Iterator[tuple]) -> Iterator[tuple]:
+        result = replayed(rows, size)[1]
+        if result:
+            own, known, chance = result
+            known[own.starts], chance[own.starts] = 0, 1  # a start is no token
+            n_tokens = own.sizes - 1
+            sums = [np.add.reduceat(c, own.starts) for c in ((known > 0).astype(np.int64), np.log10(known + 1.0), np.log10(chance))]
+            yield from zip(*(c.tolist() for c in (own.ids, n_tokens, sums[0], sums[1] - n_tokens * base, sums[2])))
+
+    scored = spark.createDataFrame(heard.mapPartitions(score), "doc_id long, n_tokens long, n_known long, "
+                                                               "base_score double, score double", verifySchema=False)
+    return scored.select(id_out(), "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")

@@ -234,6 +234,18 @@ def test_contexts_count_however_large_the_corpus(spark):
     assert found[1] > found[2] + 0.5
 
 
+def test_scoring_stores_no_table_of_word_sequences(spark):
+    def stored_bytes():
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(spark.sparkContext.getCheckpointDir())
+        return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(folder).getLength()
+
+    words = np.random.default_rng(1).integers(0, 300, (200, 200))
+    docs = spark.createDataFrame([(i, " ".join(map(str, w))) for i, w in enumerate(words.tolist())], "doc_id long, text string")
+    before = stored_bytes()
+    assert suffix_model.score_texts(docs, F.col("doc_id") % 7 != 2).count() == 200
+    assert stored_bytes() == before
+
+
 def test_main_text():
     page = """<html><head><title>no</title></head><body><nav><a href=/>no</a></nav><main><article><h1>Title</h1>
         <p>One<br>line &amp; <b>bo</b>ld<p>Two<aside>no</aside><div class="comments"><p>no</p></div></article></main>

@@ -2,8 +2,9 @@
 
 A text is cut into pre-tokens by the vocabulary's split pattern.  A minimal
 perfect hash over the vocabulary resolves every pre-token that is itself a
-token with one probe; the rest are merged pair by pair with a heap over linked
-bytes, lowest rank first.
+token with one probe; the rest are merged pair by pair over linked bytes, lowest
+rank first.  Short ones, which are nearly all, are merged many at a time; long
+ones keep their pairs in a heap.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ import base64
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -26,7 +28,12 @@ from tessera.llm.units import UnitMemo
 
 #: The split pattern that belongs to the public byte-level rank files.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-FLUSH_BYTES = 8 << 20
+#: Texts are encoded together up to so many bytes.
+TEXT_BYTES = 1 << 20
+#: Longer pre-tokens are merged one by one.
+SHORT = 64
+#: Ranks sort pairs of parts above their places; this one stands for no token.
+PLACE_BITS, NO_TOKEN = 32, 1 << 30
 
 
 class PerfectHash:
@@ -80,26 +87,75 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self.ranks, self.whole, self.split = ranks, PerfectHash(ranks), regex.compile(pattern)
         self.packed = {token: rank.to_bytes(4, "little") for token, rank in ranks.items()}
-        self.memo = UnitMemo(lambda units: list(map(self.encode, units)), 300_000)
+        self.memo = UnitMemo(self.encode, 300_000)
         self.known: dict[str, bytes] = {}  # a word comes with and without a comma after it
+        self.letters = np.array([ranks.get(bytes([b]), NO_TOKEN) for b in range(256)], np.int64)
+        pairs = sorted((ranks[token[:i]] << PLACE_BITS | ranks[token[i:]], rank) for token, rank in ranks.items()
+                       if len(token) <= SHORT for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks)
+        self.pairs, self.joined = np.array([*pairs, ((1 << 63) - 1, NO_TOKEN)], np.int64).T.copy()
 
-    def encode(self, text: str) -> bytes:
-        tokens = self.split.findall(text)
-        found = list(map(self.known.get, tokens))
-        if None in found:
-            found = [self.look_up(token) if ids is None else ids for token, ids in zip(tokens, found)]
-        return b"".join(found)
-
-    def look_up(self, token: str) -> bytes:
-        """Ids of a pre-token: its own if it is in the vocabulary, else those of its merged parts."""
-        piece = token.encode()
-        rank = self.whole.get(piece)
-        ids = self.merge(piece) if rank is None else rank.to_bytes(4, "little")
+    def encode(self, units: list[str]) -> list[bytes]:
+        cut = list(map(self.split.findall, units))
         if len(self.known) > 100_000:
             self.known.clear()
-        if len(piece) < 64:
-            self.known[token] = ids
-        return ids
+        new = [token for token in {*chain.from_iterable(cut)} if token not in self.known]
+        self.known.update(zip(new, self.look_up([token.encode() for token in new])))
+        ids = self.known.__getitem__
+        found = [b"".join(map(ids, tokens)) for tokens in cut]
+        for token in new:
+            if len(token) >= SHORT:
+                del self.known[token]
+        return found
+
+    def look_up(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of pre-tokens: their own if they are in the vocabulary, else those of their merged parts."""
+        ranks = list(map(self.whole.get, pieces))
+        short = [piece for piece, rank in zip(pieces, ranks) if rank is None and len(piece) <= SHORT]
+        merged = iter(self.merge_short(short))
+        return [rank.to_bytes(4, "little") if rank is not None else next(merged) if len(piece) <= SHORT
+                else self.merge(piece) for piece, rank in zip(pieces, ranks)]
+
+    def ranks_of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        """The rank of each pair of tokens joined, or ``NO_TOKEN``."""
+        pairs = first << PLACE_BITS | second
+        at = np.searchsorted(self.pairs, pairs)
+        return np.where(self.pairs[at] == pairs, self.joined[at], NO_TOKEN)
+
+    def merge_short(self, pieces: list[bytes]) -> list[bytes]:
+        """What ``merge`` does, for many pieces at once: every round joins one pair in each."""
+        if not pieces:
+            return []
+        sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
+        ends = np.cumsum(sizes)
+        starts, n = ends - sizes, int(ends[-1])
+        tokens = self.letters[np.frombuffer(b"".join(pieces), np.uint8)]
+        after, before, there = np.arange(1, n + 1), np.arange(-1, n - 1), np.ones(n, bool)
+        ranks = np.full(n, NO_TOKEN)
+        ranks[:-1] = self.ranks_of(tokens[:-1], tokens[1:])
+        ranks[ends - 1] = NO_TOKEN
+        pairs = ranks << PLACE_BITS | np.arange(n)
+        while True:
+            lowest = np.minimum.reduceat(pairs, starts)  # leftmost among equals
+            going = np.flatnonzero(lowest >> PLACE_BITS < NO_TOKEN)
+            if not len(going):
+                break
+            at = lowest[going] & (1 << PLACE_BITS) - 1
+            gone = after[at]
+            end = after[gone]
+            tokens[at], after[at], there[gone] = lowest[going] >> PLACE_BITS, end, False
+            pairs[at] = pairs[gone] = NO_TOKEN << PLACE_BITS
+            inner = end < ends[going]
+            left, right = at[inner], end[inner]
+            before[right] = left
+            pairs[left] = self.ranks_of(tokens[left], tokens[right]) << PLACE_BITS | left
+            right = at[at > starts[going]]
+            left = before[right]
+            pairs[left] = self.ranks_of(tokens[left], tokens[right]) << PLACE_BITS | left
+        if NO_TOKEN in tokens[there]:
+            raise ValueError("the vocabulary lacks a byte of the text")
+        ids = tokens[there].astype("<u4").tobytes()
+        cuts = 4 * np.cumsum(np.add.reduceat(there, starts, dtype=np.int64))
+        return [ids[a:b] for a, b in zip([0, *cuts.tolist()], cuts.tolist())]
 
     def merge(self, piece: bytes) -> bytes:
         """Join neighbouring parts, lowest rank first and leftmost among equals, until no pair is a token.
@@ -162,16 +218,17 @@ def encode_texts(docs: DataFrame, ranks_path: str, pattern: str = SPLIT, id_colu
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memo = _coder(rank_lines, pattern).memo
         for batch in batches:
-            start, held, packed = 0, 0, []
+            start, held, texts = 0, 0, []
             for i, text in enumerate(batch.column(1)):
-                packed.append(memo.packed_ids(text.as_py().decode("utf-8", "replace")))
-                held += len(packed[-1])
-                if held > FLUSH_BYTES or i == batch.num_rows - 1:
+                texts.append(text.as_py().decode("utf-8", "replace"))
+                held += len(texts[-1])
+                if held > TEXT_BYTES or i == batch.num_rows - 1:
+                    packed = memo.packed_texts(texts)
                     ends = np.cumsum([0, *(len(p) // 4 for p in packed)], dtype=np.int32)
                     ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), "<i4")))
                     yield pa.RecordBatch.from_arrays([batch.column(0).slice(start, len(packed)), ids],
                                                      names=["doc_id", "ids"])
-                    start, held, packed = i + 1, 0, []
+                    start, held, texts = i + 1, 0, []
 
     return (id_and_text(docs, id_column, text_column).mapInArrow(encode, "doc_id long, ids array<int>")
             .withColumn("doc_id", id_out()))

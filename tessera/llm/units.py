@@ -34,13 +34,18 @@ class UnitMemo:
 
     def packed_ids(self, text: str) -> bytes:
         """Ids of the whole text as little-endian unsigned 32-bit numbers."""
-        units = units_of(text)
-        found = list(map(self.known.get, units))
-        if None in found:
-            new = list({u for u, ids in zip(units, found) if ids is None})
-            fresh = dict(zip(new, self.encode(new)))
-            found = [fresh[u] if ids is None else ids for u, ids in zip(units, found)]
+        return self.packed_texts([text])[0]
+
+    def packed_texts(self, texts: list[str]) -> list[bytes]:
+        """``packed_ids`` of each text; what is new in any of them is encoded in one go."""
+        cut = list(map(units_of, texts))
+        found = [list(map(self.known.get, units)) for units in cut]
+        new = list({u for units, own in zip(cut, found) if None in own for u, ids in zip(units, own) if ids is None})
+        fresh = dict(zip(new, self.encode(new))) if new else {}
+        packed = [b"".join([fresh[u] if ids is None else ids for u, ids in zip(units, own)] if None in own else own)
+                  for units, own in zip(cut, found)]
+        if fresh:
             if len(self.known) > self.limit:
                 self.known.clear()
             self.known.update((u, ids) for u, ids in fresh.items() if len(u) < 64)
-        return b"".join(found)
+        return packed

@@ -134,6 +134,14 @@ def test_encoding_equals_the_public_library_and_decodes_back(docs, texts):
         assert r.ids == public.encode_ordinary(text) and bytes(r.decoded) == text.encode()
 
 
+def test_pieces_merged_together_equal_pieces_merged_alone():
+    with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        coder = byte_bpe._coder(file.read(), byte_bpe.SPLIT)
+    rng = random.Random(3)
+    pieces = [bytes(rng.choice(b"aabbe \xc3\xa9\xff\x000n") for _ in range(rng.randint(1, 64))) for _ in range(3_000)]
+    assert coder.merge_short(pieces) == [coder.merge(piece) for piece in pieces]
+
+
 def test_passages_equal_brute_force(docs, texts):
     rows = {r.doc_id: r for r in suffix_dedup.cut_repeats(docs).collect()}
     seen: set[bytes] = set()

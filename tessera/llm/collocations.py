@@ -1,8 +1,8 @@
 """Mining of phrases whose words keep closer company than chance would have it.
 
 Counting goes length by length.  Texts are cut into blocks of some megabytes;
-each block counts its own phrases and learns which of them are frequent over
-all blocks.  Only a phrase whose two inner parts are both frequent can be
+each block counts its own phrases, sends the counts by hash to the tasks that add
+them up, and learns which phrases are frequent over all blocks.  Only a phrase whose two inner parts are both frequent can be
 frequent itself, so a block needs to count few longer phrases.  No table of all
 words or phrases ever sits in one place.
 
@@ -32,6 +32,12 @@ from pyspark.sql import functions as F
 from tessera.llm.common import Replaced, stored
 
 BLOCK_BYTES = 5_000_000
+#: A block gathers texts of one language; so many times its size are held while the blocks of all languages fill.
+BLOCKS_HELD = 8
+#: One task at a time adds up about as many phrases as this number of blocks have.
+BLOCKS_ADDED = 4
+#: Bytes of a phrase's hash that are sent: enough to tell apart all the phrases of any corpus.
+KEY_BYTES = 12
 BREAK, SPACE = 10, 32
 #: Lower-cases A-Z, ends a piece at punctuation and line ends, and makes tabs blanks.
 NORMAL = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
@@ -45,11 +51,24 @@ class Block(NamedTuple):
 
     places: np.ndarray  # for each word, the number of the phrase that begins there, or -1
     phrases: pa.Array
-    codes: np.ndarray  # 64-bit hashes of language and phrase
-    counts: np.ndarray
+    counts: np.ndarray  # of new words those in this block; else those in all blocks, or 0 where another block tells
 
 
-def _words(lang: str, data: bytes) -> Block:
+class Longer(NamedTuple):
+    """What a block may keep next: its words, or the phrases one word longer than those it has."""
+
+    places: np.ndarray
+    pairs: np.ndarray | None  # the two phrases that overlap in all but one word, as one number
+    codes: np.ndarray  # hashes of language and phrase, in two 64-bit halves
+    counts: np.ndarray  # in this block
+
+    def order(self, parts: int) -> tuple[np.ndarray, np.ndarray]:
+        """Phrases in order of the part of all hashes that each belongs to, and where parts end."""
+        part = ((self.codes[:, 0] >> np.uint64(20)) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.int64)
+        return np.argsort(part, kind="stable"), np.cumsum(np.bincount(part, minlength=parts))
+
+
+def _words(data: bytes) -> Block:
     """The words of normalised text."""
     text = np.frombuffer(data, np.uint8)
     inside = np.concatenate([[False], (text != SPACE) & (text != BREAK), [False]])
@@ -63,9 +82,7 @@ def _words(lang: str, data: bytes) -> Block:
     new_piece = np.concatenate([[0], np.diff(piece) > 0]).astype(np.int64)[:len(found)]
     places = np.full(len(found) + int(new_piece.sum()), -1, np.int32)
     places[np.arange(len(found)) + np.cumsum(new_piece)] = found
-    seed = xxhash.xxh64_intdigest(lang)
-    codes = np.fromiter((xxhash.xxh64_intdigest(w, seed) for w in words.to_pylist()), np.uint64, len(words))
-    return Block(places, words, codes, np.bincount(found, minlength=len(words)).astype(np.int32))
+    return Block(places, words, np.bincount(found, minlength=len(words)).astype(np.int32))
 
 
 def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -74,62 +91,82 @@ def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return code ^ (code >> np.uint64(32))
 
 
-def _pairs(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Phrases that overlap in all but one word make a longer one: at which words, the distinct ones, their counts."""
+def _longer(block: Block, lang: str, length: int) -> Longer:
+    """Phrases that overlap in all but one word make a longer one."""
+    seed = xxhash.xxh64_intdigest(lang)
+    codes = b"".join(xxhash.xxh3_128_digest(phrase, seed) for phrase in block.phrases.to_pylist())
+    codes = np.frombuffer(codes, np.uint64).reshape(-1, 2)
+    if length == 1:
+        return Longer(block.places, None, codes, block.counts)
     first, second = block.places[:-1], block.places[1:]
-    both = np.flatnonzero((first >= 0) & (second >= 0))
-    pairs = first[both] * np.int64(len(block.phrases)) + second[both]
-    pairs, which, counts = np.unique(pairs, return_inverse=True, return_counts=True)
+    both, size = np.flatnonzero((first >= 0) & (second >= 0)), max(1, len(block.phrases))
+    pairs, which, counts = np.unique(first[both] * np.int64(size) + second[both], return_inverse=True, return_counts=True)
     places = np.full(len(block.places), -1, np.int32)
     places[both] = which
-    return places, pairs, counts
+    return Longer(places, pairs, _mixed(codes[pairs // size], codes[pairs % size]), counts)
 
 
-def _only(block: Block, kept: np.ndarray, length: int) -> Block:
-    """The frequent ones among a block's words, or among the phrases one word longer than those it has."""
-    size = max(1, len(block.phrases))
-    if length == 1:
-        places, phrases, codes, counts = block
-        phrases, codes = phrases.take(pa.array(kept)), codes[kept]
+def _only(block: Block, longer: Longer, kept: np.ndarray, counts: np.ndarray) -> Block:
+    """The frequent ones of ``longer``, with their ``counts``."""
+    if longer.pairs is None:
+        phrases = block.phrases.take(pa.array(kept))
     else:
-        places, pairs, counts = _pairs(block)
-        first, second = pairs[kept] // size, pairs[kept] % size
+        first, second = np.divmod(longer.pairs[kept], max(1, len(block.phrases)))
         last_words = pa.array([p.rsplit(" ", 1)[-1] for p in block.phrases.take(pa.array(second)).to_pylist()], pa.string())
         phrases = pc.binary_join_element_wise(block.phrases.take(pa.array(first)), last_words, " ")
-        codes = _mixed(block.codes[first], block.codes[second])
-    number = np.full(len(counts) + 1, -1, np.int32)  # the last entry is for words where no phrase begins
+    number = np.full(len(longer.counts) + 1, -1, np.int32)  # the last entry is for words where no phrase begins
     number[kept] = np.arange(len(kept))
-    places = number[places]
+    places = number[longer.places]
     there = places >= 0
     gaps = np.concatenate([[False], there[:-1]])[:len(there)]  # one gap is as good as many
-    return Block(places[there | gaps], phrases, codes, counts[kept])
+    return Block(places[there | gaps], phrases, counts)
+
+
+def _add_up(asked: pa.Table, least: int) -> pa.Table:
+    """Answer each block for the phrases it sent: 0 if one is rare, else its count over all blocks.
+
+    Only the first block that has the phrase is told the count; others get -1.
+    """
+    asked = asked.sort_by("block").combine_chunks()
+    keys = pa.py_buffer(b"".join(asked["keys"].to_pylist()))
+    size = len(keys) // KEY_BYTES
+    at = pa.FixedSizeBinaryArray.from_buffers(pa.binary(KEY_BYTES), size, [None, keys]).dictionary_encode().indices.to_numpy()
+    counts = np.concatenate([np.frombuffer(zstandard.decompress(n), np.int32) for n in asked["counts"].to_pylist()])
+    totals = np.bincount(at, counts).astype(np.int64)  # exact up to 2**53
+    first = np.diff(np.maximum.accumulate(at), prepend=-1) > 0  # phrases are numbered as they come
+    answer = np.where(totals[at] < least, 0, np.where(first, totals[at], -1))
+    ends = np.cumsum([len(k) // KEY_BYTES for k in asked["keys"].to_pylist()])
+    answers = [zstandard.compress(a.tobytes(), 1) for a in np.split(answer, ends[:-1])]
+    return pa.table({"block": asked["block"], "part": asked["part"], "answer": pa.array(answers, pa.binary())})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     """Gather texts by language into blocks; a piece of text never spans two."""
-    number, size, texts = TaskContext.get().partitionId() << 31, 0, {}
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        nonlocal number
-        while texts:
-            lang, own = texts.popitem()
-            data, start = b"\n".join(own).translate(NORMAL), 0
-            while start <= len(data):
-                end = data.rfind(b"\n", start, start + block_bytes) if len(data) - start > block_bytes else len(data)
-                end = end if end >= 0 else data.find(b"\n", start)
-                end = end if end >= 0 else len(data)
-                yield _packed(number, lang, _words(lang, data[start:end]))
-                pa.default_memory_pool().release_unused()
-                number, start = number + 1, end + 1
+    number, held, texts, sizes = TaskContext.get().partitionId() << 31, 0, {}, {}
+
+    def flush(lang: str) -> Iterator[pa.RecordBatch]:
+        nonlocal number, held
+        data, start = b"\n".join(texts.pop(lang)).translate(NORMAL), 0
+        held -= sizes.pop(lang)
+        while start <= len(data):
+            end = data.rfind(b"\n", start, start + block_bytes) if len(data) - start > block_bytes else len(data)
+            end = end if end >= 0 else data.find(b"\n", start)
+            end = end if end >= 0 else len(data)
+            yield _packed(number, lang, _words(data[start:end]))
+            pa.default_memory_pool().release_unused()
+            number, start = number + 1, end + 1
 
     for batch in batches:
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             texts.setdefault(lang, []).append(text.as_py())
-            size += len(texts[lang][-1])
-            if size > block_bytes:
-                yield from flush()
-                size = 0
-    yield from flush()
+            size = len(texts[lang][-1]) + 1
+            sizes[lang], held = sizes.get(lang, 0) + size, held + size
+            if sizes[lang] > block_bytes:
+                yield from flush(lang)
+            elif held > BLOCKS_HELD * block_bytes:
+                yield from flush(max(sizes, key=sizes.get))
+    for lang in [*texts]:
+        yield from flush(lang)
 
 
 def _packed(number: int, lang: str, block: Block) -> pa.RecordBatch:
@@ -142,8 +179,8 @@ def phrase_counts(docs: DataFrame, longest: int, least: int,
                   block_bytes: int = BLOCK_BYTES) -> tuple[DataFrame, DataFrame]:
     """Occurrences of all words by ``lang``, and of every phrase of up to ``longest`` words that has ``least``.
 
-    Blocks report phrases by hash, which two phrases may share: that can only
-    keep a rare phrase in play, and exact counts of what is left drop it.
+    Blocks send hashes and counts, packed, to the tasks that add them up.  The
+    first block with a frequent phrase is told its count and puts it in words.
     """
     texts = docs.select(F.coalesce(docs["lang"].cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(docs["text"].cast("binary"), F.lit(b"")).alias("text"))
@@ -159,38 +196,45 @@ def phrase_counts(docs: DataFrame, longest: int, least: int,
             yield pa.RecordBatch.from_arrays([pa.array([lang]), pa.array([int(block.counts.sum())])], names=["lang", "n"])
 
     def report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, _, block in contents(batches):
-            codes, counts = block.codes, block.counts
-            if length > 1:
-                _, pairs, counts = _pairs(block)
-                size = max(1, len(block.phrases))
-                codes = _mixed(codes[pairs // size], codes[pairs % size])
+        for number, lang, block in contents(batches):
+            own = _longer(block, lang, length)
+            order, ends = own.order(parts)
+            keys, counts = own.codes[order].view(np.uint8).reshape(-1, 16)[:, :KEY_BYTES], own.counts[order].astype(np.int32)
+            sent = [(part, keys[start:end].tobytes(), zstandard.compress(counts[start:end].tobytes(), 1))
+                    for part, (start, end) in enumerate(zip([0, *ends], ends)) if start < end]
+            columns = zip(*sent) if sent else ([], [], [])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(codes.view(np.int64)), pa.array(np.full(len(codes), number)),
-                 pa.array(np.arange(len(codes), dtype=np.int32)), pa.array(counts.astype(np.int32))],
-                names=["code", "block", "gram", "n"])
-
-    def keep(own: pa.Table, frequent: pa.Table) -> pa.Table:
-        batches = [_packed(number, lang, _only(block, np.sort(frequent["gram"].to_numpy()), length))
-                   for number, lang, block in contents(own.combine_chunks().to_batches())]
+                [pa.array([number] * len(sent), pa.int64()),
+                 *(pa.array(c, kind) for c, kind in zip(columns, (pa.int32(), pa.binary(), pa.binary())))],
+                names=["block", "part", "keys", "counts"])
+
+    def keep(own: pa.Table, answers: pa.Table) -> pa.Table:
+        told = [np.frombuffer(zstandard.decompress(a), np.int64) for a in answers.sort_by("part")["answer"].to_pylist()]
+        batches = []
+        for number, lang, block in contents(own.combine_chunks().to_batches()):
+            longer = _longer(block, lang, length)
+            answer = np.zeros(len(longer.counts), np.int64)
+            answer[longer.order(parts)[0]] = np.concatenate([np.zeros(0, np.int64), *told])
+            kept = np.flatnonzero(answer)
+            batches.append(_packed(number, lang, _only(block, longer, kept, np.maximum(answer[kept], 0))))
         return pa.Table.from_batches(batches, own.schema)
 
     def exact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, lang, block in contents(batches):
-            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(block.phrases), pa.string()), block.phrases,
-                                              pa.array(block.counts.astype(np.int64))], names=["lang", "phrase", "n"])
+            own = np.flatnonzero(block.counts)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(own), pa.string()), block.phrases.take(pa.array(own)),
+                                              pa.array(block.counts[own])], names=["lang", "phrase", "n"])
 
     table = Replaced("phrase-blocks")
     blocks = table.store(texts.mapInArrow(lambda batches: _blocks(batches, block_bytes), BLOCKS))
     totals = blocks.mapInArrow(word_totals, "lang string, n long").groupBy("lang").agg(F.sum("n").alias("words_read"))
     totals = stored(totals, "word-totals")
-    everywhere, found = F.sum("n").over(Window.partitionBy("code")), None
+    parts, found = max(docs.sparkSession.sparkContext.defaultParallelism, -(-blocks.count() // BLOCKS_ADDED)), None
     for length in range(1, longest + 1):  # the functions above take the length as it is when a step is planned
-        frequent = (blocks.mapInArrow(report, "code long, block long, gram int, n int")
-                    .withColumn("total", everywhere).where(F.col("total") >= least).select("block", "gram"))
-        blocks = table.store(blocks.groupBy("block").cogroup(frequent.groupBy("block")).applyInArrow(keep, BLOCKS))
-        counts = stored(blocks.mapInArrow(exact, "lang string, phrase string, n long").groupBy("lang", "phrase")
-                        .agg(F.sum("n").alias("n")).where(F.col("n") >= least), "phrase-counts")
+        answers = (blocks.mapInArrow(report, "block long, part int, keys binary, counts binary").groupBy("part")
+                   .applyInArrow(lambda asked: _add_up(asked, least), "block long, part int, answer binary"))
+        blocks = table.store(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(keep, BLOCKS))
+        counts = stored(blocks.mapInArrow(exact, "lang string, phrase string, n long"), "phrase-counts")
         found = counts if found is None else found.union(counts)
     return totals, found
 

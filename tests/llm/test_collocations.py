@@ -6,6 +6,10 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
+import zstandard
+
 from tessera.llm import collocations
 from tests.conftest import spark
 
@@ -71,6 +75,17 @@ def test_stream_parts_do_not_depend_on_ranges(spark):
     assert not found
 
 
+def test_one_block_is_told_the_count_of_a_frequent_phrase():
+    keys = {phrase: phrase * collocations.KEY_BYTES for phrase in (b"a", b"b", b"c")}
+    sent = [(7, b"ab", [2, 4]), (3, b"bc", [3, 9]), (5, b"ca", [1, 1])]
+    asked = pa.table({"block": [block for block, _, _ in sent], "part": pa.array([0] * 3, pa.int32()),
+                      "keys": [b"".join(keys[bytes([p])] for p in phrases) for _, phrases, _ in sent],
+                      "counts": [zstandard.compress(np.array(n, np.int32).tobytes()) for _, _, n in sent]})
+    answers = {row["block"]: np.frombuffer(zstandard.decompress(row["answer"]), np.int64).tolist()
+               for row in collocations._add_up(asked, least=5).to_pylist()}
+    assert answers == {3: [7, 10], 5: [-1, 0], 7: [0, -1]}
+
+
 def test_nothing_frequent(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert collocations.find_collocations(empty).collect() == []

@@ -254,6 +254,29 @@ def test_scoring_stores_no_table_of_word_sequences(spark):
     assert stored_bytes() == before
 
 
+def test_a_block_scores_few_texts_at_once():
+    def piece(number, n_words):
+        return number, b"", b"", np.array([n_words]).tobytes(), b"", b""
+
+    sizes = [suffix_model.WORDS_AT_ONCE // 4] * 9 + [3 * suffix_model.WORDS_AT_ONCE, 5]
+    groups = list(suffix_model._at_once([piece(i, n) for i, n in enumerate(sizes)][::-1]))
+    assert [[number for number, *_ in group] for group in groups] == [[0, 1, 2, 3], [4, 5, 6, 7], [8], [9], [10]]
+
+
+def test_keys_that_differ_in_their_lowest_bits_are_told_apart():
+    keys = np.array([9, 8, 9, 1 << 63, 8, 10, 9], np.uint64)
+    order, starts = suffix_model._in_order(keys)
+    assert keys[order].tolist() == sorted(keys.tolist())
+    assert keys[order[starts]].tolist() == [8, 9, 10, 1 << 63]
+
+
+def test_tokens_end_at_ascii_white_space_alone(spark):
+    texts = ["", "  ", " a\tB\x0b\x0ca\r\n", "a\x1cb\u00a0c \u2003 \u00c4", None, "\x00 a"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: (r.n_tokens, r.n_known) for r in suffix_model.score_texts(docs, F.col("doc_id") == 2).collect()}
+    assert found == {0: (1, 1), 1: (1, 1), 2: (4, 4), 3: (4, 1), 4: (1, 1), 5: (3, 2)}
+
+
 def test_main_text():
     page = """<html><head><title>no</title></head><body><nav><a href=/>no</a></nav><main><article><h1>Title</h1>
         <p>One<br>line &amp; <b>bo</b>ld<p>Two<aside>no</aside><div class="comments"><p>no</p></div></article></main>

@@ -305,19 +305,23 @@ def _is_star_forest(pairs: DataFrame) -> bool:
 
 
 def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """Label each vertex with the smallest id of its undirected component.
+    """Label each vertex with the smallest id of its undirected component (see ``component_links``)."""
+    edges = materialize_edges(edges)
+    links = component_links(simple_undirected(edges).checkpoint(eager=True), max_rounds)
+    return (endpoint_ids(edges).join(links, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("component")))
+
 
+def component_links(simple: DataFrame, max_rounds: int = 200) -> DataFrame:
+    """The smallest id of its component for every other vertex: ``id, component``.
+
+    ``simple`` is the stored result of ``simple_undirected``.
     Uses alternating large-star and small-star contraction (Kiveris et al.,
     SoCC 2014), which needs O(log^2 n) rounds whatever the graph's depth.  Each
     undirected edge is held once as ``(u, v)`` with ``u > v``; the loop ends
     when the edges form stars centred on each component's minimum.
     """
-    edges = materialize_edges(edges)
-    vertices = endpoint_ids(edges)
-    pairs = (edges.where(F.col("src") != F.col("dst"))
-             .select(F.greatest("src", "dst").alias("u"), F.least("src", "dst").alias("v"))
-             .distinct()
-             .checkpoint(eager=True))
+    pairs = simple.select(F.col("b").alias("u"), F.col("a").alias("v"))
     for round_no in range(1, max_rounds + 1):
         pairs = _small_star(_large_star(pairs).checkpoint(eager=True)).checkpoint(eager=True)
         if _is_star_forest(pairs):
@@ -325,9 +329,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
             break
     else:
         raise RuntimeError(f"components did not converge within {max_rounds} rounds")
-    leaves = pairs.select(F.col("u").alias("id"), F.col("v").alias("component"))
-    return (vertices.join(leaves, "id", "left")
-            .select("id", F.coalesce("component", "id").alias("component")))
+    return pairs.select(F.col("u").alias("id"), F.col("v").alias("component"))
 
 
 # ---------------------------------------------------------------- triangles
@@ -339,9 +341,24 @@ def simple_undirected(edges: DataFrame) -> DataFrame:
             .distinct())
 
 
+def contact_counts(simple: DataFrame) -> DataFrame:
+    """Neighbours of each vertex, ``id, contacts``, from the result of ``simple_undirected``."""
+    return (simple.select(F.explode(F.array("a", "b")).alias("id"))
+            .groupBy("id").agg(F.count(F.lit(1)).alias("contacts")))
+
+
 def triangle_counts(edges: DataFrame) -> DataFrame:
-    """Triangles through each vertex of the simple undirected graph, zeros included.
+    """Triangles through each vertex of the simple undirected graph, zeros included (see ``triangle_corners``)."""
+    edges = materialize_edges(edges)
+    simple = simple_undirected(edges).checkpoint(eager=True)
+    return (endpoint_ids(edges).join(triangle_corners(simple, contact_counts(simple)), "id", "left")
+            .select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
+
 
+def triangle_corners(simple: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Triangles through each vertex that is in any: ``id, triangles``.
+
+    ``simple`` is the stored result of ``simple_undirected``, ``contacts`` that of ``contact_counts``.
     Edges are oriented from the lower to the higher (degree, id) end, so every
     vertex has at most sqrt(2m) out-neighbours and a hub's many neighbours
     point at it rather than from it (Suri and Vassilvitskii, WWW 2011).  Each
@@ -349,21 +366,17 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     intersection holds exactly the triangles whose two lowest corners are p and
     q, so every triangle is found once and no candidate pairs are generated.
     """
-    edges = materialize_edges(edges)
-    simple = simple_undirected(edges).checkpoint(eager=True)
-    degree = (simple.select(F.explode(F.array("a", "b")).alias("id"))
-              .groupBy("id").agg(F.count(F.lit(1)).alias("d")))
-    da = degree.select(F.col("id").alias("a"), F.col("d").alias("da"))
-    db = degree.select(F.col("id").alias("b"), F.col("d").alias("db"))
+    da = contacts.select(F.col("id").alias("a"), F.col("contacts").alias("da"))
+    db = contacts.select(F.col("id").alias("b"), F.col("contacts").alias("db"))
     a_first = (F.col("da") < F.col("db")) | ((F.col("da") == F.col("db")) & (F.col("a") < F.col("b")))
     oriented = (simple.join(da, "a").join(db, "b")
                 .select(F.when(a_first, F.col("a")).otherwise(F.col("b")).alias("p"),
-                        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("q"))
-                .checkpoint(eager=True))
+                        F.when(a_first, F.col("b")).otherwise(F.col("a")).alias("q")))
     # Out-neighbour lists: at most sqrt(2m) ids each because of the orientation.
-    out_lists = oriented.groupBy("p").agg(F.collect_list("q").alias("out"))
-    # An edge whose higher end has no out-neighbours closes no triangle, so both joins are inner ones.
-    closed = (join_per_key(oriented, out_lists.select(F.col("p").alias("q"), F.col("out").alias("out_q")), "q")
+    out_lists = oriented.groupBy("p").agg(F.collect_list("q").alias("out")).checkpoint(eager=True)
+    # The lowest corner of a triangle has two out-neighbours, the second one has one, so other edges stay out.
+    sides = out_lists.where(F.size("out") > 1).select("p", F.explode("out").alias("q"))
+    closed = (join_per_key(sides, out_lists.select(F.col("p").alias("q"), F.col("out").alias("out_q")), "q")
               .join(out_lists.select("p", F.col("out").alias("out_p")), "p")
               .select("p", "q", F.array_intersect("out_p", "out_q").alias("r"))
               .where(F.size("r") > 0))
@@ -374,9 +387,7 @@ def triangle_counts(edges: DataFrame) -> DataFrame:
     found = F.size("r")
     corners = F.concat(F.array(corner(F.col("p"), found), corner(F.col("q"), found)),
                        F.transform("r", lambda third: corner(third, F.lit(1))))
-    per_vertex = (closed.select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("triangles")))
-    return (endpoint_ids(edges).join(per_vertex, "id", "left")
-            .select("id", F.coalesce("triangles", F.lit(0)).cast("bigint").alias("triangles")))
+    return closed.select(F.inline(corners)).groupBy("id").agg(F.sum("n").alias("triangles"))
 
 
 # ---------------------------------------------------------------- distances

@@ -320,22 +320,25 @@ def follow_suggestions(spark: SparkSession, data_dir: str, k: int = 10) -> DataF
 def account_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account on one row: reach, PageRank, component and how tightly its contacts are connected.
 
-    The edge lines are parsed once and stored; all graph algorithms start from that table.
+    The edge lines are parsed once and stored, and so are the distinct pairs of accounts that they join.  All graph
+    algorithms start from these two tables.
     """
     follows = graph.materialize_edges(edges(spark, data_dir))
     ends = F.array(F.struct(F.col("src").alias("id"), F.lit(0).alias("in"), F.lit(1).alias("out")),
                    F.struct(F.col("dst").alias("id"), F.lit(1).alias("in"), F.lit(0).alias("out")))
     reach = (follows.select(F.inline(ends)).groupBy("id")
-             .agg(F.sum("in").alias("followers"), F.sum("out").alias("follows")))
-    contacts = (graph.simple_undirected(follows).select(F.explode(F.array("a", "b")).alias("id"))
-                .groupBy("id").agg(F.count(F.lit(1)).alias("contacts")))
-    components = graph.connected_components(follows).checkpoint(eager=True)
+             .agg(F.sum("in").alias("followers"), F.sum("out").alias("follows")).checkpoint(eager=True))
+    joined = graph.simple_undirected(follows).checkpoint(eager=True)
+    contacts = graph.contact_counts(joined).checkpoint(eager=True)
+    components = (reach.select("id").join(graph.component_links(joined), "id", "left")
+                  .select("id", F.coalesce("component", "id").alias("component")).checkpoint(eager=True))
     sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
     components = keyed.join_per_key(components, sizes, "component")  # one component holds nearly everyone
     names = user_names(spark, data_dir).groupBy("id").agg(F.min("username").alias("username"))
     pairs = F.col("contacts") * (F.col("contacts") - 1) / 2
     rows = (reach.join(graph.pagerank(follows), "id").join(components, "id")
-            .join(graph.triangle_counts(follows), "id").join(contacts, "id", "left")
+            .join(graph.triangle_corners(joined, contacts), "id", "left").join(contacts, "id", "left")
+            .withColumn("triangles", F.coalesce("triangles", F.lit(0)))
             .withColumn("clustering", F.when(F.col("contacts") > 1, F.col("triangles") / pairs).otherwise(0.0)))
     return rows.join(names, "id", "full").select(
         "id", "username", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("followers", "follows")],

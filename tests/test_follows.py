@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tessera.operators import graph
 from tessera.plans import follows
 from tests.conftest import assert_same_rows, duck, plan_text
 
@@ -85,3 +86,10 @@ def test_notify_runs_once_per_group(spark, odd, tmp_path):
     ids = sorted(open(os.path.join(folder, n)).read() for n in os.listdir(folder))
     assert ids == sorted(str(r.id) for r in groups.collect())
     assert len(ids) == len(set(ids))
+
+
+def test_account_report_finds_the_joined_pairs_once(spark, sf0001, monkeypatch):
+    calls, find = [], graph.simple_undirected
+    monkeypatch.setattr(graph, "simple_undirected", lambda edges: calls.append(edges) or find(edges))
+    assert follows.account_report(spark, sf0001).count() > 0
+    assert len(calls) == 1
